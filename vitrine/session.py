@@ -79,3 +79,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder path no other run uses, under the output root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{output_root(spark)}/{label}/run-{stamp}-{os.getpid()}-{uuid.uuid4().hex[:8]}"
+
+
+def ship_python_code() -> None:
+    """Let Python tasks run this package's functions without it being installed on the
+    executors: functions of the package are pickled by value into the tasks."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["vitrine"])

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "table_name string, path string"
+MANIFEST_SCHEMA = "table_name string, path string, batch_id bigint"
 
 
 def new_version() -> str:
@@ -28,15 +28,19 @@ def new_version() -> str:
 
 
 def _write_manifest(spark: SparkSession, root: str, version: str,
-                    entries: list[tuple[str, str]]) -> None:
-    manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
+                    entries: list[tuple[str, str]], batch_id: int | None = None) -> None:
+    rows = [(name, path, batch_id) for name, path in entries]
+    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_manifests/{version}")
 
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                   partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+                   partition_by: dict[str, list[str]] | None = None,
+                   batch_id: int | None = None,
+                   read_back: bool = True) -> dict[str, DataFrame]:
     """Write every table of ``tables`` into a new version under ``root``, then publish them
-    together. Returns the tables read back from the stored files."""
+    together. Returns the tables read back from the stored files. ``batch_id`` tags the
+    set with the streaming micro-batch that produced it."""
     version = new_version()
     entries = []
     for name, df in tables.items():
@@ -47,8 +51,22 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             writer = df.sortWithinPartitions(*parts).write.mode("errorifexists").partitionBy(*parts)
         writer.parquet(path)
         entries.append((name, path))
-    _write_manifest(spark, root, version, entries)
-    return {name: read_published(spark, root, name) for name in tables}
+    _write_manifest(spark, root, version, entries, batch_id)
+    if not read_back:
+        return {}
+    paths = latest_manifest(spark, root)
+    return {name: spark.read.parquet(*paths[name]) for name in tables}
+
+
+def published_batch(spark: SparkSession, root: str) -> int | None:
+    """The largest micro-batch id recorded by any manifest under ``root``, or None."""
+    try:
+        m = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifests/*")
+        return m.agg(F.max("batch_id").alias("b")).first()["b"]
+    except Exception as err:  # no manifest folder yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
 
 
 def latest_manifest(spark: SparkSession, root: str) -> dict[str, list[str]]:
@@ -96,7 +114,7 @@ def _bucket_paths(paths: list[str]) -> dict[int, str]:
 
 
 def upsert_latest(spark: SparkSession, root: str, name: str, updates: DataFrame, key: str,
-                  order: str, buckets: int) -> int:
+                  order: str, buckets: int, batch_id: int | None = None) -> int:
     """Merge ``updates`` into the bucketed table ``name``: for each key keep the row with the
     largest ``order`` value, never replacing a stored row by an older one. Only buckets with
     effective changes are rewritten. Returns the number of changed keys (0 means nothing was
@@ -131,5 +149,6 @@ def upsert_latest(spark: SparkSession, root: str, name: str, updates: DataFrame,
     for b in touched:
         new_paths[b] = f"{path}/bucket={b}"
     changed = sum(per_bucket.values())
-    _write_manifest(spark, root, version, [(name, p) for _, p in sorted(new_paths.items())])
+    _write_manifest(spark, root, version, [(name, p) for _, p in sorted(new_paths.items())],
+                    batch_id)
     return changed

@@ -10,6 +10,7 @@ from datetime import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import make_extracts
 from vitrine.operators.star import build_star, quarantined_orders
@@ -203,3 +204,35 @@ def test_category_pairs_match_brute_force(spark, medium):
         GROUP BY 1, 2""").fetchall()
     assert {(a, b): n for a, b, n in together} == {
         (r["category_a"], r["category_b"]): r["together"] for r in rows}
+
+
+def test_clean_table_and_deduplicate(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+    from vitrine.operators.cleaning import clean_table, deduplicate
+    raw = spark.createDataFrame([("  a  b ", " 7 "), ("", "x"), ("c", None)], "k string, n string")
+    schema = StructType([StructField("k", StringType()), StructField("n", IntegerType())])
+    rows = clean_table(raw, schema, required=["k"], upper=["k"]).collect()
+    assert [tuple(r) for r in rows] == [("A B", 7), ("C", None)]
+    d = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "k string, v int")
+    assert sorted(tuple(r) for r in deduplicate(d, "k", F.desc("v")).collect()) == [
+        ("a", 3), ("b", 2)]
+
+
+def test_star_join_keeps_the_row_count(spark, medium):
+    from vitrine.operators.joins import star_join
+    from vitrine.sources.extracts import load_extracts
+    star = build_star(load_extracts(spark, medium))
+    wide = star_join(star, star.f_items, ["customer_state", "category", "seller_state"])
+    assert wide.count() == star.f_items.count()
+
+
+def test_measure_with_minimum_replaces_the_score_filter(spark, medium):
+    from vitrine.operators.measures import count_of, derived, evaluate, with_minimum
+    from vitrine.functions.arithmetic import safe_divide
+    from vitrine.sources.extracts import load_extracts
+    star = build_star(load_extracts(spark, medium))
+    rows = count_of("reviews", "review_id", "rows")
+    rate = derived("rate", lambda p, n: safe_divide(p, n, 0.0),
+                   with_minimum(rows, "review_score", 4, "positive"), rows)
+    out = evaluate(star, [rows, rate], filters={"order_status": "delivered"}).first()
+    assert 0 < out["rate"] <= 1

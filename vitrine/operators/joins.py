@@ -124,3 +124,21 @@ def enrich_items(star: Star) -> DataFrame:
             .select("order_id", "order_item_id", "order_status", "purchase_date",
                     "customer_state", "customer_region", "category", "seller_state",
                     "price", "freight_value"))
+
+
+def star_join(star: Star, fact: DataFrame, columns) -> DataFrame:
+    """Attach dimension ``columns`` to a fact along its many-to-one paths (order, buyer,
+    product, seller), joining only the tables the columns need; the row count is kept."""
+    cols = list(columns)
+    out = fact
+    order_cols = [c for c in cols if c in ORDER_COLUMNS or c in BUYER_COLUMNS
+                  or c in ("purchase_year", "year_month")]
+    if order_cols and "order_id" in fact.columns:
+        out = out.join(order_context(star, order_cols), "order_id", "left")
+    product_cols = [c for c in cols if c in PRODUCT_COLUMNS]
+    if product_cols and "product_id" in fact.columns:
+        out = out.join(star.d_products.select("product_id", *product_cols), "product_id", "left")
+    seller_cols = [c for c in cols if c in SELLER_COLUMNS]
+    if seller_cols and "seller_id" in fact.columns:
+        out = out.join(star.d_sellers.select("seller_id", *seller_cols), "seller_id", "left")
+    return out

@@ -64,6 +64,33 @@ def with_value(measure: Measure, column: str, value, name: str | None = None) ->
                    inputs, measure.combine, fixed)
 
 
+def with_minimum(measure: Measure, column: str, bound, name: str | None = None) -> Measure:
+    """``CALCULATE(measure, column >= bound)``: replace the outer filter on ``column``."""
+    return with_value(measure, column, lambda c: c >= F.lit(bound),
+                      name or f"{measure.name}_{column}_min_{bound}")
+
+
+def sum_of(fact: str, column: str, name: str | None = None) -> Measure:
+    """``SUM`` of a fact column, skipping NULL."""
+    return Measure(name or f"sum_{column}", fact, lambda: F.sum(column))
+
+
+def count_of(fact: str, column: str, name: str | None = None) -> Measure:
+    """``COUNT`` of non-NULL values; a count over no rows is blank (NULL)."""
+    return Measure(name or f"count_{column}", fact, lambda: F.nullif(F.count(column), F.lit(0)))
+
+
+def distinct_count_of(fact: str, column: str, name: str | None = None) -> Measure:
+    """Exact ``DISTINCTCOUNT``: NULL counts as a value; over no rows it is blank."""
+    return Measure(name or f"distinct_{column}", fact,
+                   lambda: F.nullif(count_distinct_with_null(column), F.lit(0)))
+
+
+def average_of(fact: str, column: str, name: str | None = None) -> Measure:
+    """``AVERAGE`` of a fact column, skipping NULL."""
+    return Measure(name or f"average_{column}", fact, lambda: F.avg(column))
+
+
 def derived(name: str, combine: Callable[..., Column], *inputs: Measure) -> Measure:
     """A measure computed from other measures' values, like ``[A] / [B]`` or VAR/RETURN."""
     return Measure(name, inputs=tuple(inputs), combine=combine)
@@ -103,26 +130,43 @@ def _predicate(column: str, test) -> Column:
 
 def _fact_frame(star: Star, fact: str, by: tuple[str, ...],
                 filters: dict[str, object]) -> DataFrame:
-    """The fact in context: rows restricted by ``filters``, with the ``by`` columns."""
+    """The fact in context: rows restricted by ``filters``, with the ``by`` columns. Filters
+    and groups on order-level attributes go through the order; others apply to the fact's
+    own columns (a review score, a payment type)."""
     if fact == "customers":
         base = star.d_customers
         for c, t in filters.items():
             if c not in ORDER_ATTRIBUTES:
                 base = base.where(_predicate(c, t))
         return base
+    order_level = {c: t for c, t in filters.items() if c in ORDER_ATTRIBUTES}
+    own = {c: t for c, t in filters.items() if c not in ORDER_ATTRIBUTES}
     extra = ("delivery_days",) if fact == "orders" else ()
-    needed = tuple(dict.fromkeys([*by, *filters, *extra]))
+    needed = tuple(dict.fromkeys([*(c for c in by if c in ORDER_ATTRIBUTES), *order_level,
+                                  *extra]))
     ctx = order_context(star, needed)
-    for c, t in filters.items():
+    for c, t in order_level.items():
         ctx = ctx.where(_predicate(c, t))
-    how = "inner" if filters else "left"
+    how = "inner" if order_level else "left"
     if fact == "orders":
-        return ctx
-    if fact == "items":
-        return order_line_totals(star).join(ctx, "order_id", how)
-    if fact == "reviews":
-        return star.f_reviews.join(ctx, "order_id", how)
-    raise ValueError(f"unknown fact {fact}")
+        frame = ctx
+    elif fact == "items":
+        frame = order_line_totals(star).join(ctx, "order_id", how)
+    elif fact == "reviews":
+        frame = star.f_reviews.join(ctx, "order_id", how)
+    elif fact == "payments":
+        frame = star.f_payments.join(ctx, "order_id", how)
+    else:
+        raise ValueError(f"unknown fact {fact}")
+    for c, t in own.items():
+        frame = frame.where(_predicate(c, t))
+    return frame
+
+
+def slice_fact(star: Star, fact: str, filters: dict | None = None) -> DataFrame:
+    """A fact restricted to a selection of order-level attributes (the way filters flow
+    through the model), with those attributes attached."""
+    return _fact_frame(star, fact, (), dict(filters or {}))
 
 
 def _leaves(measure: Measure) -> list[Measure]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,11 @@ def ingest_table(spark: SparkSession, path: str, schema: StructType, fmt: str =
     """
     label = name or path
     if fmt == "parquet":
-        check_schema(label, spark.read.parquet(path).schema, schema)
-        return spark.read.schema(schema).parquet(path)
+        # One listing and footer read: the files' own schema is checked, then the declared
+        # columns are selected in declared order.
+        found = spark.read.parquet(path)
+        check_schema(label, found.schema, schema)
+        return found.select(*schema.fieldNames())
     if fmt == "csv":
         opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
         opts.update(options)
@@ -76,10 +80,12 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def load_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Extracts:
     """Read all nine extracts of ``source_dir`` (``<name>.<fmt>`` each) under declared schemas."""
-    frames = {
-        name: ingest_table(spark, extract_path(source_dir, name, fmt), schema, fmt, name=name)
-        for name, schema in EXTRACT_SCHEMAS.items()
-    }
+    # Listing files and reading footers is driver-side I/O; the nine tables load in parallel.
+    with ThreadPoolExecutor(max_workers=len(EXTRACT_SCHEMAS)) as pool:
+        futures = {name: pool.submit(ingest_table, spark, extract_path(source_dir, name, fmt),
+                                     schema, fmt, name=name)
+                   for name, schema in EXTRACT_SCHEMAS.items()}
+        frames = {name: f.result() for name, f in futures.items()}
     return Extracts(**frames)
 
 

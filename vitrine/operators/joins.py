@@ -67,6 +67,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     return joined.select(*key_cols, *rest)
 
 
+def attach_orders(fact: DataFrame, star: Star, columns, how: str = "left") -> DataFrame:
+    """Join a fact keyed by order_id to its current order, then to the buyer.
+
+    Facts and the order fact are all hash-partitioned on order_id, so the first join adds no
+    exchange; only the narrower joined rows move again, on customer_id, when buyer columns
+    are asked for."""
+    cols = list(columns)
+    orders = star.f_orders
+    if "purchase_year" in cols:
+        orders = orders.withColumn("purchase_year", F.year("purchase_date"))
+    if "year_month" in cols:
+        orders = orders.withColumn("year_month", year_month("purchase_date"))
+    buyer_cols = [c for c in cols if c in BUYER_COLUMNS]
+    order_cols = [c for c in cols if c not in BUYER_COLUMNS]
+    keep = ["order_id", *order_cols] + (["customer_id"] if buyer_cols and
+                                         "customer_id" not in order_cols else [])
+    out = fact.join(orders.select(*keep), "order_id", how)
+    if buyer_cols:
+        buyers = star.d_customers.select("customer_id", *buyer_cols)
+        out = out.join(buyers, "customer_id", "left")
+        if "customer_id" not in order_cols:
+            out = out.drop("customer_id")
+    return out
+
+
 def order_line_totals(star: Star) -> DataFrame:
     """Item lines reduced to one row per order_id: price and freight sums (NULL when the
     order has no such value) and the line count."""
@@ -82,9 +107,8 @@ def lines_with_orders(star: Star, columns, keep_unknown: bool = True) -> DataFra
 
     ``keep_unknown`` keeps totals of orders missing from the order fact, with NULL attributes.
     """
-    ctx = order_context(star, columns)
     how = "left" if keep_unknown else "inner"
-    return order_line_totals(star).join(ctx, "order_id", how)
+    return attach_orders(order_line_totals(star), star, columns, how)
 
 
 def items_with_products(star: Star, columns=("category",)) -> DataFrame:
@@ -113,12 +137,10 @@ def category_bridge(star: Star) -> DataFrame:
 def enrich_items(star: Star) -> DataFrame:
     """Each item line with order, buyer, product and seller attributes; exactly one row per
     line, NULL attributes for any missing match."""
-    ctx = order_context(star, ("order_status", "purchase_date", "customer_state",
-                               "customer_region"))
     products = star.d_products.select("product_id", "category")
     sellers = star.d_sellers.select("seller_id", "seller_state")
-    return (star.f_items
-            .join(ctx, "order_id", "left")
+    ctx = ("order_status", "purchase_date", "customer_state", "customer_region")
+    return (attach_orders(star.f_items, star, ctx, "left")
             .join(products, "product_id", "left")
             .join(sellers, "seller_id", "left")
             .select("order_id", "order_item_id", "order_status", "purchase_date",
@@ -134,7 +156,7 @@ def star_join(star: Star, fact: DataFrame, columns) -> DataFrame:
     order_cols = [c for c in cols if c in ORDER_COLUMNS or c in BUYER_COLUMNS
                   or c in ("purchase_year", "year_month")]
     if order_cols and "order_id" in fact.columns:
-        out = out.join(order_context(star, order_cols), "order_id", "left")
+        out = attach_orders(out, star, order_cols, "left")
     product_cols = [c for c in cols if c in PRODUCT_COLUMNS]
     if product_cols and "product_id" in fact.columns:
         out = out.join(star.d_products.select("product_id", *product_cols), "product_id", "left")

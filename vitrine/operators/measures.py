@@ -28,7 +28,12 @@ from vitrine.functions.arithmetic import (
     raw_divide,
     safe_divide,
 )
-from vitrine.operators.joins import join_null_safe, order_context, order_line_totals
+from vitrine.operators.joins import (
+    attach_orders,
+    join_null_safe,
+    order_context,
+    order_line_totals,
+)
 from vitrine.operators.star import Star
 
 ORDER_ATTRIBUTES = ("customer_state", "customer_region", "purchase_year", "year_month",
@@ -144,20 +149,19 @@ def _fact_frame(star: Star, fact: str, by: tuple[str, ...],
     extra = ("delivery_days",) if fact == "orders" else ()
     needed = tuple(dict.fromkeys([*(c for c in by if c in ORDER_ATTRIBUTES), *order_level,
                                   *extra]))
-    ctx = order_context(star, needed)
-    for c, t in order_level.items():
-        ctx = ctx.where(_predicate(c, t))
     how = "inner" if order_level else "left"
     if fact == "orders":
-        frame = ctx
+        frame = order_context(star, needed)
     elif fact == "items":
-        frame = order_line_totals(star).join(ctx, "order_id", how)
+        frame = attach_orders(order_line_totals(star), star, needed, how)
     elif fact == "reviews":
-        frame = star.f_reviews.join(ctx, "order_id", how)
+        frame = attach_orders(star.f_reviews, star, needed, how)
     elif fact == "payments":
-        frame = star.f_payments.join(ctx, "order_id", how)
+        frame = attach_orders(star.f_payments, star, needed, how)
     else:
         raise ValueError(f"unknown fact {fact}")
+    for c, t in order_level.items():
+        frame = frame.where(_predicate(c, t))
     for c, t in own.items():
         frame = frame.where(_predicate(c, t))
     return frame

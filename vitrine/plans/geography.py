@@ -20,6 +20,7 @@ from vitrine.functions.arithmetic import (
 )
 from vitrine.functions.columns import day_count
 from vitrine.operators.joins import (
+    attach_orders,
     category_bridge,
     join_null_safe,
     lines_with_orders,
@@ -82,8 +83,8 @@ SELECT customer_state, revenue, share, position, sum(share) OVER (ORDER BY posit
 @star_job
 def dominant_payment_type_by_state(star: Star) -> DataFrame:
     """Per buyer state, the most used payment type (ties to the smaller name) and its share."""
-    ctx = order_context(star, ("customer_state",))
-    pays = star.f_payments.select("order_id", "payment_type").join(ctx, "order_id", "left")
+    pays = attach_orders(star.f_payments.select("order_id", "payment_type"), star,
+                         ("customer_state",), "left")
     per_type = pays.groupBy("customer_state", "payment_type").agg(
         F.count(F.lit(1)).alias("payments"))
     # Per state, rows are already one per payment type, so the window sorts few rows.
@@ -256,7 +257,6 @@ FROM t
 def seller_customer_state_flows(star: Star) -> DataFrame:
     """Origin-destination matrix from seller state to buyer state: items, revenue, freight
     share and mean delivery days (each order once per pair)."""
-    ctx = order_context(star, ("customer_state", "delivery_days"))
     sellers = star.d_sellers.select("seller_id", "seller_state")
     # Lines reduced to (order, seller state) before meeting the order context.
     per_order = star.f_items.join(sellers, "seller_id", "left").groupBy(
@@ -264,7 +264,7 @@ def seller_customer_state_flows(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.sum("price").alias("price_sum"),
         F.sum("freight_value").alias("freight_sum"))
-    t = per_order.join(ctx, "order_id", "inner")
+    t = attach_orders(per_order, star, ("customer_state", "delivery_days"), "inner")
     flows = t.groupBy("seller_state", "customer_state").agg(
         F.sum("items").alias("items"),
         revenue_from_totals().alias("revenue"),

@@ -19,6 +19,7 @@ from vitrine.functions.arithmetic import (
 )
 from vitrine.functions.columns import hours_between, iso_weekday, lower_code, year_month
 from vitrine.operators.joins import (
+    attach_orders,
     join_null_safe,
     lines_with_orders,
     order_context,
@@ -187,10 +188,10 @@ FROM cur_b WHERE delivery_days IS NOT NULL GROUP BY 1
 
 def delivery_score_pairs(star: Star) -> DataFrame:
     """Review rows with a score whose current order has delivery days, with buyer state."""
-    ctx = order_context(star, ("delivery_days", "customer_state")).where(
+    reviews = star.f_reviews.where(F.col("review_score").isNotNull()).select(
+        "order_id", "review_score")
+    return attach_orders(reviews, star, ("delivery_days", "customer_state"), "inner").where(
         F.col("delivery_days").isNotNull())
-    return (star.f_reviews.where(F.col("review_score").isNotNull())
-            .select("order_id", "review_score").join(ctx, "order_id"))
 
 
 def _by_state_and_overall(pairs: DataFrame, *aggs) -> DataFrame:

@@ -10,6 +10,8 @@ bucket is ordered in its own task; only the bucket totals (one row per bucket) m
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,41 @@ def below_counts(df: DataFrame, value: str, out: str = "below", buckets: int = 2
         value, (F.coalesce("_before_bucket", F.lit(0)) + F.col("_before_in")).alias(out))
 
 
+def below_counts_many(df: DataFrame, specs: dict[str, tuple[str, bool]],
+                      buckets: int = 256) -> DataFrame:
+    """Rank several columns in one pass. ``specs`` maps an output name to (column,
+    descending). Returns (``_metric``, ``_key``, ``below``) rows, where ``_key`` is the value as
+    a double (negated when descending); join each metric back on ``rank_key``."""
+    hists = [df.where(F.col(c).isNotNull()).groupBy(rank_key(c, desc).alias("_key"))
+             .agg(F.count(F.lit(1)).alias("_n")).withColumn("_metric", F.lit(name))
+             for name, (c, desc) in specs.items()]
+    hist = reduce(DataFrame.unionByName, hists)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = hist.groupBy("_metric").agg(
+        F.percentile_approx("_key", probs, 10000).alias("_bounds"))
+    # One bounds row per metric; the bucket is the number of bounds not above the value.
+    bucketed = hist.join(F.broadcast(bounds), "_metric").select(
+        "_metric", "_key", "_n",
+        F.size(F.filter("_bounds", lambda b: b <= F.col("_key"))).alias("_b"))
+    totals = bucketed.groupBy("_metric", "_b").agg(F.sum("_n").alias("_bn"))
+    earlier = Window.partitionBy("_metric").orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = totals.select("_metric", "_b", F.sum("_bn").over(earlier).alias("_before_bucket"))
+    inside = Window.partitionBy("_metric", "_b").orderBy("_key").rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = bucketed.select("_metric", "_key", "_b",
+                             F.coalesce(F.sum("_n").over(inside), F.lit(0)).alias("_in"))
+    return ranked.join(prefix, ["_metric", "_b"]).select(
+        "_metric", "_key", (F.coalesce("_before_bucket", F.lit(0)) + F.col("_in"))
+        .alias("below"))
+
+
+def rank_key(column: str, descending: bool = False) -> F.Column:
+    """The ordering key ``below_counts_many`` uses for a column."""
+    key = F.col(column).cast("double")
+    return -key if descending else key
+
+
 def quintile_score(below: str, total: str) -> F.Column:
     """1 + floor(5 * L / N) in exact integer arithmetic: 1 to 5 relative to all rows."""
     return (F.lit(1) + F.expr(f"({below} * 5) div {total}")).cast("int")

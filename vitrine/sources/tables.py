@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,21 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     together. Returns the tables read back from the stored files. ``batch_id`` tags the
     set with the streaming micro-batch that produced it."""
     version = new_version()
-    entries = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, str]:
         path = f"{root}/{name}/{version}"
-        writer = df.write.mode("errorifexists")
         parts = (partition_by or {}).get(name)
         if parts:
-            writer = df.sortWithinPartitions(*parts).write.mode("errorifexists").partitionBy(*parts)
-        writer.parquet(path)
-        entries.append((name, path))
+            df.sortWithinPartitions(*parts).write.mode("errorifexists").partitionBy(
+                *parts).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        return name, path
+
+    # The tables are independent Spark jobs; submitting them together lets the scheduler
+    # fill the cluster with all of them instead of one small table at a time.
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(tables)))) as pool:
+        entries = list(pool.map(lambda item: write(*item), tables.items()))
     _write_manifest(spark, root, version, entries, batch_id)
     if not read_back:
         return {}

@@ -184,3 +184,31 @@ SELECT l.order_id, l.order_item_id, b.order_status, b.purchase_date, b.customer_
        p.category, s.seller_state, CAST(l.price AS DECIMAL(18,2)) AS price, CAST(l.freight_value AS DECIMAL(18,2)) AS freight_value
 FROM lines l LEFT JOIN cur_b b USING (order_id) LEFT JOIN prod p USING (product_id) LEFT JOIN sell s USING (seller_id)
 """
+
+
+@star_job
+def basket_size_distribution(star: Star) -> DataFrame:
+    """Current orders by basket size: number of item lines (0 without lines) and of distinct
+    product categories, with orders, revenue and revenue per order."""
+    per_order = items_with_products(star).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("category").alias("categories"),
+        revenue_of_lines().alias("revenue"))
+    orders = star.f_orders.select("order_id").join(per_order, "order_id", "left")
+    sized = orders.select(F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+                          F.coalesce("categories", F.lit(0)).cast("bigint").alias("categories"),
+                          "revenue")
+    return sized.groupBy("lines", "categories").agg(
+        F.count(F.lit(1)).alias("orders"),
+        money(F.sum("revenue")).alias("revenue"),
+        F.avg(F.coalesce(F.col("revenue"), F.lit(0)).cast("double")).alias("revenue_per_order"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = CTES + """
+, b AS (SELECT l.order_id, count(*) AS n, count(DISTINCT p.category) AS k,
+               coalesce(sum(l.price) + sum(l.freight_value), sum(l.price), sum(l.freight_value)) AS rev
+        FROM lines l LEFT JOIN prod p USING (product_id) GROUP BY 1),
+o AS (SELECT coalesce(b.n, 0) AS lines, coalesce(b.k, 0) AS categories, b.rev FROM cur c LEFT JOIN b USING (order_id))
+SELECT lines, categories, count(*) AS orders, CAST(sum(rev) AS DECIMAL(18,2)) AS revenue, avg(CAST(coalesce(rev, 0) AS DOUBLE)) AS revenue_per_order
+FROM o GROUP BY 1, 2
+"""

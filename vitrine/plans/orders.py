@@ -556,3 +556,28 @@ r AS (SELECT so.seller_id, avg(r.review_score) ar FROM so JOIN revs r USING (ord
 SELECT a.seller_id, a.items, a.revenue, a.orders, d.add AS average_delivery_days, d.ls AS late_share, r.ar AS average_review
 FROM a LEFT JOIN d USING (seller_id) LEFT JOIN r USING (seller_id)
 """
+
+
+@star_job
+def seller_late_share_by_month(star: Star) -> DataFrame:
+    """Per seller and purchase month: delivered orders (a delivery date not before the
+    purchase), those delivered after the promised date, and the late share; each order counts
+    once per seller however many of its lines the seller shipped."""
+    seller_orders = star.f_items.where(F.col("seller_id").isNotNull()).select(
+        "seller_id", "order_id").distinct()
+    t = attach_orders(seller_orders, star, ("year_month", "delivery_days", "is_late"), "inner")
+    delivered = t.where(F.col("delivery_days").isNotNull())
+    per = delivered.groupBy("seller_id", "year_month").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count(F.when(F.col("is_late"), F.lit(1))).alias("late_orders"))
+    return per.select("seller_id", "year_month", "delivered_orders", "late_orders",
+                      safe_divide("late_orders", "delivered_orders").alias("late_share"))
+
+
+SELLER_LATE_SHARE_BY_MONTH_SQL = CTES + """
+, so AS (SELECT DISTINCT seller_id, order_id FROM lines WHERE seller_id IS NOT NULL)
+SELECT so.seller_id, strftime(c.purchase_date, '%Y-%m') AS year_month, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE CAST(c.delivered_ts AS DATE) > CAST(c.estimated_ts AS DATE)) AS late_orders,
+       count(*) FILTER (WHERE CAST(c.delivered_ts AS DATE) > CAST(c.estimated_ts AS DATE)) / count(*) AS late_share
+FROM so JOIN cur c USING (order_id) WHERE c.delivery_days IS NOT NULL GROUP BY 1, 2
+"""

@@ -282,7 +282,6 @@ def delivery_time_bands(star: Star) -> DataFrame:
     reviews = star.f_reviews.join(orders.select("order_id", "band"), "order_id").groupBy(
         "band").agg(*review_summary(star.f_reviews))
     return (F.broadcast(spine).join(per_band, "band", "left").join(reviews, "band", "left")
-            .orderBy("band_order")
             .select("band", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                     "average_review",
                     F.coalesce("positive_review_rate", F.lit(0.0)).alias("positive_review_rate"),

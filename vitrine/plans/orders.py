@@ -279,7 +279,6 @@ def order_value_bands(star: Star) -> DataFrame:
     spine = star.spark.createDataFrame([(label, i) for i, (label, _) in enumerate(VALUE_BANDS)],
                                        "band string, band_order int")
     return (F.broadcast(spine).join(per_band, "band", "left").join(reviews, "band", "left")
-            .orderBy("band_order")
             .select("band", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                     F.coalesce("revenue", _zero_money()).alias("revenue"), "average_review"))
 

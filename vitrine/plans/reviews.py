@@ -9,7 +9,7 @@ from vitrine.functions.arithmetic import safe_divide
 from vitrine.functions.columns import hours_between, squash_spaces
 from vitrine.operators.star import Star
 from vitrine.plans.base import ranked_top, star_job
-from vitrine.plans.dashboard import category_review_scores
+from vitrine.plans.dashboard import category_review_scores, delivery_band
 from vitrine.plans.sql_fragments import CTES
 
 
@@ -152,3 +152,33 @@ SELECT review_score, count(*) AS reviews, (SELECT count(*) FROM revs WHERE revie
        (SELECT count(*) FROM revs WHERE review_score >= 4) / count(*) AS positive_rate
 FROM revs GROUP BY 1
 """
+
+
+@star_job
+def review_response_by_delivery_band(star: Star) -> DataFrame:
+    """How fast buyers answer the review survey per band of delivery time: review rows of
+    current orders, answered rows, mean hours to answer and mean score per band."""
+    lag = hours_between("review_creation_date", "review_answer_timestamp")
+    rows = distinct_reviews(star).select(
+        "order_id", "review_score",
+        F.when(F.col("review_answer_timestamp") >= F.col("review_creation_date"), lag)
+        .alias("lag"))
+    banded = rows.join(star.f_orders.select("order_id", delivery_band().alias("band")),
+                       "order_id")
+    return banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("lag").alias("answered"),
+        F.avg("lag").alias("average_hours"),
+        F.avg("review_score").alias("average_score"))
+
+
+REVIEW_RESPONSE_BY_DELIVERY_BAND_SQL = CTES + """
+, o AS (SELECT order_id, CASE WHEN delivery_days IS NULL THEN 'undelivered' WHEN delivery_days <= 7 THEN '0-7'
+                              WHEN delivery_days <= 14 THEN '8-14' WHEN delivery_days <= 21 THEN '15-21'
+                              WHEN delivery_days <= 30 THEN '22-30' ELSE '31+' END AS band FROM cur),
+r AS (SELECT order_id, review_score,
+             CASE WHEN review_answer_timestamp >= review_creation_date
+                  THEN (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0 END AS lag FROM revs)
+SELECT o.band, count(*) AS reviews, count(lag) AS answered, avg(lag) AS average_hours, avg(review_score) AS average_score
+FROM r JOIN o USING (order_id) GROUP BY 1
+"""

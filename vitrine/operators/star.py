@@ -7,7 +7,6 @@ before it is reduced.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -196,26 +195,55 @@ def build_calendar(shop_orders: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+class _StarTable:
+    """A star table built from the extracts on first use and kept for the star's lifetime."""
+
+    def __init__(self, build):
+        self.build = build
+
+    def __set_name__(self, owner, name):
+        self.name = name
+
+    def __get__(self, star, owner=None):
+        if star is None:
+            return self
+        if self.name not in star._tables:
+            star._tables[self.name] = self.build(star.raw)
+        return star._tables[self.name]
+
+
 class Star:
-    """Four facts and four dimensions, plus the extracts they came from."""
-
-    f_orders: DataFrame
-    f_items: DataFrame
-    f_payments: DataFrame
-    f_reviews: DataFrame
-    d_customers: DataFrame
-    d_products: DataFrame
-    d_sellers: DataFrame
-    d_calendar: DataFrame
-    raw: Extracts | None = None
+    """Four facts and four dimensions, plus the extracts they came from.
+
+    Tables are lazy plans built on first access, so a job pays only for the tables it uses;
+    tables given to the constructor (for example read back from storage) are used as they
+    are.
+    """
+
+    f_orders = _StarTable(lambda x: build_orders(x.shop_orders))
+    f_items = _StarTable(lambda x: build_items(x.order_lines))
+    f_payments = _StarTable(lambda x: build_payments(x.order_payments))
+    f_reviews = _StarTable(lambda x: build_reviews(x.order_reviews))
+    d_customers = _StarTable(lambda x: build_customers(x.buyers, x.state_regions))
+    d_products = _StarTable(lambda x: build_products(x.products, x.category_names))
+    d_sellers = _StarTable(lambda x: build_sellers(x.sellers, x.state_regions))
+    d_calendar = _StarTable(lambda x: build_calendar(x.shop_orders))
+
+    def __init__(self, raw: Extracts | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(STAR_TABLES)
+        if unknown:
+            raise TypeError(f"not star tables: {sorted(unknown)}")
+        if raw is None and set(tables) != set(STAR_TABLES):
+            raise TypeError("a star without extracts needs all eight tables")
+        self.raw = raw
+        self._tables = dict(tables)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "raw"}
+        return {name: getattr(self, name) for name in STAR_TABLES}
 
     @property
     def spark(self):
-        return self.f_orders.sparkSession
+        return self.raw.spark if self.raw is not None else self.f_orders.sparkSession
 
 
 STAR_TABLES = ("f_orders", "f_items", "f_payments", "f_reviews",
@@ -224,14 +252,4 @@ STAR_TABLES = ("f_orders", "f_items", "f_payments", "f_reviews",
 
 def build_star(x: Extracts) -> Star:
     """The whole model as lazy plans over the extracts."""
-    return Star(
-        f_orders=build_orders(x.shop_orders),
-        f_items=build_items(x.order_lines),
-        f_payments=build_payments(x.order_payments),
-        f_reviews=build_reviews(x.order_reviews),
-        d_customers=build_customers(x.buyers, x.state_regions),
-        d_products=build_products(x.products, x.category_names),
-        d_sellers=build_sellers(x.sellers, x.state_regions),
-        d_calendar=build_calendar(x.shop_orders),
-        raw=x,
-    )
+    return Star(raw=x)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,26 +51,68 @@ def ingest_table(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return reader.load(path)
 
 
-@dataclass(frozen=True)
+class _Extract:
+    """One extract, read and schema-checked on first use."""
+
+    def __set_name__(self, owner, name):
+        self.name = name
+
+    def __get__(self, extracts, owner=None):
+        if extracts is None:
+            return self
+        frames = extracts._frames
+        if self.name not in frames:
+            frames[self.name] = extracts._load(self.name)
+        return frames[self.name]
+
+
 class Extracts:
-    """The nine raw extracts of one refresh, as lazy DataFrames."""
-
-    shop_orders: DataFrame
-    order_lines: DataFrame
-    order_payments: DataFrame
-    order_reviews: DataFrame
-    buyers: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    category_names: DataFrame
-    state_regions: DataFrame
+    """The nine raw extracts of one refresh, as lazy DataFrames.
+
+    Built from given DataFrames, or from a loader that reads a table the first time a job
+    touches it, so a job reads (and checks) only the extracts it uses.
+    """
+
+    shop_orders = _Extract()
+    order_lines = _Extract()
+    order_payments = _Extract()
+    order_reviews = _Extract()
+    buyers = _Extract()
+    products = _Extract()
+    sellers = _Extract()
+    category_names = _Extract()
+    state_regions = _Extract()
+
+    def __init__(self, loader=None, spark: SparkSession | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(EXTRACT_SCHEMAS)
+        if unknown:
+            raise TypeError(f"not extracts: {sorted(unknown)}")
+        if loader is None and set(frames) != set(EXTRACT_SCHEMAS):
+            raise TypeError("extracts without a loader need all nine tables")
+        self._frames = dict(frames)
+        self._loader = loader
+        self._spark = spark
+
+    def _load(self, name: str) -> DataFrame:
+        return self._loader(name)
 
     @property
     def spark(self) -> SparkSession:
+        if self._spark is not None:
+            return self._spark
+        if self._frames:
+            return next(iter(self._frames.values())).sparkSession
         return self.shop_orders.sparkSession
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        """All nine tables; tables not read yet are read together in parallel."""
+        missing = [n for n in EXTRACT_SCHEMAS if n not in self._frames]
+        if missing:
+            # Listing files and reading footers is driver-side I/O.
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                for name, frame in zip(missing, pool.map(self._load, missing)):
+                    self._frames[name] = frame
+        return {name: self._frames[name] for name in EXTRACT_SCHEMAS}
 
 
 def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -79,14 +120,14 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def load_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Extracts:
-    """Read all nine extracts of ``source_dir`` (``<name>.<fmt>`` each) under declared schemas."""
-    # Listing files and reading footers is driver-side I/O; the nine tables load in parallel.
-    with ThreadPoolExecutor(max_workers=len(EXTRACT_SCHEMAS)) as pool:
-        futures = {name: pool.submit(ingest_table, spark, extract_path(source_dir, name, fmt),
-                                     schema, fmt, name=name)
-                   for name, schema in EXTRACT_SCHEMAS.items()}
-        frames = {name: f.result() for name, f in futures.items()}
-    return Extracts(**frames)
+    """The nine extracts of ``source_dir`` (``<name>.<fmt>`` each) under declared schemas; each
+    is read, and its schema checked, when a job first uses it."""
+
+    def load(name: str) -> DataFrame:
+        return ingest_table(spark, extract_path(source_dir, name, fmt), EXTRACT_SCHEMAS[name],
+                            fmt, name=name)
+
+    return Extracts(loader=load, spark=spark)
 
 
 def as_extracts(spark: SparkSession, source: "str | Extracts") -> Extracts:

@@ -111,6 +111,35 @@ def lines_with_orders(star: Star, columns, keep_unknown: bool = True) -> DataFra
     return attach_orders(order_line_totals(star), star, columns, how)
 
 
+def orders_with_line_totals(star: Star, columns, keep_unknown_lines: bool = False) -> DataFrame:
+    """Current orders side by side with their line totals, one row per order_id, plus order
+    and buyer ``columns``. ``is_order`` marks rows of current orders; ``keep_unknown_lines``
+    adds the totals of orders missing from the order fact (with NULL attributes).
+
+    Both inputs are hash-partitioned on order_id, so order counts and line revenue come out of
+    one aggregation over this frame instead of two aggregations joined afterwards."""
+    cols = list(columns)
+    orders = star.f_orders
+    if "purchase_year" in cols:
+        orders = orders.withColumn("purchase_year", F.year("purchase_date"))
+    if "year_month" in cols:
+        orders = orders.withColumn("year_month", year_month("purchase_date"))
+    buyer_cols = [c for c in cols if c in BUYER_COLUMNS]
+    order_cols = [c for c in cols if c not in BUYER_COLUMNS]
+    keep = ["order_id", *order_cols] + (["customer_id"] if buyer_cols and
+                                         "customer_id" not in order_cols else [])
+    marked = orders.select(*keep, F.lit(True).alias("is_order"))
+    how = "full" if keep_unknown_lines else "left"
+    out = marked.join(order_line_totals(star), "order_id", how).withColumn(
+        "is_order", F.coalesce("is_order", F.lit(False)))
+    if buyer_cols:
+        buyers = star.d_customers.select("customer_id", *buyer_cols)
+        out = out.join(buyers, "customer_id", "left")
+        if "customer_id" not in order_cols:
+            out = out.drop("customer_id")
+    return out
+
+
 def items_with_products(star: Star, columns=("category",)) -> DataFrame:
     """Item fact with product ``columns``; unknown products give NULL attributes."""
     products = star.d_products.select("product_id", *columns)

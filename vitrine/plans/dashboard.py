@@ -21,7 +21,12 @@ from vitrine.functions.arithmetic import (
     safe_divide,
 )
 from vitrine.functions.columns import year_month
-from vitrine.operators.joins import category_bridge, lines_with_orders, order_context
+from vitrine.operators.joins import (
+    category_bridge,
+    lines_with_orders,
+    order_context,
+    orders_with_line_totals,
+)
 from vitrine.operators.star import Star
 from vitrine.plans.base import one_row, ranked_top, star_job
 from vitrine.plans.sql_fragments import CTES
@@ -65,11 +70,9 @@ def month_spine(star: Star) -> DataFrame:
 def monthly_revenue(star: Star) -> DataFrame:
     """Revenue, lines and orders per purchase month of current orders (months with data only).
     Lines of unknown orders are left out."""
-    lines = lines_with_orders(star, ("year_month",), keep_unknown=False).groupBy(
-        "year_month").agg(revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines"))
-    orders = order_context(star, ("year_month",)).groupBy("year_month").agg(
+    return orders_with_line_totals(star, ("year_month",)).groupBy("year_month").agg(
+        revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("order_count"))
-    return orders.join(lines, "year_month", "full")
 
 
 def monthly_series(star: Star) -> DataFrame:
@@ -177,12 +180,10 @@ SELECT customer_state, revenue, CAST(revenue AS DOUBLE) / max(CAST(revenue AS DO
 @star_job
 def state_revenue_ranking(star: Star) -> DataFrame:
     """Buyer states of current orders ranked by revenue; equal revenues share a rank."""
-    ctx = order_context(star, ("customer_state",)).where(F.col("customer_state").isNotNull())
-    orders = ctx.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"))
-    revenue = lines_with_orders(star, ("customer_state",), keep_unknown=False).where(
+    rows = orders_with_line_totals(star, ("customer_state",)).where(
         F.col("customer_state").isNotNull()).groupBy("customer_state").agg(
-        revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines"))
-    rows = orders.join(revenue, "customer_state", "left").select(
+        F.count(F.lit(1)).alias("orders"),
+        revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines")).select(
         "customer_state",
         F.when(F.col("lines").isNull(), F.lit(0).cast("decimal(18,2)"))
          .otherwise(F.col("revenue")).alias("revenue"),

@@ -25,6 +25,7 @@ from vitrine.operators.joins import (
     join_null_safe,
     lines_with_orders,
     order_context,
+    orders_with_line_totals,
 )
 from vitrine.operators.star import Star
 from vitrine.plans.base import star_job
@@ -35,14 +36,14 @@ from vitrine.plans.sql_fragments import CTES
 @star_job
 def revenue_orders_ticket_by_state(star: Star) -> DataFrame:
     """Revenue (from the item fact), order count (from the order fact) and average ticket per
-    buyer state, the two facts aggregated separately and put side by side."""
-    revenue = revenue_by_state(star)
-    orders = order_context(star, ("customer_state",)).groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("order_count"))
-    both = join_null_safe(revenue, orders, "customer_state", "full")
-    count = F.coalesce("order_count", F.lit(0)).cast("bigint")
-    return both.select("customer_state", "revenue", count.alias("order_count"),
-                       safe_divide("revenue", count, 0.0).alias("average_ticket"))
+    buyer state. Line totals per order and current orders meet on order_id (a full join,
+    since lines of unknown orders count under the NULL state) and one aggregation yields
+    both measures."""
+    both = orders_with_line_totals(star, ("customer_state",), keep_unknown_lines=True).groupBy(
+        "customer_state").agg(revenue_from_totals().alias("revenue"),
+                              F.count(F.when(F.col("is_order"), F.lit(1))).alias("order_count"))
+    return both.select("customer_state", "revenue", "order_count",
+                       safe_divide("revenue", "order_count", 0.0).alias("average_ticket"))
 
 
 REVENUE_ORDERS_TICKET_BY_STATE_SQL = CTES + """

@@ -24,6 +24,7 @@ from vitrine.operators.joins import (
     lines_with_orders,
     order_context,
     order_line_totals,
+    orders_with_line_totals,
 )
 from vitrine.operators.star import Star
 from vitrine.plans.base import one_row, star_job
@@ -109,11 +110,9 @@ FROM cur GROUP BY 1
 @star_job
 def revenue_per_delivered_order_by_status(star: Star) -> DataFrame:
     """Per status: revenue of its orders' lines over its delivered orders, 0 without any."""
-    revenue = lines_with_orders(star, ("order_status",), keep_unknown=False).groupBy(
-        "order_status").agg(revenue_from_totals().alias("revenue"))
-    delivered = star.f_orders.groupBy("order_status").agg(
-        F.count("delivery_days").alias("delivered_orders"))
-    t = delivered.join(revenue, "order_status", "left")
+    t = orders_with_line_totals(star, ("order_status", "delivery_days")).groupBy(
+        "order_status").agg(revenue_from_totals().alias("revenue"),
+                            F.count("delivery_days").alias("delivered_orders"))
     return t.select("order_status", "revenue", "delivered_orders",
                     safe_divide("revenue", "delivered_orders", 0.0)
                     .alias("revenue_per_delivered"))
@@ -428,11 +427,9 @@ FROM ms WINDOW w AS (ORDER BY year_month)
 @star_job
 def freight_per_order_by_year(star: Star) -> DataFrame:
     """Freight per order per purchase year: a measure built from two other measures."""
-    freight = lines_with_orders(star, ("purchase_year",), keep_unknown=False).groupBy(
-        "purchase_year").agg(money(F.sum("freight_sum")).alias("freight"))
-    orders = order_context(star, ("purchase_year",)).groupBy("purchase_year").agg(
-        F.count(F.lit(1)).alias("orders"))
-    return orders.join(freight, "purchase_year", "left").select(
+    t = orders_with_line_totals(star, ("purchase_year",)).groupBy("purchase_year").agg(
+        money(F.sum("freight_sum")).alias("freight"), F.count(F.lit(1)).alias("orders"))
+    return t.select(
         F.col("purchase_year").cast("int").alias("purchase_year"), "freight", "orders",
         safe_divide("freight", "orders", 0.0).alias("freight_per_order"))
 

@@ -53,3 +53,15 @@ def test_incremental_merge_equals_the_current_rows(spark, small):
     assert merged.exceptAll(current).count() == 0
     assert merged.select("order_id").distinct().count() == merged.count()
     assert current.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_a_manifest_without_its_commit_marker_is_ignored(spark, tmp_path):
+    import os
+    root = str(tmp_path / "partial")
+    publish_tables(spark, root, {"a": spark.range(2)})
+    # A newer manifest whose write never committed: its folder lacks the _SUCCESS marker.
+    partial = f"{root}/_manifests/v99999999999999-partial"
+    os.makedirs(partial)
+    with open(f"{partial}/part-0.json", "w") as out:
+        out.write('{"table_name": "a", "path": "%s/nowhere", "batch_id": 1}\n' % root)
+    assert read_published(spark, root, "a").count() == 2

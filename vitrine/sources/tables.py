@@ -65,30 +65,47 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return {name: spark.read.parquet(*paths[name]) for name in tables}
 
 
-def published_batch(spark: SparkSession, root: str) -> int | None:
-    """The largest micro-batch id recorded by any manifest under ``root``, or None."""
-    try:
-        m = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifests/*")
-        return m.agg(F.max("batch_id").alias("b")).first()["b"]
-    except Exception as err:  # no manifest folder yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+def _manifest_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete manifests under ``root``, oldest first. Only the folder names are
+    listed; a manifest is complete once its write committed (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/_manifests")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = []
+    for status in fs.listStatus(folder):
+        path = status.getPath()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            names.append(path.getName())
+    return sorted(names)
+
+
+def _read_manifest(spark: SparkSession, root: str, version: str):
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifests/{version}").collect()
 
 
 def latest_manifest(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """Table name to its file folders, from the newest complete manifest under ``root``."""
-    m = (spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifests/*")
-         .withColumn("version", F.regexp_extract(F.input_file_name(), r"_manifests/([^/]+)/", 1)))
-    newest = m.agg(F.max("version").alias("v")).first()["v"]
-    if newest is None:
+    versions = _manifest_versions(spark, root)
+    if not versions:
         raise FileNotFoundError(f"no published tables under {root}")
     out: dict[str, list[str]] = {}
-    for row in m.where(F.col("version") == newest).collect():
+    for row in _read_manifest(spark, root, versions[-1]):
         out.setdefault(row["table_name"], []).append(row["path"])
     return out
 
 
+def published_batch(spark: SparkSession, root: str) -> int | None:
+    """The micro-batch id recorded by the newest manifest under ``root`` (batch ids grow with
+    versions), or None when nothing was published by a stream yet."""
+    versions = _manifest_versions(spark, root)
+    if not versions:
+        return None
+    return max((r["batch_id"] for r in _read_manifest(spark, root, versions[-1])
+                if r["batch_id"] is not None), default=None)
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of table ``name`` under ``root``."""
     return spark.read.parquet(*latest_manifest(spark, root)[name])

@@ -1,9 +1,9 @@
 """Joins along the star's many-to-one paths.
 
 Facts are never joined to each other row by row: item lines are first reduced to one row per
-order (map-side partial aggregation, then one shuffle on order_id), and only that reduced
-frame meets the order fact. Both sides are then hash-partitioned on order_id, so the join adds
-no exchange of its own. Dimensions that grow with the data are joined without hints and left
+order, and only that reduced frame meets the order fact. Facts and the order fact are all
+hash-partitioned on order_id, so those joins add no exchange of their own; the buyer
+dimension is joined afterwards, on the narrower joined rows. Dimensions that grow with the data are joined without hints and left
 to adaptive execution, which broadcasts a side only when its measured size is below the
 threshold; only the fixed lookups carry a broadcast hint.
 """

@@ -1,8 +1,10 @@
 """The star schema: four facts and four dimensions built from the raw extracts.
 
-Each builder is a lazy plan. Deduplication uses aggregations rather than sort-based windows,
-so rows are combined map-side before the shuffle and a hot key never lands whole in one task
-before it is reduced.
+Each builder is a lazy plan. The line, payment and review facts are hash-partitioned once on
+order_id; their deduplication, any reduction to one row per order and their joins to the
+order fact then run on that partitioning without another exchange. The order fact keeps the
+latest snapshot per order with an aggregation that combines rows map-side, and dimensions
+deduplicate per key with aggregations rather than sort-based windows.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.arithmetic import blank_add, money, safe_divide
+from vitrine.functions.arithmetic import money, safe_divide
 from vitrine.operators.joins import category_bridge, enrich_items, items_with_products
 from vitrine.operators.star import Star
 from vitrine.plans.base import ranked_top, star_job

@@ -24,7 +24,6 @@ from vitrine.functions.columns import year_month
 from vitrine.operators.joins import (
     category_bridge,
     lines_with_orders,
-    order_context,
     orders_with_line_totals,
 )
 from vitrine.operators.star import Star

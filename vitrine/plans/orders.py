@@ -27,8 +27,8 @@ from vitrine.operators.joins import (
     orders_with_line_totals,
 )
 from vitrine.operators.star import Star
-from vitrine.plans.base import one_row, star_job
-from vitrine.plans.dashboard import monthly_series, revenue_from_totals, review_summary
+from vitrine.plans.base import star_job
+from vitrine.plans.dashboard import monthly_series, revenue_from_totals
 from vitrine.plans.sql_fragments import CTES
 
 def _zero_money():

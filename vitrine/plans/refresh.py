@@ -32,7 +32,7 @@ from vitrine.operators.star import (
 from vitrine.plans.dashboard import DASHBOARD_REPORTS
 from vitrine.plans.sql_fragments import CTES
 from vitrine.session import output_root
-from vitrine.sources.extracts import Extracts, as_extracts
+from vitrine.sources.extracts import as_extracts
 from vitrine.sources.tables import (
     publish_bucketed,
     publish_tables,

@@ -1,9 +1,9 @@
 """Joins along the star's many-to-one paths.
 
 Facts are never joined to each other row by row: item lines are first reduced to one row per
-order, and only that reduced frame meets the order fact. Facts and the order fact are all
-hash-partitioned on order_id, so those joins add no exchange of their own; the buyer
-dimension is joined afterwards, on the narrower joined rows. Dimensions that grow with the data are joined without hints and left
+order (combined map-side, then shuffled on order_id), and only that reduced frame meets the
+order fact, which is hash-partitioned on order_id too, so the join adds no exchange of its
+own. The buyer dimension is joined afterwards, on the narrower joined rows. Dimensions that grow with the data are joined without hints and left
 to adaptive execution, which broadcasts a side only when its measured size is below the
 threshold; only the fixed lookups carry a broadcast hint.
 """
@@ -70,9 +70,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
 def attach_orders(fact: DataFrame, star: Star, columns, how: str = "left") -> DataFrame:
     """Join a fact keyed by order_id to its current order, then to the buyer.
 
-    Facts and the order fact are all hash-partitioned on order_id, so the first join adds no
-    exchange; only the narrower joined rows move again, on customer_id, when buyer columns
-    are asked for."""
+    The order fact comes out of its aggregation hash-partitioned on order_id, so a fact that
+    was itself reduced per order joins it without another exchange; only the joined rows
+    move again, on customer_id, when buyer columns are asked for."""
     cols = list(columns)
     orders = star.f_orders
     if "purchase_year" in cols:
@@ -116,8 +116,9 @@ def orders_with_line_totals(star: Star, columns, keep_unknown_lines: bool = Fals
     and buyer ``columns``. ``is_order`` marks rows of current orders; ``keep_unknown_lines``
     adds the totals of orders missing from the order fact (with NULL attributes).
 
-    Both inputs are hash-partitioned on order_id, so order counts and line revenue come out of
-    one aggregation over this frame instead of two aggregations joined afterwards."""
+    Both inputs come out of aggregations on order_id, so they join without another exchange,
+    and order counts and line revenue come out of one aggregation over this frame instead of
+    two aggregations joined afterwards."""
     cols = list(columns)
     orders = star.f_orders
     if "purchase_year" in cols:

@@ -1,10 +1,10 @@
 """The star schema: four facts and four dimensions built from the raw extracts.
 
-Each builder is a lazy plan. The line, payment and review facts are hash-partitioned once on
-order_id; their deduplication, any reduction to one row per order and their joins to the
-order fact then run on that partitioning without another exchange. The order fact keeps the
-latest snapshot per order with an aggregation that combines rows map-side, and dimensions
-deduplicate per key with aggregations rather than sort-based windows.
+Each builder is a lazy plan. Exact repeats are removed with aggregations that combine rows
+map-side before any shuffle, so even a key whose copies make up a large share of a table
+reaches the exchange as one row per task. The order fact keeps the latest snapshot per order
+the same way, and dimensions deduplicate per key with aggregations rather than sort-based
+windows.
 """
 
 from __future__ import annotations
@@ -77,15 +77,9 @@ def build_orders(shop_orders: DataFrame) -> DataFrame:
     )
 
 
-def by_order(fact: DataFrame) -> DataFrame:
-    """Hash-partition a fact on order_id. Deduplicating on (order_id, ...) keys, reducing to
-    one row per order, and joining to the order fact then all reuse this one exchange."""
-    return fact.repartition("order_id")
-
-
 def build_items(order_lines: DataFrame) -> DataFrame:
     """Item fact: one row per (order_id, order_item_id); exact repeats count once."""
-    return by_order(order_lines).dropDuplicates(["order_id", "order_item_id"]).select(
+    return order_lines.dropDuplicates(["order_id", "order_item_id"]).select(
         "order_id", "order_item_id", "product_id", "seller_id",
         F.col("shipping_limit_date").alias("shipping_limit_ts"),
         money("price").alias("price"),
@@ -95,7 +89,7 @@ def build_items(order_lines: DataFrame) -> DataFrame:
 
 def build_payments(order_payments: DataFrame) -> DataFrame:
     """Payment fact: one row per (order_id, payment_sequential), type normalised."""
-    return by_order(order_payments).dropDuplicates(["order_id", "payment_sequential"]).select(
+    return order_payments.dropDuplicates(["order_id", "payment_sequential"]).select(
         "order_id", "payment_sequential",
         lower_code("payment_type").alias("payment_type"),
         "payment_installments",
@@ -106,7 +100,7 @@ def build_payments(order_payments: DataFrame) -> DataFrame:
 def build_reviews(order_reviews: DataFrame) -> DataFrame:
     """Review fact: one row per (review_id, order_id); repeated ids and NULL scores kept."""
     message = squash_spaces("review_comment_message")
-    return by_order(order_reviews).dropDuplicates(["review_id", "order_id"]).select(
+    return order_reviews.dropDuplicates(["review_id", "order_id"]).select(
         "review_id", "order_id", "review_score",
         squash_spaces("review_comment_title").alias("comment_title"),
         message.alias("comment_message"),

@@ -236,3 +236,28 @@ def test_measure_with_minimum_replaces_the_score_filter(spark, medium):
                    with_minimum(rows, "review_score", 4, "positive"), rows)
     out = evaluate(star, [rows, rate], filters={"order_status": "delivered"}).first()
     assert 0 < out["rate"] <= 1
+
+
+def test_heavily_copied_rows_and_a_hot_seller(spark):
+    # Made-up skew: one line copied 300 times and one seller holding most lines.
+    lines = [line("o1", 1, seller="hot", price="10.00", freight="1.00")] * 300
+    lines += [line(f"o{i}", 1, seller="hot" if i % 4 else "cold", price="5.00", freight="0.50")
+              for i in range(2, 42)]
+    x = make_extracts(
+        spark,
+        shop_orders=[order(f"o{i}") for i in range(1, 42)],
+        order_lines=lines,
+        sellers=[{"seller_id": "hot", "seller_zip_code_prefix": "01000", "seller_city": "x",
+                  "seller_state": "sp"},
+                 {"seller_id": "cold", "seller_zip_code_prefix": "02000", "seller_city": "y",
+                  "seller_state": "RJ"}],
+        state_regions=REGIONS)
+    kpis = dashboard.executive_kpis(spark, x).first()
+    assert kpis["revenue"] == Decimal("11.00") + 40 * Decimal("5.50")
+    got = {r["seller_state"]: (r["freight"], r["lines"])
+           for r in catalog.freight_by_seller_state(spark, x).collect()}
+    assert got == {"SP": (Decimal("1.00") + 30 * Decimal("0.50"), 31),
+                   "RJ": (10 * Decimal("0.50"), 10)}
+    score = {r["seller_id"]: (r["items"], r["orders"])
+             for r in orders.seller_scorecard(spark, x).collect()}
+    assert score == {"hot": (31, 31), "cold": (10, 10)}

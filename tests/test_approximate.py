@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 
 from vitrine.plans import approximate
 from tests.oracle import duckdb_rows
 from vitrine.plans.sql_fragments import CTES
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def medium(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 def test_distinct_persons_within_five_percent(spark, medium):
     got = {(r["customer_state"], r["year_month"]): (r["orders"], r["approx_persons"])
            for r in approximate.approx_distinct_persons_by_state_month(spark, medium).collect()}

@@ -261,3 +261,8 @@ def test_heavily_copied_rows_and_a_hot_seller(spark):
     score = {r["seller_id"]: (r["items"], r["orders"])
              for r in orders.seller_scorecard(spark, x).collect()}
     assert score == {"hot": (31, 31), "cold": (10, 10)}
+
+
+def test_job_options_pass_through(spark, medium):
+    top = dashboard.top_categories_by_review(spark, medium, n=3).collect()
+    assert [r["position"] for r in top] == [1, 2, 3]

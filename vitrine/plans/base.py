@@ -14,12 +14,13 @@ from vitrine.sources.extracts import Extracts, as_extracts
 
 
 def star_job(fn: Callable[[Star], DataFrame]) -> Callable[[SparkSession, "str | Extracts"], DataFrame]:
-    """Wrap ``fn(star)`` as ``job(spark, source)``, where ``source`` is a folder of extracts or
-    an ``Extracts``. The wrapped operator stays reachable as ``job.on_star``."""
+    """Wrap ``fn(star, **options)`` as ``job(spark, source, **options)``, where ``source`` is a
+    folder of extracts or an ``Extracts``; options (a top-n, a state, a cutoff) pass through.
+    The wrapped operator stays reachable as ``job.on_star``."""
 
     @functools.wraps(fn)
-    def job(spark: SparkSession, source) -> DataFrame:
-        return fn(build_star(as_extracts(spark, source)))
+    def job(spark: SparkSession, source, **options) -> DataFrame:
+        return fn(build_star(as_extracts(spark, source)), **options)
 
     job.on_star = fn
     return job

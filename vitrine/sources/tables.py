@@ -116,13 +116,21 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(df: DataFrame, key: str, path: str, files_per_bucket: int) -> None:
+    """Write rows carrying a ``bucket`` column into one folder per bucket. Each bucket is
+    spread over ``files_per_bucket`` writers by a second hash of the key, so a large bucket
+    is not written by a single task."""
+    sub = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(files_per_bucket))
+    df.repartition("bucket", sub).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+
+
 def publish_bucketed(spark: SparkSession, root: str, name: str, df: DataFrame, key: str,
-                     buckets: int) -> DataFrame:
+                     buckets: int, files_per_bucket: int = 4) -> DataFrame:
     """Write ``df`` as a new table hash-bucketed on ``key`` and publish it."""
     version = new_version()
     path = f"{root}/{name}/{version}"
     keyed = df.withColumn("bucket", bucket_of(key, buckets))
-    keyed.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    _write_buckets(keyed, key, path, files_per_bucket)
     # Only buckets holding rows have a folder; their ids are at most ``buckets`` integers.
     present = sorted(r["bucket"] for r in spark.read.parquet(path).select("bucket")
                      .distinct().collect())
@@ -138,7 +146,8 @@ def _bucket_paths(paths: list[str]) -> dict[int, str]:
 
 
 def upsert_latest(spark: SparkSession, root: str, name: str, updates: DataFrame, key: str,
-                  order: str, buckets: int, batch_id: int | None = None) -> int:
+                  order: str, buckets: int, batch_id: int | None = None,
+                  files_per_bucket: int = 4) -> int:
     """Merge ``updates`` into the bucketed table ``name``: for each key keep the row with the
     largest ``order`` value, never replacing a stored row by an older one. Only buckets with
     effective changes are rewritten. Returns the number of changed keys (0 means nothing was
@@ -167,8 +176,7 @@ def upsert_latest(spark: SparkSession, root: str, name: str, updates: DataFrame,
     rewritten = changes if kept is None else kept.unionByName(changes)
     version = new_version()
     path = f"{root}/{name}/{version}"
-    rewritten.repartition("bucket").write.mode("errorifexists").partitionBy(
-        "bucket").parquet(path)
+    _write_buckets(rewritten, key, path, files_per_bucket)
     new_paths = dict(paths)
     for b in touched:
         new_paths[b] = f"{path}/bucket={b}"

@@ -30,13 +30,15 @@ def _arrive(path: str, folder: str) -> None:
     os.replace(path, f"{folder}/{os.path.basename(path)}")
 
 
+@pytest.mark.parametrize("extracts", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,table", [
     ("stream_order_snapshot_upsert", "shop_orders"),
     ("stream_daily_order_intake", "shop_orders"),
     ("stream_daily_revenue", "order_lines"),
     ("stream_review_scores_by_day", "order_reviews"),
 ])
-def test_restart_gives_the_same_result(spark, small, tmp_path, name, table):
+def test_restart_gives_the_same_result(spark, data_dir, tmp_path, extracts, name, table):
+    small = f"{data_dir}/{extracts}"
     source = str(tmp_path / "source")
     os.makedirs(source)
     staged = _split_into_files(small, table, source, 4)

@@ -266,3 +266,28 @@ def test_heavily_copied_rows_and_a_hot_seller(spark):
 def test_job_options_pass_through(spark, medium):
     top = dashboard.top_categories_by_review(spark, medium, n=3).collect()
     assert [r["position"] for r in top] == [1, 2, 3]
+
+
+def test_report_filters_follow_the_model(spark, medium):
+    import duckdb
+    from vitrine.operators.measures import ORDER_COUNT, REVENUE, evaluate
+    from vitrine.sources.extracts import load_extracts
+    kpis = dashboard.executive_kpis(spark, medium, filters={"customer_state": "RJ",
+                                                            "purchase_year": 2023}).first()
+    star = build_star(load_extracts(spark, medium))
+    measured = evaluate(star, [REVENUE, ORDER_COUNT],
+                        filters={"customer_state": "RJ", "purchase_year": 2023}).first()
+    assert (kpis["revenue"], kpis["order_count"]) == (measured["revenue"],
+                                                      measured["order_count"])
+    by_category = dashboard.executive_kpis(spark, medium, filters={"category": "moveis_decoracao"})
+    row = by_category.first()
+    from vitrine.plans.sql_fragments import CTES
+    con = duckdb.connect()
+    for name in ("shop_orders", "order_lines", "buyers", "products", "state_regions",
+                 "order_payments", "order_reviews", "sellers"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{medium}/{name}.parquet'")
+    expected = con.execute(CTES + """
+        , m AS (SELECT l.* FROM lines l JOIN prod p USING (product_id) JOIN cur c USING (order_id)
+                WHERE p.category = 'moveis_decoracao')
+        SELECT CAST(sum(price) + sum(freight_value) AS DECIMAL(18,2)), count(DISTINCT order_id) FROM m""").fetchone()
+    assert (row["revenue"], row["order_count"]) == (expected[0], expected[1])

@@ -224,3 +224,49 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None) -> DataFr
         return m.combine(*[value(i) for i in m.inputs])
 
     return out.select(*by, *[value(m).alias(m.name) for m in measures])
+
+
+ITEM_ATTRIBUTES = ("category", "category_english", "seller_state", "seller_region",
+                   "product_id", "seller_id")
+
+
+def slice_star(star: Star, filters: dict | None) -> Star:
+    """The star restricted to a selection, the way a report page's filters flow through the
+    model: order-level filters (buyer state or region, purchase year, month, date, status)
+    restrict every fact through its order; item-level filters (category, seller state or
+    region, product, seller) restrict the lines, and the other facts to orders holding such a
+    line. Dimensions are never filtered. Filters are ``{column: value}`` or
+    ``{column: predicate}``."""
+    filters = dict(filters or {})
+    if not filters:
+        return star
+    order_level = {c: t for c, t in filters.items() if c in ORDER_ATTRIBUTES}
+    item_level = {c: t for c, t in filters.items() if c in ITEM_ATTRIBUTES}
+    unknown = set(filters) - set(order_level) - set(item_level)
+    if unknown:
+        raise ValueError(f"no filter path for {sorted(unknown)}")
+    orders = star.f_orders
+    if order_level:
+        ctx = order_context(star, tuple(order_level))
+        for c, t in order_level.items():
+            ctx = ctx.where(_predicate(c, t))
+        orders = orders.join(ctx.select("order_id"), "order_id", "left_semi")
+    items = star.f_items.join(orders.select("order_id"), "order_id", "left_semi")
+    if item_level:
+        products = [c for c in item_level if c in ("category", "category_english")]
+        sellers = [c for c in item_level if c in ("seller_state", "seller_region")]
+        wide = items
+        if products:
+            wide = wide.join(star.d_products.select("product_id", *products), "product_id", "left")
+        if sellers:
+            wide = wide.join(star.d_sellers.select("seller_id", *sellers), "seller_id", "left")
+        for c, t in item_level.items():
+            wide = wide.where(_predicate(c, t))
+        items = wide.select(*star.f_items.columns)
+        orders = orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
+    keep = orders.select("order_id")
+    return Star(raw=star.raw, f_orders=orders, f_items=items,
+                f_payments=star.f_payments.join(keep, "order_id", "left_semi"),
+                f_reviews=star.f_reviews.join(keep, "order_id", "left_semi"),
+                d_customers=star.d_customers, d_products=star.d_products,
+                d_sellers=star.d_sellers, d_calendar=star.d_calendar)

@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from vitrine.operators.measures import slice_star
 from vitrine.operators.star import Star, build_star
 from vitrine.sources.extracts import Extracts, as_extracts
 
 
 def star_job(fn: Callable[[Star], DataFrame]) -> Callable[[SparkSession, "str | Extracts"], DataFrame]:
-    """Wrap ``fn(star, **options)`` as ``job(spark, source, **options)``, where ``source`` is a
-    folder of extracts or an ``Extracts``; options (a top-n, a state, a cutoff) pass through.
-    The wrapped operator stays reachable as ``job.on_star``."""
+    """Wrap ``fn(star, **options)`` as ``job(spark, source, filters=None, **options)``, where
+    ``source`` is a folder of extracts or an ``Extracts``. ``filters`` restricts the star's
+    facts the way report filters flow through the model (``slice_star``); other options (a
+    top-n, a state, a cutoff) pass through. The wrapped operator stays reachable as
+    ``job.on_star``."""
 
     @functools.wraps(fn)
-    def job(spark: SparkSession, source, **options) -> DataFrame:
-        return fn(build_star(as_extracts(spark, source)), **options)
+    def job(spark: SparkSession, source, filters: dict | None = None, **options) -> DataFrame:
+        star = build_star(as_extracts(spark, source))
+        return fn(slice_star(star, filters), **options)
 
     job.on_star = fn
     return job

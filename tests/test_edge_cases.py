@@ -291,3 +291,23 @@ def test_report_filters_follow_the_model(spark, medium):
                 WHERE p.category = 'moveis_decoracao')
         SELECT CAST(sum(price) + sum(freight_value) AS DECIMAL(18,2)), count(DISTINCT order_id) FROM m""").fetchone()
     assert (row["revenue"], row["order_count"]) == (expected[0], expected[1])
+
+
+@pytest.mark.parametrize("grain,label", [("day", "period"), ("quarter", "period"),
+                                         ("year", "period"), ("month", "year_month")])
+def test_sales_over_time_grains_cover_the_same_revenue(spark, medium, grain, label):
+    rows = dashboard.sales_over_time(spark, medium, grain=grain).collect()
+    monthly = dashboard.sales_over_time(spark, medium).collect()
+    assert sum(r["revenue"] for r in rows) == sum(r["revenue"] for r in monthly)
+    assert sum(r["order_count"] for r in rows) == sum(r["order_count"] for r in monthly)
+    labels = [r[label] for r in rows]
+    assert len(labels) == len(set(labels))
+    if grain == "year":
+        assert labels and all(len(x) == 4 for x in labels)
+
+
+def test_delivery_bands_from_custom_bounds(spark, medium):
+    rows = dashboard.delivery_time_bands(spark, medium, bounds=(10, 20)).collect()
+    assert sorted(r["band"] for r in rows) == sorted(["0-10", "11-20", "21+", "undelivered"])
+    total = dashboard.executive_kpis(spark, medium).first()["order_count"]
+    assert sum(r["orders"] for r in rows) == total

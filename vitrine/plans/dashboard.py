@@ -56,40 +56,69 @@ SELECT (SELECT CAST(sum(price) + sum(freight_value) AS DECIMAL(18,2)) FROM lines
 """
 
 
-def month_spine(star: Star) -> DataFrame:
-    """Every 'yyyy-MM' from the first to the last purchase month of current orders."""
-    bounds = star.f_orders.agg(F.min("purchase_date").alias("lo"),
-                               F.max("purchase_date").alias("hi"))
-    months = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence(
-        F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH")
-    )).alias("month_start"))
-    return months.select(year_month("month_start").alias("year_month"))
+PERIODS = {
+    # grain: (truncation unit, step between periods)
+    "day": ("day", "INTERVAL 1 DAY"),
+    "month": ("month", "INTERVAL 1 MONTH"),
+    "quarter": ("quarter", "INTERVAL 3 MONTH"),
+    "year": ("year", "INTERVAL 1 YEAR"),
+}
 
 
-def monthly_revenue(star: Star) -> DataFrame:
-    """Revenue, lines and orders per purchase month of current orders (months with data only).
-    Lines of unknown orders are left out."""
-    return orders_with_line_totals(star, ("year_month",)).groupBy("year_month").agg(
-        revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines"),
-        F.count(F.lit(1)).alias("order_count"))
+def period_start(date_col, grain: str) -> F.Column:
+    """First day of the period of ``grain`` holding a date."""
+    unit = PERIODS[grain][0]
+    d = F.col(date_col) if isinstance(date_col, str) else date_col
+    return d if unit == "day" else F.trunc(d, unit)
 
 
-def monthly_series(star: Star) -> DataFrame:
-    """``monthly_revenue`` over the gapless month spine; empty months have 0."""
-    series = month_spine(star).join(monthly_revenue(star), "year_month", "left")
+def period_label(start, grain: str) -> F.Column:
+    """'yyyy-MM-dd', 'yyyy-MM', 'yyyy-Qn' or 'yyyy' for a period's first day."""
+    s = F.col(start) if isinstance(start, str) else start
+    if grain == "day":
+        return F.date_format(s, "yyyy-MM-dd")
+    if grain == "month":
+        return year_month(s)
+    if grain == "quarter":
+        return F.concat(F.year(s).cast("string"), F.lit("-Q"), F.quarter(s).cast("string"))
+    return F.year(s).cast("string")
+
+
+def period_series(star: Star, grain: str = "month", label: str = "period") -> DataFrame:
+    """Revenue and current orders per period of ``grain``, every period from the first to the
+    last purchase of current orders; empty periods have 0. Lines of unknown orders are left
+    out."""
+    step = PERIODS[grain][1]
+    bounds = star.f_orders.agg(F.min("purchase_date").alias("lo"),
+                               F.max("purchase_date").alias("hi"))
+    spine = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence(
+        period_start("lo", grain), period_start("hi", grain), F.expr(step))).alias("start"))
+    per = orders_with_line_totals(star, ("purchase_date",)).groupBy(
+        period_start("purchase_date", grain).alias("start")).agg(
+        revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("order_count"))
+    series = spine.join(per, "start", "left")
     return series.select(
-        "year_month",
+        period_label("start", grain).alias(label),
         F.when(F.col("lines").isNull(), F.lit(0).cast("decimal(18,2)"))
          .otherwise(F.col("revenue")).alias("revenue"),
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
     )
 
 
+def monthly_series(star: Star) -> DataFrame:
+    """Revenue and orders for every month of the purchase span ('yyyy-MM'), empty months 0."""
+    return period_series(star, "month", "year_month")
+
+
 @star_job
-def sales_over_time(star: Star) -> DataFrame:
-    """Monthly revenue, orders and average ticket, every month of the span, empty months 0."""
-    return monthly_series(star).select(
-        "year_month", "revenue", "order_count",
+def sales_over_time(star: Star, grain: str = "month") -> DataFrame:
+    """Revenue, orders and average ticket per period, every period of the span, empty periods
+    0. Months are labelled 'yyyy-MM' in ``year_month``; other grains ('day', 'quarter',
+    'year') in ``period``."""
+    label = "year_month" if grain == "month" else "period"
+    return period_series(star, grain, label).select(
+        label, "revenue", "order_count",
         safe_divide("revenue", "order_count", 0.0).alias("average_ticket"))
 
 
@@ -267,15 +296,27 @@ def delivery_band(days="delivery_days", bands=DELIVERY_BANDS) -> "F.Column":
     return expr
 
 
+def bands_from_bounds(bounds) -> tuple:
+    """Bands for inclusive upper ``bounds``, e.g. (7, 14) gives '0-7', '8-14', '15+'."""
+    out, lo = [], 0
+    for hi in bounds:
+        out.append((f"{lo}-{hi}", lo, hi))
+        lo = hi + 1
+    out.append((f"{lo}+", lo, None))
+    return tuple(out)
+
+
 @star_job
-def delivery_time_bands(star: Star) -> DataFrame:
-    """Orders, review scores and delivery days per band of delivery time; all six bands."""
+def delivery_time_bands(star: Star, bounds=(7, 14, 21, 30)) -> DataFrame:
+    """Orders, review scores and delivery days per band of delivery time (upper bounds
+    inclusive), undelivered orders as their own band; every band appears."""
     spark = star.spark
-    labels = [b[0] for b in DELIVERY_BANDS] + ["undelivered"]
+    bands = bands_from_bounds(bounds)
+    labels = [b[0] for b in bands] + ["undelivered"]
     spine = spark.createDataFrame([(label, i) for i, label in enumerate(labels)],
                                   "band string, band_order int")
     orders = star.f_orders.select("order_id", "delivery_days",
-                                  delivery_band().alias("band"))
+                                  delivery_band(bands=bands).alias("band"))
     per_band = orders.groupBy("band").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("delivery_days").alias("average_delivery_days"))
@@ -316,23 +357,25 @@ def category_review_scores(star: Star, keep_null_category: bool = False) -> Data
         *review_summary(joined))
 
 
-def _category_ranking(star: Star, n: int, best: bool) -> DataFrame:
-    scores = category_review_scores(star).where(F.col("reviews") >= 1)
+def _category_ranking(star: Star, n: int, best: bool, min_reviews: int = 1) -> DataFrame:
+    scores = category_review_scores(star).where(F.col("reviews") >= max(1, min_reviews))
     first = F.desc("average_review") if best else F.asc("average_review")
     top = ranked_top(scores, n, [first, F.desc("reviews"), F.asc("category")])
     return top.select("position", "category", "average_review", "reviews")
 
 
 @star_job
-def top_categories_by_review(star: Star, n: int = 10) -> DataFrame:
-    """The ``n`` categories with the best average review; ties to more reviews, then name."""
-    return _category_ranking(star, n, best=True)
+def top_categories_by_review(star: Star, n: int = 10, min_reviews: int = 1) -> DataFrame:
+    """The ``n`` categories with the best average review among those with ``min_reviews``
+    scored reviews; ties to more reviews, then name."""
+    return _category_ranking(star, n, best=True, min_reviews=min_reviews)
 
 
 @star_job
-def bottom_categories_by_review(star: Star, n: int = 10) -> DataFrame:
-    """The ``n`` categories with the worst average review; ties to more reviews, then name."""
-    return _category_ranking(star, n, best=False)
+def bottom_categories_by_review(star: Star, n: int = 10, min_reviews: int = 1) -> DataFrame:
+    """The ``n`` categories with the worst average review among those with ``min_reviews``
+    scored reviews; ties to more reviews, then name."""
+    return _category_ranking(star, n, best=False, min_reviews=min_reviews)
 
 
 CATEGORY_SCORES_CTE = """

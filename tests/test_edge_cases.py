@@ -311,3 +311,10 @@ def test_delivery_bands_from_custom_bounds(spark, medium):
     assert sorted(r["band"] for r in rows) == sorted(["0-10", "11-20", "21+", "undelivered"])
     total = dashboard.executive_kpis(spark, medium).first()["order_count"]
     assert sum(r["orders"] for r in rows) == total
+
+
+def test_heatmap_of_another_measure(spark, medium):
+    rows = dashboard.state_heatmap(spark, medium, measure="order_count").collect()
+    assert max(r["ratio_to_max"] for r in rows) == 1.0
+    total = dashboard.executive_kpis(spark, medium).first()["order_count"]
+    assert sum(r["order_count"] or 0 for r in rows) == total

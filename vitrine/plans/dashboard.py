@@ -26,6 +26,7 @@ from vitrine.operators.joins import (
     lines_with_orders,
     orders_with_line_totals,
 )
+from vitrine.operators.measures import DASHBOARD_MEASURES, evaluate
 from vitrine.operators.star import Star
 from vitrine.plans.base import one_row, ranked_top, star_job
 from vitrine.plans.sql_fragments import CTES
@@ -192,12 +193,17 @@ STATE_REVENUE_CTE = """
 
 
 @star_job
-def state_heatmap(star: Star) -> DataFrame:
-    """Revenue per buyer state and its ratio to the largest state's revenue."""
-    per_state = revenue_by_state(star)
+def state_heatmap(star: Star, measure: str = "revenue") -> DataFrame:
+    """A measure per buyer state and its ratio to the largest state's value: the data behind
+    the state heat map. Revenue by default; any dashboard measure by name."""
+    if measure == "revenue":
+        per_state = revenue_by_state(star)
+    else:
+        chosen = {m.name: m for m in DASHBOARD_MEASURES}[measure]
+        per_state = evaluate(star, [chosen], by=["customer_state"])
     return per_state.select(
-        "customer_state", "revenue",
-        safe_divide("revenue", F.max("revenue").over(Window.partitionBy())).alias("ratio_to_max"))
+        "customer_state", measure,
+        safe_divide(measure, F.max(measure).over(Window.partitionBy())).alias("ratio_to_max"))
 
 
 STATE_HEATMAP_SQL = CTES + STATE_REVENUE_CTE + """

@@ -318,3 +318,14 @@ def test_heatmap_of_another_measure(spark, medium):
     assert max(r["ratio_to_max"] for r in rows) == 1.0
     total = dashboard.executive_kpis(spark, medium).first()["order_count"]
     assert sum(r["order_count"] or 0 for r in rows) == total
+
+
+def test_analyses_by_other_groupings(spark, medium):
+    region = geography.revenue_concentration_by_state(spark, medium, by="customer_region").collect()
+    assert sum(r["share"] for r in region) == pytest.approx(1.0)
+    status = geography.dominant_payment_type_by_state(spark, medium, by="order_status").collect()
+    assert all(0 < r["share"] <= 1 for r in status)
+    yearly = orders.monthly_sales_trend(spark, medium, grain="year").collect()
+    assert [r["period"] for r in yearly] == sorted(r["period"] for r in yearly)
+    peaks = orders.daily_sales_peaks(spark, medium, grain="month").collect()
+    assert all(r["z"] >= 2.0 for r in peaks)

@@ -29,7 +29,7 @@ from vitrine.operators.joins import (
 )
 from vitrine.operators.star import Star
 from vitrine.plans.base import star_job
-from vitrine.plans.dashboard import revenue_by_state, revenue_from_totals
+from vitrine.plans.dashboard import revenue_from_totals
 from vitrine.plans.sql_fragments import CTES
 
 
@@ -59,16 +59,18 @@ FROM k LEFT JOIN sr ON sr.customer_state IS NOT DISTINCT FROM k.customer_state
 
 
 @star_job
-def revenue_concentration_by_state(star: Star) -> DataFrame:
-    """Share and cumulative share of revenue by buyer state, largest first."""
-    per_state = revenue_by_state(star)
-    order = [F.desc_nulls_last("revenue"), F.asc_nulls_last("customer_state")]
+def revenue_concentration_by_state(star: Star, by: str = "customer_state") -> DataFrame:
+    """Share and cumulative share of revenue by buyer state (or another order or buyer
+    attribute ``by``), largest first. The windows run over the aggregated groups only."""
+    per_group = lines_with_orders(star, (by,), keep_unknown=True).groupBy(by).agg(
+        revenue_from_totals().alias("revenue"))
+    order = [F.desc_nulls_last("revenue"), F.asc_nulls_last(by)]
     share = safe_divide("revenue", F.sum("revenue").over(Window.partitionBy()))
-    ranked = per_state.select("customer_state", "revenue", share.alias("share"),
+    ranked = per_group.select(by, "revenue", share.alias("share"),
                               F.row_number().over(Window.orderBy(*order)).cast("int")
                               .alias("position"))
     running = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return ranked.select("customer_state", "revenue", "share", "position",
+    return ranked.select(by, "revenue", "share", "position",
                          F.sum("share").over(running).alias("cumulative_share"))
 
 
@@ -82,21 +84,19 @@ SELECT customer_state, revenue, share, position, sum(share) OVER (ORDER BY posit
 
 
 @star_job
-def dominant_payment_type_by_state(star: Star) -> DataFrame:
-    """Per buyer state, the most used payment type (ties to the smaller name) and its share."""
+def dominant_payment_type_by_state(star: Star, by: str = "customer_state") -> DataFrame:
+    """Per buyer state (or another order or buyer attribute ``by``), the most used payment
+    type (ties to the smaller name) and its share of the group's payments."""
     pays = attach_orders(star.f_payments.select("order_id", "payment_type"), star,
-                         ("customer_state",), "left")
-    per_type = pays.groupBy("customer_state", "payment_type").agg(
-        F.count(F.lit(1)).alias("payments"))
-    # Per state, rows are already one per payment type, so the window sorts few rows.
-    w = Window.partitionBy("customer_state")
-    pick = Window.partitionBy("customer_state").orderBy(F.desc("payments"),
-                                                        F.asc_nulls_last("payment_type"))
-    ranked = per_type.select("*", F.sum("payments").over(w).alias("state_payments"),
+                         (by,), "left")
+    per_type = pays.groupBy(by, "payment_type").agg(F.count(F.lit(1)).alias("payments"))
+    # Per group, rows are already one per payment type, so the window sorts few rows.
+    w = Window.partitionBy(by)
+    pick = Window.partitionBy(by).orderBy(F.desc("payments"), F.asc_nulls_last("payment_type"))
+    ranked = per_type.select("*", F.sum("payments").over(w).alias("group_payments"),
                              F.row_number().over(pick).alias("rn"))
     return ranked.where("rn = 1").select(
-        "customer_state", "payment_type", "payments",
-        safe_divide("payments", "state_payments").alias("share"))
+        by, "payment_type", "payments", safe_divide("payments", "group_payments").alias("share"))
 
 
 DOMINANT_PAYMENT_TYPE_BY_STATE_SQL = CTES + """

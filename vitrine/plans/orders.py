@@ -28,7 +28,7 @@ from vitrine.operators.joins import (
 )
 from vitrine.operators.star import Star
 from vitrine.plans.base import star_job
-from vitrine.plans.dashboard import monthly_series, revenue_from_totals
+from vitrine.plans.dashboard import monthly_series, period_series, revenue_from_totals
 from vitrine.plans.sql_fragments import CTES
 
 def _zero_money():
@@ -345,9 +345,13 @@ def daily_series(star: Star) -> DataFrame:
 
 
 @star_job
-def daily_sales_peaks(star: Star, z: float = 2.0) -> DataFrame:
-    """Days whose revenue is at least ``z`` population standard deviations above the mean."""
-    days = daily_series(star)
+def daily_sales_peaks(star: Star, z: float = 2.0, grain: str = "day") -> DataFrame:
+    """Periods (days by default) whose revenue is at least ``z`` population standard
+    deviations above the mean of all periods of the purchase span, empty periods 0."""
+    if grain == "day":
+        days = daily_series(star)
+    else:
+        days = period_series(star, grain, "purchase_date").select("purchase_date", "revenue")
     stats = days.agg(F.avg(F.col("revenue").cast("double")).alias("mean"),
                      F.stddev_pop(F.col("revenue").cast("double")).alias("sd"))
     score = (F.col("revenue").cast("double") - F.col("mean")) / F.col("sd")
@@ -401,14 +405,17 @@ FROM ms, o GROUP BY month, o.ov
 
 
 @star_job
-def monthly_sales_trend(star: Star, periods: int = 3) -> DataFrame:
-    """Monthly revenue with growth on the previous month, running total and moving average."""
-    s = monthly_series(star)
-    w = Window.orderBy("year_month")
+def monthly_sales_trend(star: Star, periods: int = 3, grain: str = "month") -> DataFrame:
+    """Revenue per period (months by default) with growth on the previous period, running
+    total and the moving average of the last ``periods`` periods. The window orders the
+    series of periods, one row per period of the span."""
+    label = "year_month" if grain == "month" else "period"
+    s = period_series(star, grain, label)
+    w = Window.orderBy(label)
     prev = F.lag("revenue").over(w)
     running = F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, 0))
     moving = F.avg(F.col("revenue").cast("double")).over(w.rowsBetween(1 - periods, 0))
-    return s.select("year_month", "revenue",
+    return s.select(label, "revenue",
                     F.when(prev != 0, F.col("revenue").cast("double") / prev.cast("double")
                            - F.lit(1.0)).alias("growth"),
                     money(running).alias("running_revenue"),

@@ -37,16 +37,19 @@ ORDER_SNAPSHOT_FIELDS = (
 def latest_snapshots(shop_orders: DataFrame) -> DataFrame:
     """Per non-NULL order_id, the snapshot row with the largest ``updated_at``.
 
-    A ``max`` over a struct led by ``updated_at`` picks the row in one hash-partitioned
-    aggregation with a map-side partial step; rows arriving late in the file land where their
-    ``updated_at`` puts them. Rows sharing order_id and updated_at are copies, and the
-    remaining struct fields break any tie deterministically.
+    The newest ``updated_at`` per order comes from a hash aggregation over two columns; the
+    snapshots holding it are kept with a semi-join, and their copies (rows sharing order_id and
+    updated_at are identical) collapse into one row with per-column maxima, combined map-side.
+    Each column is its own aggregate, so a job that reads three columns of the order fact
+    scans only those three: a maximum over a whole-row struct would read every column. Rows
+    arriving late in the file land where their ``updated_at`` puts them.
     """
     keyed = shop_orders.where(F.col("order_id").isNotNull())
-    latest = keyed.groupBy("order_id").agg(
-        F.max(F.struct("updated_at", *ORDER_SNAPSHOT_FIELDS)).alias("s"))
-    return latest.select("order_id", *(F.col(f"s.{c}").alias(c)
-                                       for c in ("updated_at", *ORDER_SNAPSHOT_FIELDS)))
+    newest = keyed.groupBy("order_id").agg(F.max("updated_at").alias("updated_at"))
+    current = keyed.join(newest, ["order_id", "updated_at"], "left_semi")
+    return current.groupBy("order_id").agg(
+        F.max("updated_at").alias("updated_at"),
+        *(F.max(c).alias(c) for c in ORDER_SNAPSHOT_FIELDS))
 
 
 def quarantined_orders(shop_orders: DataFrame) -> DataFrame:

@@ -329,3 +329,11 @@ def test_analyses_by_other_groupings(spark, medium):
     assert [r["period"] for r in yearly] == sorted(r["period"] for r in yearly)
     peaks = orders.daily_sales_peaks(spark, medium, grain="month").collect()
     assert all(r["z"] >= 2.0 for r in peaks)
+
+
+def test_correlation_by_another_attribute(spark, medium):
+    rows = orders.delivery_review_correlation(spark, medium, by="customer_region").collect()
+    scopes = {r["scope"] for r in rows}
+    assert scopes == {"all", "group"}
+    overall = [r for r in rows if r["scope"] == "all"][0]
+    assert overall["pairs"] == sum(r["pairs"] for r in rows if r["scope"] == "group")

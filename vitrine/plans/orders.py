@@ -185,32 +185,37 @@ FROM cur_b WHERE delivery_days IS NOT NULL GROUP BY 1
 """
 
 
-def delivery_score_pairs(star: Star) -> DataFrame:
-    """Review rows with a score whose current order has delivery days, with buyer state."""
+def delivery_score_pairs(star: Star, by: str = "customer_state") -> DataFrame:
+    """Review rows with a score whose current order has delivery days, with the order or
+    buyer attribute ``by``."""
     reviews = star.f_reviews.where(F.col("review_score").isNotNull()).select(
         "order_id", "review_score")
-    return attach_orders(reviews, star, ("delivery_days", "customer_state"), "inner").where(
+    return attach_orders(reviews, star, ("delivery_days", by), "inner").where(
         F.col("delivery_days").isNotNull())
 
 
-def _by_state_and_overall(pairs: DataFrame, *aggs) -> DataFrame:
-    rolled = pairs.rollup("customer_state").agg(F.grouping_id().alias("gid"), *aggs)
-    scope = F.when(F.col("gid") == 1, F.lit("all")).otherwise(F.lit("state"))
+def _by_group_and_overall(pairs: DataFrame, by: str, *aggs) -> DataFrame:
+    """One row per value of ``by`` (scope 'state' for buyer states, else 'group') plus one
+    overall row (scope 'all', ``by`` NULL), from a single rollup."""
+    rolled = pairs.rollup(by).agg(F.grouping_id().alias("gid"), *aggs)
+    label = "state" if by == "customer_state" else "group"
+    scope = F.when(F.col("gid") == 1, F.lit("all")).otherwise(F.lit(label))
     return rolled.withColumn("scope", scope)
 
 
 @star_job
-def delivery_review_correlation(star: Star) -> DataFrame:
-    """Population Pearson correlation of delivery days and review score, per buyer state and
-    overall; NULL for fewer than two pairs or a constant variable."""
+def delivery_review_correlation(star: Star, by: str = "customer_state") -> DataFrame:
+    """Population Pearson correlation of delivery days and review score, per buyer state (or
+    order or buyer attribute ``by``) and overall; NULL for fewer than two pairs or a
+    constant variable."""
     x, y = F.col("delivery_days").cast("double"), F.col("review_score").cast("double")
-    t = _by_state_and_overall(
-        delivery_score_pairs(star),
+    t = _by_group_and_overall(
+        delivery_score_pairs(star, by), by,
         F.count(F.lit(1)).alias("pairs"),
         F.covar_pop(x, y).alias("cov"), F.stddev_pop(x).alias("sx"),
         F.stddev_pop(y).alias("sy"))
     ok = (F.col("pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
-    return t.select("scope", "customer_state", "pairs",
+    return t.select("scope", by, "pairs",
                     F.when(ok, F.col("cov") / (F.col("sx") * F.col("sy"))).alias("correlation"))
 
 
@@ -225,17 +230,18 @@ SELECT scope, customer_state, pairs, CASE WHEN pairs >= 2 AND sx > 0 AND sy > 0
 
 
 @star_job
-def score_delivery_regression(star: Star) -> DataFrame:
-    """Least-squares line of review score on delivery days, per buyer state and overall."""
+def score_delivery_regression(star: Star, by: str = "customer_state") -> DataFrame:
+    """Least-squares line of review score on delivery days, per buyer state (or order or
+    buyer attribute ``by``) and overall."""
     x, y = F.col("delivery_days").cast("double"), F.col("review_score").cast("double")
-    t = _by_state_and_overall(
-        delivery_score_pairs(star),
+    t = _by_group_and_overall(
+        delivery_score_pairs(star, by), by,
         F.count(F.lit(1)).alias("pairs"),
         F.covar_pop(x, y).alias("cov"), F.var_pop(x).alias("vx"),
         F.avg(x).alias("mx"), F.avg(y).alias("my"))
     ok = (F.col("pairs") >= 2) & (F.col("vx") > 0)
     slope = F.when(ok, F.col("cov") / F.col("vx"))
-    return t.select("scope", "customer_state", "pairs", slope.alias("slope"),
+    return t.select("scope", by, "pairs", slope.alias("slope"),
                     F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"))
 
 

@@ -8,7 +8,7 @@ only turned into a double at the division.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from vitrine.sources.schemas import MONEY
@@ -63,7 +63,7 @@ def count_distinct_with_null(c) -> Column:
 
 
 def share_of_total(value, partition: list | None = None) -> Column:
-    """``value`` over its sum across already aggregated rows (or within ``partition``)."""
-    from pyspark.sql import Window
+    """``value`` over its sum across already aggregated rows (or within ``partition``). Use it
+    on aggregated rows only: without a partition the window gathers all rows in one task."""
     w = Window.partitionBy(*(partition or []))
     return safe_divide(value, F.sum(_col(value)).over(w))

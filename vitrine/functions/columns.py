@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -31,6 +31,7 @@ from vitrine.operators.star import Star
 from vitrine.plans.base import one_row, ranked_top, star_job
 from vitrine.plans.sql_fragments import CTES
 
+
 def revenue_from_totals() -> F.Column:
     """Revenue over per-order totals, the same value as over the lines themselves."""
     return money(blank_add(F.sum("price_sum"), F.sum("freight_sum")))
@@ -38,6 +39,7 @@ def revenue_from_totals() -> F.Column:
 
 # --- page 1 -------------------------------------------------------------------------------
 
+
 @star_job
 def executive_kpis(star: Star) -> DataFrame:
     """One row: revenue over all item lines, the number of orders and the average ticket."""
@@ -179,6 +181,7 @@ FROM cur GROUP BY order_status
 
 # --- page 2 -------------------------------------------------------------------------------
 
+
 def revenue_by_state(star: Star) -> DataFrame:
     """Revenue per buyer state over all lines; lines of unknown orders or buyers fall in the
     NULL state."""
@@ -264,6 +267,7 @@ FROM b GROUP BY customer_region
 
 # --- page 3 -------------------------------------------------------------------------------
 
+
 def review_summary(reviews: DataFrame) -> list:
     """Aggregates of review rows: mean score, and the share of rows scoring 4 or more among
     all rows (NULL scores stay in the denominator), 0 without rows."""

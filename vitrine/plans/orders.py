@@ -31,6 +31,7 @@ from vitrine.plans.base import star_job
 from vitrine.plans.dashboard import monthly_series, period_series, revenue_from_totals
 from vitrine.plans.sql_fragments import CTES
 
+
 def _zero_money():
     return F.lit(0).cast("decimal(18,2)")
 

@@ -134,6 +134,7 @@ def stream_daily_order_intake(spark: SparkSession, source_dir: str, run_dir: str
 
 # --- daily revenue from streamed lines -----------------------------------------------------
 
+
 def daily_revenue_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Streaming lines, each line key once, with the purchase date of its order's current
     snapshot (NULL for unknown orders), aggregated per purchase date."""
@@ -168,6 +169,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, run_dir: str | No
 
 # --- review scores by survey day -----------------------------------------------------------
 
+
 def review_scores_stream(reviews: DataFrame) -> DataFrame:
     """Streaming review rows (each (review_id, order_id) once) per creation day."""
     unique = reviews.dropDuplicates(["review_id", "order_id"])

@@ -503,11 +503,15 @@ def top_sellers_per_month(star: Star, n: int = 5) -> DataFrame:
     orders = order_context(star, ("year_month",))
     lines = star.f_items.where(F.col("seller_id").isNotNull()).join(orders, "order_id")
     per = lines.groupBy("year_month", "seller_id").agg(revenue_of_lines().alias("revenue"))
-    month = Window.partitionBy("year_month")
-    pick = month.orderBy(F.desc_nulls_last("revenue"), F.asc("seller_id"))
-    ranked = per.select("*", F.row_number().over(pick).cast("int").alias("position"),
-                        F.sum("revenue").over(month).alias("month_revenue"))
-    return ranked.where(F.col("position") <= n).select(
+    totals = per.groupBy("year_month").agg(F.sum("revenue").alias("month_revenue"))
+    # The ranking window stands alone so Spark keeps only the first n rows per month in each
+    # task before the shuffle (a window group limit); month totals come from their own
+    # aggregation.
+    pick = Window.partitionBy("year_month").orderBy(F.desc_nulls_last("revenue"),
+                                                    F.asc("seller_id"))
+    ranked = per.withColumn("position", F.row_number().over(pick).cast("int")).where(
+        F.col("position") <= n)
+    return ranked.join(totals, "year_month").select(
         "year_month", "position", "seller_id", "revenue",
         safe_divide("revenue", "month_revenue").alias("month_share"))
 

@@ -42,3 +42,25 @@ def test_stored_order_fact_is_partitioned_by_purchase_year(spark, small):
     paths = latest_manifest(spark, f"{output_root(spark)}/order_fact")["f_orders"]
     years = spark.read.parquet(*paths).select("purchase_year").distinct().collect()
     assert {r[0] for r in years} == {r[0] for r in facts.select(F.year("purchase_date")).distinct().collect()}
+
+
+def test_validation_job_stops_on_a_wrongly_typed_extract(spark, small, tmp_path):
+    import shutil
+
+    import pytest
+
+    from vitrine.plans.quality import load_validate_extracts
+    from vitrine.sources.extracts import SchemaMismatch
+    from vitrine.sources.schemas import EXTRACT_SCHEMAS
+    source = tmp_path / "extracts"
+    source.mkdir()
+    for name in EXTRACT_SCHEMAS:
+        if name != "order_payments":
+            shutil.copy(f"{small}/{name}.parquet", source / f"{name}.parquet")
+    # Made-up payments whose value arrives as text instead of money.
+    bad = spark.createDataFrame([("o1", 1, "boleto", 1, "10.00")],
+                                "order_id string, payment_sequential int, payment_type string, "
+                                "payment_installments int, payment_value string")
+    bad.write.parquet(str(source / "order_payments.parquet"))
+    with pytest.raises(SchemaMismatch):
+        load_validate_extracts(spark, str(source)).collect()

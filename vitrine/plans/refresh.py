@@ -238,8 +238,11 @@ UNION ALL SELECT 'd_calendar', (SELECT date_diff('day', make_date(year(min(order
 
 def refresh_dashboard_tables(spark: SparkSession, source) -> DataFrame:
     """Recompute the eleven report tables of the three dashboard pages, publish them together
-    once all are written, and report each table's page and row count."""
-    star = build_star(as_extracts(spark, source))
+    once all are written, and report each table's page and row count.
+
+    The reports are separate write jobs; they read the star stored once by the refresh, so
+    the facts (latest snapshots, deduplicated lines) are built once rather than per report."""
+    star = run_pipeline(spark, source)
     reports = {name: job.on_star(star) for name, (_, job) in DASHBOARD_REPORTS.items()}
     stored = store_tables(spark, "dashboard", reports)
     counts = [stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -1,0 +1,197 @@
+"""Secret scan: known shapes plus strings that pass a battery of randomness tests.
+
+Known shapes (assignments to password-like names, access key ids, long hexadecimal strings) are
+always reported. Other unbroken runs of letters and digits are candidates. Each gets an encoding
+by its alphabet and three tests of how close it is to uniform random characters:
+
+- alphabet: chi-squared statistic of the character counts;
+- runs: changes between the lower and upper half of the alphabet;
+- serial correlation of neighbouring characters.
+
+Ordinary identifiers deviate from randomness by at least a known margin. Each test asks whether
+the string deviates less than that, so a small p-value speaks for a secret, and longer strings
+can give stronger evidence. A candidate's p-value is the largest of the three. The p-values of
+the whole corpus are then cut by the Benjamini-Hochberg rule within each class of lengths, which
+bounds the expected share of ordinary strings among those reported.
+
+Everything runs as column expressions and aggregations.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import add, or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vitrine.llm.text_columns import let
+
+ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+ACCESS_KEY = r"AKIA[A-Z0-9]+"
+LONG_HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: (name, what a candidate must match, alphabet in order); the first match counts.
+ENCODINGS = (
+    ("decimal", "^[0-9]+$", "0123456789"),
+    ("hex", "^[0-9a-f]+$", "0123456789abcdef"),
+    ("upper_hex", "^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("lower36", "^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("upper36", "^[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+)
+#: How far ordinary strings are from uniform: excess of the summed squared shares, times the
+#: alphabet's size; deviation of the share of half changes from 1/2; correlation.
+UNEVENNESS, RUN_MARGIN, CORRELATION_MARGIN = 1.5, 0.35, 0.6
+LENGTH_CLASSES = (24, 32, 48, 64, 128)
+#: p-values are compared in steps of a twentieth of a power of ten.
+STEPS_PER_DECADE = 20
+KINDS = ("assign", "access", "hex", "random")
+Span = "array<struct<start:int,end:int,kind:int,value:string>>"
+
+
+def spans(text: Column, pattern: str, kind: str, holds: Column | None = None) -> Column:
+    """Non-overlapping matches from the left, with their places in code points.
+
+    Splitting at a pattern and extracting it walk the same matches, so each match starts where
+    the gaps and matches before it end.
+    """
+    def placed(gaps: Column, matches: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(Span).alias("found"))
+        steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(F.length(g).alias("g"), m.alias("m")))
+        return F.aggregate(steps, start, lambda s, x: F.struct(
+            (s["at"] + x["g"] + F.length(x["m"])).alias("at"),
+            F.concat(s["found"], F.array(F.struct(
+                (s["at"] + x["g"]).alias("start"), (s["at"] + x["g"] + F.length(x["m"])).alias("end"),
+                F.lit(KINDS.index(kind)).alias("kind"), x["m"].alias("value")))).alias("found")), lambda s: s["found"])
+
+    found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                lambda m: let(F.split(text, pattern, -1), lambda g: placed(g, m)))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(Span))
+
+
+def known_shapes(text: Column) -> Column:
+    return F.concat(
+        F.filter(spans(text, ASSIGNMENT, "assign"),
+                 lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 2)) >= 8),
+        F.filter(spans(text, ACCESS_KEY, "access"), lambda s: s["end"] - s["start"] >= 16),
+        spans(text, LONG_HEX, "hex"))
+
+
+def _normal_tail(z: Column) -> Column:
+    """The normal distribution function at ``z`` (Abramowitz and Stegun 7.1.26)."""
+    x = F.abs(z) / 2 ** 0.5
+    t = 1 / (1 + 0.3275911 * x)
+    series = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
+    upper = 0.5 * series * F.exp(-x * x)
+    return F.when(z <= 0, upper).otherwise(1 - upper)
+
+
+def randomness(value: Column) -> Column:
+    """The p-value of ``value`` against "deviates from random as ordinary strings do"."""
+    def test(alphabet: str) -> Column:
+        k = len(alphabet)
+        plain = F.translate(value, "-_", "+/") if k == 64 else value
+
+        def of(codes: Column) -> Column:
+            n = F.size(codes)
+            counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c)))
+            squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c)
+            chi = k * squares / n - n
+            shift = UNEVENNESS * n
+            alphabet_p = _normal_tail((chi - (k - 1) - shift) / F.sqrt(2 * (k - 1 + 2 * shift)))
+            pairs = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.struct(
+                F.get(codes, i - 1).alias("a"), F.get(codes, i).alias("b")))
+            changes = F.size(F.filter(pairs, lambda p: (p["a"] < k / 2) != (p["b"] < k / 2)))
+            runs_p = _normal_tail((F.abs(changes / (n - 1) - 0.5) - RUN_MARGIN) * 2 * F.sqrt(n - 1.0))
+            middle, spread = (k - 1) / 2, (k * k - 1) / 12
+            product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
+            serial_p = _normal_tail((F.abs(product / (n - 1) / spread) - CORRELATION_MARGIN) * F.sqrt(n - 1.0))
+            return F.greatest(alphabet_p, runs_p, serial_p)
+
+        places = F.transform(F.sequence(F.lit(1), F.length(plain)),
+                             lambda i: F.instr(F.lit(alphabet), F.substring(plain, i, F.lit(1))) - 1)
+        return let(places, of)
+
+    choice = reduce(lambda rest, e: F.when(value.rlike(e[1]), test(e[2])).otherwise(rest),
+                    reversed(ENCODINGS[:-1]), test(ENCODINGS[-1][2]))
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), choice).otherwise(F.lit(1.0))
+
+
+def _measured(docs: DataFrame, text: str) -> DataFrame:
+    """``row``, the known spans and the other candidates with a step for their p-value: the
+    larger the step, the smaller the p-value."""
+    t = F.coalesce(F.col(text), F.lit(""))
+    found = docs.select(F.struct("*").alias("row"), t.alias("t")).select(
+        "row", "t", known_shapes(F.col("t")).alias("known"), spans(F.col("t"), CANDIDATE, "random").alias("other"))
+    fresh = F.filter("other", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+
+    def graded(s: Column) -> Column:
+        step = F.floor(-STEPS_PER_DECADE * F.log10(F.greatest(randomness(s["value"]), F.lit(1e-12))))
+        size = reduce(add, [(F.length(s["value"]) >= c).cast("int") for c in LENGTH_CLASSES])
+        return F.struct(s.alias("span"), size.alias("size"), step.cast("int").alias("step"))
+
+    return found.select("row", "t", "known", F.transform(fresh, graded).alias("graded"))
+
+
+def accepted_steps(counts: dict[int, dict[int, int]], false_share: float) -> dict[int, int]:
+    """The Benjamini-Hochberg cut per length class: the smallest step whose strings may be
+    reported, given how many candidates reached each step."""
+    cuts = {}
+    for size, steps in counts.items():
+        total, reached = sum(steps.values()), 0
+        for step in sorted(steps, reverse=True):
+            reached += steps[step]
+            if 10 ** (-step / STEPS_PER_DECADE) <= false_share * reached / total:
+                cuts[size] = step
+    return cuts
+
+
+def scan(docs: DataFrame, text: str = "text", false_share: float = 0.05) -> DataFrame:
+    """Every document's secrets.
+
+    Returns ``row`` (the input columns as a struct), ``t`` (its text, empty for null), ``known``
+    (spans of known shapes) and ``spans`` (those and the random strings), each sorted by start,
+    then kind. Spans are code points, end exclusive. Texts without secrets have empty lists.
+    ``false_share`` bounds the expected share of ordinary strings among the random ones. Only
+    counts per length class and p-value step reach the driver.
+    """
+    measured = _measured(docs, text)
+    seen = measured.select(F.explode("graded").alias("g")).groupBy("g.size", "g.step").count().collect()
+    counts: dict[int, dict[int, int]] = {}
+    for r in seen:
+        counts.setdefault(r["size"], {})[r["step"]] = r["count"]
+    cuts = accepted_steps(counts, false_share)
+    random = F.transform(F.filter("graded", lambda g: reduce(
+        or_, [(g["size"] == size) & (g["step"] >= step) for size, step in cuts.items()], F.lit(False))), lambda g: g["span"])
+    return measured.select("row", "t", _in_order(F.col("known")).alias("known"),
+                           _in_order(F.concat("known", random)).alias("spans"))
+
+
+def _in_order(found: Column) -> Column:
+    """By start, then kind."""
+    keyed = F.transform(found, lambda s: F.struct(s["start"], s["kind"], s["end"], s["value"]))
+    return F.transform(F.sort_array(keyed), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value")))
+
+
+def described(found: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    names = F.array(*[F.lit(k) for k in KINDS])
+    return F.array_join(F.transform(found, lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def masked(text: Column, found: Column, mask: str = "[secret]") -> Column:
+    """The text with each span replaced by ``mask``; overlapping spans give one mask."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(s: Column, x: Column) -> Column:
+        before = F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask))
+        return F.struct(F.greatest(s["at"], x["end"]).alias("at"),
+                        F.when(x["start"] >= s["at"], before).otherwise(s["out"]).alias("out"))
+
+    rebuilt = F.aggregate(found, start, step, lambda s: F.concat(
+        s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(found) == 0, text).otherwise(rebuilt)

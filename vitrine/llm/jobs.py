@@ -6,16 +6,24 @@ other tables. Each returns one row per document, or as its docstring says.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import quality_rules, rule_classifier, secrets
+from vitrine.llm import curve_packing, piece_encoding, quality_rules, rule_classifier, secret_scan, token_files
+from vitrine.session import new_run_dir
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """The path of a tokenizer file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def fold(key: str, parts: int = 5) -> Column:
     """A stable fold of a row: the CRC-32 of its key as text, modulo ``parts``."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts
@@ -38,11 +46,30 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     """The secrets in each document, by kind, with their places."""
-    found = secrets.scan(table(spark, source, "documents").select("doc_id", "text"))
+    found = secret_scan.scan(table(spark, source, "documents").select("doc_id", "text"))
 
     def number(kind: str) -> Column:
-        return F.size(F.filter("known", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
+        return F.size(F.filter("known", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long")
 
     return found.select("row.doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"),
-                        number("hex").alias("n_hex"), F.sha2(secrets.described(F.col("known")), 256).alias("base_sha256"),
-                        secrets.described(F.col("spans")).alias("spans"))
+                        number("hex").alias("n_hex"), F.sha2(secret_scan.described(F.col("known")), 256).alias("base_sha256"),
+                        secret_scan.described(F.col("spans")).alias("spans"))
+
+
+def token_shards(spark: SparkSession, source: str) -> DataFrame:
+    """All documents encoded into compressed token files, and described as read back from them."""
+    path = new_run_dir(spark, "token-shards")
+    token_files.write_shards(table(spark, source, "documents"), path, vocabulary("word_bpe_49k.json"))
+    return token_files.read_documents(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 ids, alike documents together."""
+    pieces = curve_packing.pack(table(spark, source, "documents"), vocabulary("byte_bpe_50k.json"))
+    return pieces.withColumnRenamed("key", "doc_id")
+
+
+def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's sentence-piece ids and its text decoded from them, as digests."""
+    return piece_encoding.digests(table(spark, source, "documents"), vocabulary("piece_bpe_32k.model")) \
+        .withColumnRenamed("key", "doc_id")

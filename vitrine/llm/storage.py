@@ -1,9 +1,14 @@
-"""Intermediate tables in the shared folder."""
+"""Intermediate tables in the shared folder, and the package's code on the executors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import shutil
+import tempfile
+from functools import lru_cache
 
+import vitrine
+from pyspark.sql import DataFrame, SparkSession
 from vitrine.session import new_run_dir
 
 
@@ -21,3 +26,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def partitions_for(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, whether or not it is installed there."""
+    _ship_once(spark.sparkContext.applicationId)
+
+
+@lru_cache(maxsize=None)
+def _ship_once(application: str) -> None:
+    root = os.path.dirname(os.path.dirname(os.path.abspath(vitrine.__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="vitrine-code-"), "vitrine_code"), "zip", root, "vitrine")
+    SparkSession.active().sparkContext.addPyFile(archive)

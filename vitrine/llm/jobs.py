@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import curve_packing, piece_encoding, quality_rules, rule_classifier, secret_scan, token_files
+from vitrine.llm import (
+    curve_packing,
+    license_scan,
+    piece_encoding,
+    quality_rules,
+    rule_classifier,
+    secret_scan,
+    token_files,
+    vector_search,
+)
 from vitrine.session import new_run_dir
 
 
@@ -73,3 +82,13 @@ def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Each document's sentence-piece ids and its text decoded from them, as digests."""
     return piece_encoding.digests(table(spark, source, "documents"), vocabulary("piece_bpe_32k.model")) \
         .withColumnRenamed("key", "doc_id")
+
+
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """The license notices in the documents, one row each."""
+    return license_scan.scan(table(spark, source, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth one."""
+    return vector_search.search(table(spark, source, "embeddings"), F.col("vec_id") % 100 == 0)

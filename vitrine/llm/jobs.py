@@ -18,6 +18,7 @@ from vitrine.llm import (
     quality_rules,
     rule_classifier,
     secret_scan,
+    similarity_join,
     token_files,
     vector_search,
 )
@@ -92,3 +93,9 @@ def license_notices(spark: SparkSession, source: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth one."""
     return vector_search.search(table(spark, source, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Documents grouped by links between texts that share 85 % of their four-word shingles."""
+    return similarity_join.similar_groups(table(spark, source, "documents"), shingle_words=4, percent=85) \
+        .withColumnRenamed("component", "component_id")

@@ -15,6 +15,7 @@ from vitrine.llm import (
     curve_packing,
     license_scan,
     piece_encoding,
+    pitman_yor,
     quality_rules,
     rule_classifier,
     secret_scan,
@@ -99,3 +100,8 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Documents grouped by links between texts that share 85 % of their four-word shingles."""
     return similarity_join.similar_groups(table(spark, source, "documents"), shingle_words=4, percent=85) \
         .withColumnRenamed("component", "component_id")
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Log probabilities of all documents, learnt from four fifths of them."""
+    return pitman_yor.score(table(spark, source, "documents"), held_out=fold("doc_id") == 1)

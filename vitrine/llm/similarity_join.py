@@ -27,9 +27,9 @@ from vitrine.llm.components import components
 from vitrine.llm.shingles import mix, shingle_set
 from vitrine.llm.storage import ship_package, stored
 
-#: The most frequent shingles that are moved to the end of the order, a few hundred kB. The list
+#: The most frequent shingles that are moved to the end of the order: 16 MB at most. The list
 #: only makes the index lists shorter; any order gives the same result.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 20
 FAMILY_BLOCK = 512
 
 
@@ -85,10 +85,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                found = [shingle_set(t, shingle_words) for t in batch["t"].iloc[at:at + 2000]]
-                hashes, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"h": hashes[n > 2].view(np.int64), "n": n[n > 2]})
+            hashes, n = np.unique(np.concatenate([shingle_set(t, shingle_words) for t in batch["t"]]), return_counts=True)
+            yield pd.DataFrame({"h": hashes[n > 1].view(np.int64), "n": n[n > 1]})
 
     frequent = texts.select("t").mapInPandas(repeated, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")) \
         .orderBy(F.desc("n"), "h").limit(FREQUENT).toPandas().sort_values("h")
@@ -116,7 +114,10 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
     heads = stored(sets.where("n > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("head")), "set-heads")
     distinct = sets.join(heads.withColumnRenamed("digest", "d"), (F.col("digest") == F.col("d")) & (F.col("id") == F.col("head")))
     entries = distinct.select("id", "n", F.posexplode("first").alias("place", "token"))
-    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    # A list matters if it can hold two sets of similar size.
+    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("holders"), F.min("n").alias("small"), F.max("n").alias("large")) \
+        .where((F.col("holders") > 2) | ((F.col("holders") == 2) & (100 * F.col("small") >= percent * F.col("large")))) \
+        .select("token", "holders")
     index = stored(entries.join(shared, "token"), "shingle-index")
 
     # The family of a set is its longest list. A long family is dealt into blocks.
@@ -125,17 +126,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                 F.pmod(F.xxhash64("id"), F.ceil(F.col("f.holders") / FAMILY_BLOCK)).alias("block"))
     family = stored(family, "families")
 
-    def as_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "family": batch["family"], "block": batch["block"],
-                                "s": [shingle_set(t, shingle_words).tobytes() for t in batch["t"]]})
-
-    members = stored(texts.join(family, "id").select("id", "t", "family", "block")
-                     .mapInPandas(as_sets, "id long, family long, block long, s binary").distinct(), "family-sets")
+    members = stored(texts.join(family, "id").select("id", "t", "family", "block"), "family-texts")
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["id"].to_numpy()
-        group = linked_groups([np.frombuffer(s, np.uint64) for s in rows["s"]], percent)
+        group = linked_groups([shingle_set(t, shingle_words) for t in rows["t"]], percent)
         least = pd.Series(ids).groupby(group).transform("min").to_numpy()
         return pd.DataFrame({"a": ids, "b": least})
 
@@ -163,14 +158,14 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             holds = []
-            for one_set, other_set in zip(batch["sa"], batch["sb"]):
-                x, y = np.frombuffer(one_set, np.uint64), np.frombuffer(other_set, np.uint64)
+            for one_text, other_text in zip(batch["ta"], batch["tb"]):
+                x, y = shingle_set(one_text, shingle_words), shingle_set(other_text, shingle_words)
                 holds.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
             yield batch.loc[holds, ["a", "b"]]
 
-    first, second = (members.select(F.col("id").alias(f"i{k}"), F.col("s").alias(f"s{k}")) for k in "ab")
+    first, second = (members.select(F.col("id").alias(f"i{k}"), F.col("t").alias(f"t{k}")) for k in "ab")
     late = pairs.join(first, F.col("a") == F.col("ia")).join(second, F.col("b") == F.col("ib")) \
-        .select(F.col("ca").alias("a"), F.col("cb").alias("b"), "sa", "sb").mapInPandas(verified, "a long, b long")
+        .select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb").mapInPandas(verified, "a long, b long")
     merged = components(late).select(F.col("node").alias("c"), F.col("component").alias("whole"))
     groups = near.select(F.col("node").alias("head"), F.col("component").alias("c"))
     of_head = heads.join(groups, "head", "left").withColumn("c", F.coalesce("c", "head")).join(merged, "c", "left") \

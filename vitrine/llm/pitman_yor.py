@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ from vitrine.llm.storage import ship_package, stored
 BLOCK_CHARACTERS = 1 << 25
 #: Letters: 0 stands before a word, 1 ends it, 2 is any rare byte, the others are common bytes.
 #: Tables over a letter and three before it have at most LETTERS ** 4 entries.
-LETTERS, CONTEXT = 48, 3
+LETTERS, CONTEXT = 32, 3
 LETTER_DISCOUNT, LETTER_STRENGTH, WORD_STRENGTH = 0.5, 1.0, 10.0
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 CODED = "block long, id string, held_out boolean, codes binary, word binary, code int, n long"
@@ -189,6 +189,11 @@ class Sweep:
     customers: int
     spelt_known: float = 0.0  # the spelling model's share on words seen in training
 
+    def for_words(self) -> Sweep:
+        """A smaller copy to send to tasks: words need only the table with the longest context."""
+        spelling = Spelling(self.spelling.common, self.spelling.rare, [self.spelling.levels[-1].astype(np.float32)])
+        return replace(self, spelling=spelling)
+
     def seating(self, words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled tables and the probability of the spelling, for each word."""
         spelt = self.spelling.chance(words)
@@ -238,7 +243,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     sweep = Sweep(0, Spelling.flat(n_bytes), float(distinct), discount, customers)
     kept: list[Sweep] = []
     for number in range(1, burn_in + samples + 1):
-        current = spark.sparkContext.broadcast(sweep)
+        current = spark.sparkContext.broadcast(sweep.for_words())
 
         def letters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -251,14 +256,13 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
         # At most LETTERS ** 4 rows; code -1 counts all tables.
         sent = vocabulary.where("n > 0").mapInPandas(letters, "code long, n double").groupBy("code") \
             .agg(F.sum("n").alias("n")).toPandas()
+        current.destroy()
         opened = sent.loc[sent["code"] < 0, "n"].sum()
         sent = sent[(sent["code"] >= 0) & (sent["n"] > 0)].sort_values("code")
         spelling = sweep.spelling.resampled(sent["code"].to_numpy(), sent["n"].to_numpy().astype(np.int64), number)
         sweep = Sweep(number, spelling, float(opened), discount, customers)
         if number > burn_in:
-            # Scoring needs the longest table alone.
-            kept.append(Sweep(number, Spelling(spelling.common, spelling.rare, [spelling.levels[-1].astype(np.float32)]),
-                              float(opened), discount, customers))
+            kept.append(sweep.for_words())
     models = spark.sparkContext.broadcast(kept)
 
     def spelt_known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -269,6 +273,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
     shares = vocabulary.where("n > 0").mapInPandas(spelt_known, "model int, share double").groupBy("model") \
         .agg(F.sum("share").alias("share")).collect()
+    models.destroy()
     for r in shares:
         kept[r["model"]].spelt_known = r["share"]
     models = spark.sparkContext.broadcast(kept)

@@ -27,9 +27,9 @@ from vitrine.llm.components import components
 from vitrine.llm.shingles import mix, shingle_set
 from vitrine.llm.storage import ship_package, stored
 
-#: The most frequent shingles that are moved to the end of the order: 16 MB at most. The list
+#: The most frequent shingles that are moved to the end of the order: 4 MB at most. The list
 #: only makes the index lists shorter; any order gives the same result.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 18
 FAMILY_BLOCK = 512
 
 

@@ -39,28 +39,37 @@ class _Powers:
 _powers = _Powers()
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash per word, in order."""
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the length in bytes of each word, in order."""
     data = np.frombuffer(text.encode().translate(_FOLD), np.uint8)
     inside = np.concatenate([[False], data != 32, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     up, down = _powers.upto(len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * up[:-1], dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), ends - starts
 
 
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """The distinct shingles of ``size`` words, sorted by hash. A text with fewer words has one
-    shingle of all of them; one without words has none."""
-    words = word_hashes(text or "")
+def measured_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of ``size`` words, sorted by hash, and the letters (bytes) in each.
+
+    A text with fewer words has one shingle of all of them; one without words has none.
+    """
+    words, lengths = _words(text or "")
     if not len(words):
-        return words
+        return words, lengths
     width = min(size, len(words))
     n = len(words) - width + 1
-    total = np.full(n, width, np.uint64)
+    total, letters = np.full(n, width, np.uint64), np.zeros(n, np.int64)
     for k in range(width):
         total += words[k:k + n] * _ORDER[k]
-    return np.unique(mix(total))
+        letters += lengths[k:k + n]
+    hashes, first = np.unique(mix(total), return_index=True)
+    return hashes, letters[first]
+
+
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """The distinct shingles of ``size`` words, sorted by hash."""
+    return measured_shingles(text, size)[0]

@@ -1,11 +1,13 @@
 """Groups of texts whose word shingles are similar (Jaccard), found exactly.
 
 1. Equal sets are joined first; from then on each distinct set counts once.
-2. All shingles get one order, frequent ones last. Similar sets must share one of their first
-   shingles, so only those are indexed, and most index lists hold a single set.
+2. All shingles get one order: frequent ones last, the others by length, since long words are
+   rare. Similar sets must share one of their first shingles, so only those are indexed, and most
+   index lists hold a single set.
 3. Sets that share an index list are compared in families. Within a family the overlaps of one
    set with all others are derived from those of the set before it: only the shingles in which
-   the two differ are looked up.
+   the two differ are looked up. Families too long for one task are dealt into blocks that have
+   some members in common; a second pass joins groups that such families have left apart.
 4. Index lists that still hold sets of different groups are searched for the remaining pairs.
    Positions and sizes bound what a pair can share, and pairs that cannot reach the limit are
    skipped.
@@ -24,13 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.shingles import mix, shingle_set
+from vitrine.llm.shingles import measured_shingles, mix, shingle_set
 from vitrine.llm.storage import ship_package, stored
 
 #: The most frequent shingles that are moved to the end of the order: 4 MB at most. The list
 #: only makes the index lists shorter; any order gives the same result.
 FREQUENT = 1 << 18
-FAMILY_BLOCK = 512
+#: Sets compared in one task, and those of a long family that are in each of its blocks.
+FAMILY_BLOCK, ANCHORS = 512, 16
 
 
 def similar(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -97,7 +100,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         for batch in batches:
             rows = []
             for k, t in zip(batch["id"], batch["t"]):
-                s = shingle_set(t, shingle_words)
+                s, letters = measured_shingles(t, shingle_words)
                 n = len(s)
                 h = s.view(np.int64)
                 if len(hot):
@@ -107,7 +110,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                     heavy = np.zeros(n, np.int64)
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 digest = np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(n)).sum(dtype=np.uint64)]).tobytes()
-                rows.append((k, n, digest, h[np.lexsort((h, heavy))[:first]]))
+                rows.append((k, n, digest, h[np.lexsort((h, -letters, heavy))[:first]]))
             yield pd.DataFrame(rows, columns=["id", "n", "digest", "first"]).astype({"id": "Int64"})
 
     sets = stored(texts.mapInPandas(indexed, "id long, n long, digest binary, first array<long>"), "shingle-sets")
@@ -120,24 +123,37 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         .select("token", "holders")
     index = stored(entries.join(shared, "token"), "shingle-index")
 
-    # The family of a set is its longest list. A long family is dealt into blocks.
-    family = index.groupBy("id").agg(F.max(F.struct("holders", "token")).alias("f")) \
-        .select("id", F.col("f.token").alias("family"),
-                F.pmod(F.xxhash64("id"), F.ceil(F.col("f.holders") / FAMILY_BLOCK)).alias("block"))
-    family = stored(family, "families")
-
-    members = stored(texts.join(family, "id").select("id", "t", "family", "block"), "family-texts")
-
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["id"].to_numpy()
         group = linked_groups([shingle_set(t, shingle_words) for t in rows["t"]], percent)
         least = pd.Series(ids).groupby(group).transform("min").to_numpy()
         return pd.DataFrame({"a": ids, "b": least})
 
-    near = components(members.groupBy("family", "block").applyInPandas(links, "a long, b long"))
-    grouped = stored(index.join(family, "id").join(near, F.col("id") == F.col("node"), "left")
-                     .select("token", "id", "n", "place", "family", "block", F.coalesce("component", "id").alias("c")),
-                     "grouped-index")
+    def compared(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each set's family, its longest list among ``lists``, and the links within families."""
+        size = F.col("f.holders")
+        blocks = F.ceil(size / FAMILY_BLOCK)
+        family = stored(lists.groupBy("id").agg(F.max(F.struct("holders", "token")).alias("f")).select(
+            "id", F.col("f.token").alias("family"), F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"),
+            (F.pmod(F.xxhash64("id", F.lit(1)), size) < ANCHORS).alias("anchor")), "families")
+        everywhere = F.when(F.col("anchor"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+        dealt = family.select("id", "family", F.explode(everywhere).alias("block"))
+        found = texts.join(dealt, "id").groupBy("family", "block").applyInPandas(links, "a long, b long")
+        return family.select("id", "family", "block"), stored(found.where("a <> b"), "links")
+
+    def with_groups(labels: DataFrame) -> DataFrame:
+        return index.join(labels, F.col("id") == F.col("node"), "left") \
+            .select(*index.columns, F.coalesce("component", "id").alias("c"))
+
+    family, within = compared(index)
+    near = components(within)
+    apart = with_groups(near).where(F.col("holders") > ANCHORS)
+    apart = apart.join(apart.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high"), "token")
+    again, between = compared(apart)
+    near = components(within.union(between))
+    grouped = stored(with_groups(near).join(family, "id").join(
+        again.select(F.col("id").alias("i"), F.col("family").alias("family2"), F.col("block").alias("block2")),
+        F.col("id") == F.col("i"), "left").drop("i", "holders"), "grouped-index")
 
     # In a list, each remaining pair has a set outside the list's largest group.
     largest = grouped.groupBy("token", "c").count().groupBy("token") \
@@ -148,6 +164,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
     possible = (F.col("x.token") == F.col("y.token")) & (F.col("x.c") != F.col("y.c")) \
         & ((F.col("y.c") == F.col("y.top")) | (F.col("x.id") < F.col("y.id"))) \
         & ~((F.col("x.family") == F.col("y.family")) & (F.col("x.block") == F.col("y.block"))) \
+        & ~((F.col("x.family2") == F.col("y.family2")) & (F.col("x.block2") == F.col("y.block2"))).eqNullSafe(True) \
         & ((100 + percent) * F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
            >= percent * (F.col("x.n") + F.col("y.n")))
     pairs = one.join(other, possible).select(
@@ -163,7 +180,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                 holds.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
             yield batch.loc[holds, ["a", "b"]]
 
-    first, second = (members.select(F.col("id").alias(f"i{k}"), F.col("t").alias(f"t{k}")) for k in "ab")
+    first, second = (texts.select(F.col("id").alias(f"i{k}"), F.col("t").alias(f"t{k}")) for k in "ab")
     late = pairs.join(first, F.col("a") == F.col("ia")).join(second, F.col("b") == F.col("ib")) \
         .select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb").mapInPandas(verified, "a long, b long")
     merged = components(late).select(F.col("node").alias("c"), F.col("component").alias("whole"))

@@ -129,6 +129,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         least = pd.Series(ids).groupby(group).transform("min").to_numpy()
         return pd.DataFrame({"a": ids, "b": least})
 
+    # Later steps read only the texts that the index leaves, so all texts are shuffled once.
+    held = stored(texts.join(index.select("id").distinct(), "id"), "indexed-texts")
+
     def compared(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each set's family, its longest list among ``lists``, and the links within families."""
         size = F.col("f.holders")
@@ -138,7 +141,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
             (F.pmod(F.xxhash64("id", F.lit(1)), size) < ANCHORS).alias("anchor")), "families")
         everywhere = F.when(F.col("anchor"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
         dealt = family.select("id", "family", F.explode(everywhere).alias("block"))
-        found = texts.join(dealt, "id").groupBy("family", "block").applyInPandas(links, "a long, b long")
+        found = held.join(dealt, "id").groupBy("family", "block").applyInPandas(links, "a long, b long")
         return family.select("id", "family", "block"), stored(found.where("a <> b"), "links")
 
     def with_groups(labels: DataFrame) -> DataFrame:
@@ -180,7 +183,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                 holds.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
             yield batch.loc[holds, ["a", "b"]]
 
-    first, second = (texts.select(F.col("id").alias(f"i{k}"), F.col("t").alias(f"t{k}")) for k in "ab")
+    first, second = (held.select(F.col("id").alias(f"i{k}"), F.col("t").alias(f"t{k}")) for k in "ab")
     late = pairs.join(first, F.col("a") == F.col("ia")).join(second, F.col("b") == F.col("ib")) \
         .select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb").mapInPandas(verified, "a long, b long")
     merged = components(late).select(F.col("node").alias("c"), F.col("component").alias("whole"))

@@ -129,30 +129,30 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         least = pd.Series(ids).groupby(group).transform("min").to_numpy()
         return pd.DataFrame({"a": ids, "b": least})
 
-    # Later steps read only the texts that the index leaves, so all texts are shuffled once.
-    held = stored(texts.join(index.select("id").distinct(), "id"), "indexed-texts")
-
-    def compared(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each set's family, its longest list among ``lists``, and the links within families."""
+    def compared(lists: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Each set's family, its longest list among ``lists``; the texts dealt into families;
+        and the links within families."""
         size = F.col("f.holders")
         blocks = F.ceil(size / FAMILY_BLOCK)
         family = stored(lists.groupBy("id").agg(F.max(F.struct("holders", "token")).alias("f")).select(
             "id", F.col("f.token").alias("family"), F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"),
             (F.pmod(F.xxhash64("id", F.lit(1)), size) < ANCHORS).alias("anchor")), "families")
         everywhere = F.when(F.col("anchor"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-        dealt = family.select("id", "family", F.explode(everywhere).alias("block"))
-        found = held.join(dealt, "id").groupBy("family", "block").applyInPandas(links, "a long, b long")
-        return family.select("id", "family", "block"), stored(found.where("a <> b"), "links")
+        members = stored(source.join(family, "id"), "family-texts")
+        found = members.select("id", "t", "family", F.explode(everywhere).alias("block")) \
+            .groupBy("family", "block").applyInPandas(links, "a long, b long")
+        return family.select("id", "family", "block"), members.select("id", "t"), stored(found.where("a <> b"), "links")
 
     def with_groups(labels: DataFrame) -> DataFrame:
         return index.join(labels, F.col("id") == F.col("node"), "left") \
             .select(*index.columns, F.coalesce("component", "id").alias("c"))
 
-    family, within = compared(index)
+    # Later steps read only the texts that the index leaves, so all texts are shuffled once.
+    family, held, within = compared(index, texts)
     near = components(within)
     apart = with_groups(near).where(F.col("holders") > ANCHORS)
     apart = apart.join(apart.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high"), "token")
-    again, between = compared(apart)
+    again, _, between = compared(apart, held)
     near = components(within.union(between))
     grouped = stored(with_groups(near).join(family, "id").join(
         again.select(F.col("id").alias("i"), F.col("family").alias("family2"), F.col("block").alias("block2")),

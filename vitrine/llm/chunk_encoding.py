@@ -9,32 +9,41 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
-import numpy as np
-
-#: Chunks remembered by one Python worker before it starts afresh (some 60 MB).
-REMEMBERED = 250_000
+#: Chunks that one Python worker remembers before it drops those not used of late (some 100 MB,
+#: twice), and texts encoded at a time.
+REMEMBERED, TOGETHER = 500_000, 256
 
 
 class ChunkEncoder:
-    """``split`` cuts a text into chunks, ``learn`` encodes new chunks into bytes of ids."""
+    """``split`` cuts a text into chunks, ``learn`` encodes new chunks into bytes of ids.
+
+    Known chunks are kept in two generations. When the young one is full it becomes the old one,
+    and chunks still in use move back, so frequent ones are never learnt again.
+    """
 
     def __init__(self, split: Callable[[str], list[str]], learn: Callable[[list[str]], Iterable[bytes]],
                  remembered: int = REMEMBERED):
-        self.split, self.learn, self.remembered, self.known = split, learn, remembered, {}
-
-    def __call__(self, text: str) -> bytes:
-        chunks = self.split(text)
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            if len(self.known) > self.remembered:
-                self.known.clear()
-            new = [c for c in dict.fromkeys(chunks) if c not in self.known]
-            self.known.update(zip(new, self.learn(new)))
-            return b"".join(map(self.known.__getitem__, chunks))
+        self.split, self.learn, self.remembered = split, learn, remembered
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def __call__(self, texts: Sequence[str]) -> Iterator[bytes]:
+        """The ids of each text, as bytes."""
+        for at in range(0, len(texts), TOGETHER):
+            chunks = [self.split(t) for t in texts[at:at + TOGETHER]]
+            new = set().union(*chunks).difference(self.young)
+            again = new.intersection(self.old)
+            self.young.update((c, self.old[c]) for c in again)
+            fresh = list(new.difference(again))
+            self.young.update(zip(fresh, self.learn(fresh)))
+            known = self.young.__getitem__
+            yield from [b"".join(map(known, c)) for c in chunks]
+            if len(self.young) > self.remembered:
+                self.old, self.young = self.young, {}
 
 
 def _library(path: str) -> Callable[[list[str]], Iterable[bytes]]:
@@ -46,26 +55,32 @@ def _library(path: str) -> Callable[[list[str]], Iterable[bytes]]:
 
     def learn(chunks: list[str]) -> Iterable[bytes]:
         for at in range(0, len(chunks), 10_000):
-            for encoded in tokenizer.encode_batch(chunks[at:at + 10_000], add_special_tokens=False):
-                yield np.array(encoded.ids, dtype="<u4").tobytes()
+            for encoded in tokenizer.encode_batch_fast(chunks[at:at + 10_000], add_special_tokens=False):
+                yield array("I", encoded.ids).tobytes()
 
     return learn
 
 
+#: A plain word, or the mark that ends it, before white space or the end. Both tokenizers below
+#: always cut between the two.
+_LETTERS, _MARK, _STOP = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?]", r"(?:[ \t\n\r]|\Z)"
+_WORD = f"{_LETTERS}+(?={_MARK}?{_STOP})|(?<={_LETTERS}){_MARK}(?={_STOP})"
+
+
 @lru_cache(maxsize=None)
 def word_encoder(path: str) -> ChunkEncoder:
-    """For a vocabulary whose tokenizer drops white space: chunks are runs without ASCII white
-    space."""
-    return ChunkEncoder(re.compile(r"[^ \t\n\r]+").findall, _library(path))
+    """For a vocabulary whose tokenizer drops white space: chunks are plain words, the marks
+    behind them, and other runs without ASCII white space."""
+    return ChunkEncoder(re.compile(_WORD + r"|[^ \t\n\r]+").findall, _library(path))
 
 
 @lru_cache(maxsize=None)
 def byte_encoder(path: str) -> ChunkEncoder:
-    """For a byte-level vocabulary that keeps white space: a chunk is a word with the space
-    before it, or a run of other white space.
+    """For a byte-level vocabulary that keeps white space: chunks are as above, with the space
+    before them, or runs of other white space.
 
     Python and the tokenizer disagree on whether the controls 28 to 31 are white space, so a text
     with one of them is one chunk.
     """
-    chunks, odd = re.compile(r" ?\S+|\s+(?!\S)|\s+").findall, re.compile("[\x1c-\x1f]").search
+    chunks, odd = re.compile(rf" ?{_WORD}| ?\S+|\s+(?!\S)|\s+").findall, re.compile("[\x1c-\x1f]").search
     return ChunkEncoder(lambda text: [text] if odd(text) else chunks(text), _library(path))

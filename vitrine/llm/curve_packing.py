@@ -122,8 +122,8 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, key: str = "doc_id",
 
         for batch in batches:
             rows = []
-            for k, t in zip(batch["k"], batch["t"]):
-                ids = encode(t) + end
+            for k, ids in zip(batch["k"], encode(batch["t"].tolist())):
+                ids += end
                 waiting.append((None if pd.isna(k) else int(k), 0, memoryview(ids), len(ids) // 4))
                 held += len(ids) // 4
                 while held >= capacity:

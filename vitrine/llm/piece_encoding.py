@@ -114,8 +114,8 @@ def digests(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text")
         first, final = (np.array([i], "<u4").tobytes() for i in (model.library.bos_id(), model.library.eos_id()))
         for batch in batches:
             rows = []
-            for k, t in zip(batch["k"], batch["t"]):
-                ids = first + encode(t) + final
+            for k, ids in zip(batch["k"], encode(batch["t"].tolist())):
+                ids = first + ids + final
                 decoded = model.library.decode(np.frombuffer(ids, "<u4").tolist())
                 rows.append((k, len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded.encode()).hexdigest()))
             yield pd.DataFrame(rows, columns=["key", "n_tokens", "ids_sha256", "decoded_sha256"])

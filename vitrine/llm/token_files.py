@@ -129,8 +129,8 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, k
                                  "lengths": [lengths], "planes": [planes], "ones": [ones]})
 
         for batch in batches:
-            for k, t in zip(batch["k"], batch["t"]):
-                encoded = encode(t) + end
+            for k, encoded in zip(batch["k"], encode(batch["t"].tolist())):
+                encoded += end
                 keys.append(None if pd.isna(k) else int(k))
                 lengths.append(len(encoded) // 4)
                 ids.append(encoded)

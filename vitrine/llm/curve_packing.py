@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.chunk_encoding import byte_encoder
 from vitrine.llm.storage import partitions_for, ship_package
 
-DIMENSIONS, BITS, BUCKETS = 4, 12, 1 << 16
+DIMENSIONS, BITS, BUCKETS = 4, 12, 1 << 12
 PIECE = ("key long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -40,7 +40,7 @@ def document_point(text: str) -> np.ndarray:
     if len(data) < 4:
         return np.zeros(DIMENSIONS, dtype=np.int64)
     groups = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
-    counts = np.bincount((groups * np.uint32(2654435761)) >> np.uint32(16), minlength=BUCKETS)
+    counts = np.bincount((groups * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
     used = np.flatnonzero(counts)
     weights = np.sqrt(counts[used]).astype(np.float32)
     sums = weights @ _projection()[used] / np.sqrt(np.float32(counts.sum()))

@@ -41,13 +41,15 @@ class WaveletMatrix:
     @staticmethod
     def build(ids: np.ndarray, depth: int) -> tuple[list[bytes], list[bytes]]:
         """The planes and, per plane, the ones before each block."""
-        planes, ones, rest = [], [], ids
+        planes, ones, rest = [], [], ids.astype(np.uint16 if depth <= 16 else np.uint32)
         for bit in reversed(range(depth)):
-            plane = ((rest >> bit) & 1).astype(np.uint8)
-            blocks = np.add.reduceat(plane, np.arange(0, len(plane), BLOCK), dtype=np.uint32) if len(plane) else []
-            planes.append(np.packbits(plane).tobytes())
+            plane = (rest >> bit & 1).astype(bool)
+            packed = np.packbits(plane)
+            words = np.frombuffer(packed.tobytes() + bytes(-len(packed) % (BLOCK // 8)), np.uint64)
+            blocks = np.bitwise_count(words).reshape(-1, BLOCK // 64).sum(axis=1)
+            planes.append(packed.tobytes())
             ones.append(np.concatenate([[0], np.cumsum(blocks)]).astype("<u4").tobytes())
-            rest = np.concatenate([rest[plane == 0], rest[plane == 1]])
+            rest = np.concatenate([rest[~plane], rest[plane]])
         return planes, ones
 
     def _ones(self, level: int, i: int) -> int:
@@ -98,12 +100,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order, by undoing the sorts from the last plane up."""
-        values = np.zeros(self.n, dtype=np.uint32)
+        kind = np.uint16 if len(self.bits) <= 16 else np.uint32
+        values = np.zeros(self.n, dtype=kind)
         for level in reversed(range(len(self.bits))):
-            bits = self.bits[level]
-            back = np.empty(self.n, dtype=np.uint32)
-            back[bits == 0] = values[:self.zeros[level]]
-            back[bits == 1] = values[self.zeros[level]:] | np.uint32(1 << (len(self.bits) - 1 - level))
+            bits = self.bits[level].view(bool)
+            back = np.empty(self.n, dtype=kind)
+            back[~bits] = values[:self.zeros[level]]
+            back[bits] = values[self.zeros[level]:] | kind(1 << (len(self.bits) - 1 - level))
             values = back
         return values
 

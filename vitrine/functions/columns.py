@@ -55,9 +55,10 @@ def iso_weekday(c) -> Column:
 
 
 def hours_between(start, end) -> Column:
-    """Fractional hours from ``start`` to ``end`` (timestamps), exact to the microsecond."""
-    micros = F.unix_micros(F.to_timestamp(_col(end))) - F.unix_micros(F.to_timestamp(_col(start)))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+    """Fractional hours on the clock from ``start`` to ``end`` (local timestamps), exact to the
+    microsecond and the same in every session time zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+    return seconds.cast("double") / F.lit(3_600.0)
 
 
 def day_count(start_date, end_date) -> Column:

@@ -37,19 +37,14 @@ ORDER_SNAPSHOT_FIELDS = (
 def latest_snapshots(shop_orders: DataFrame) -> DataFrame:
     """Per non-NULL order_id, the snapshot row with the largest ``updated_at``.
 
-    The newest ``updated_at`` per order comes from a hash aggregation over two columns; the
-    snapshots holding it are kept with a semi-join, and their copies (rows sharing order_id and
-    updated_at are identical) collapse into one row with per-column maxima, combined map-side.
-    Each column is its own aggregate, so a job that reads three columns of the order fact
-    scans only those three: a maximum over a whole-row struct would read every column. Rows
-    arriving late in the file land where their ``updated_at`` puts them.
+    One aggregation, combined map-side, so all copies of an order leave a task as one row. Each
+    column is its own aggregate: a job that reads three columns of the order fact scans only
+    those. Rows arriving late in the file land where their ``updated_at`` puts them.
     """
-    keyed = shop_orders.where(F.col("order_id").isNotNull())
-    newest = keyed.groupBy("order_id").agg(F.max("updated_at").alias("updated_at"))
-    current = keyed.join(newest, ["order_id", "updated_at"], "left_semi")
-    return current.groupBy("order_id").agg(
+    current = shop_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max("updated_at").alias("updated_at"),
-        *(F.max(c).alias(c) for c in ORDER_SNAPSHOT_FIELDS))
+        *(F.max_by(c, "updated_at").alias(c) for c in ORDER_SNAPSHOT_FIELDS))
+    return current.where(F.col("updated_at").isNotNull())
 
 
 def quarantined_orders(shop_orders: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling for fast dashboards over large data.
 
-Sketches keep a fixed-size state per group (HyperLogLog++ for distinct counts, a quantile
+Sketches keep a fixed-size state per group (HyperLogLog for distinct counts, a quantile
 summary for percentiles) and merge partial states map-side, so their cost does not grow
 with the number of distinct values in a group.
 """
@@ -11,43 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import year_month
-from vitrine.operators.joins import join_null_safe, order_context
+from vitrine.operators.joins import order_context
 from vitrine.operators.star import Star
 from vitrine.plans.base import star_job
 
-DISTINCT_RSD = 0.01
-"""Relative standard deviation of the HyperLogLog++ distinct counts."""
+DISTINCT_LOG_REGISTERS = 14
+"""Base-2 logarithm of a distinct-count sketch's registers; 14 gives errors of about 1 %."""
 
 QUANTILE_ACCURACY = 10_000
 """Quantile summaries answer within a rank error of n / accuracy."""
 
 
-EXACT_BELOW = 5_000
-"""Groups with at most this many rows are counted exactly: a sketch's error is relative to
-the square root of its registers, so a small group can be off by one value, which is a large
-share of a small count. Above it, the sketch error is far inside 5%."""
-
-
 @star_job
-def approx_distinct_persons_by_state_month(star: Star, rsd: float = DISTINCT_RSD,
-                                           exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Orders and an estimate of distinct persons per buyer state and purchase month.
-
-    Every group gets a HyperLogLog++ sketch in one aggregation; only the groups small enough
-    for a sketch collision to matter are counted again exactly, over their own rows.
-    """
-    keys = ["customer_state", "year_month"]
+def approx_distinct_persons_by_state_month(star: Star, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
+    """Orders and an estimate of distinct persons per buyer state and purchase month, from one
+    sketch per group. The sketch lists the values of a small group, so it counts those exactly."""
     ctx = order_context(star, ("customer_unique_id", "customer_state", "purchase_date")).where(
-        F.col("customer_unique_id").isNotNull()).select(
-        "customer_state", year_month("purchase_date").alias("year_month"), "customer_unique_id")
-    sketched = ctx.groupBy(*keys).agg(
+        F.col("customer_unique_id").isNotNull())
+    return ctx.groupBy("customer_state", year_month("purchase_date").alias("year_month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("sketch"))
-    small = sketched.where(F.col("orders") <= exact_below).select(*keys)
-    exact = join_null_safe(ctx, small, keys, "left_semi").groupBy(*keys).agg(
-        F.count_distinct("customer_unique_id").alias("exact"))
-    return join_null_safe(sketched, exact, keys, "left").select(
-        *keys, "orders", F.coalesce("exact", "sketch").cast("double").alias("approx_persons"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", log_registers)).cast("double").alias("approx_persons"))
 
 
 @star_job

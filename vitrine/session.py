@@ -49,9 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder; a cluster session without the setting is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
+    # The setting itself comes first: the context's folder below it belongs to one session, and
+    # published tables must be found by the next.
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not _is_local(spark):

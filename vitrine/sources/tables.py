@@ -61,8 +61,14 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     _write_manifest(spark, root, version, entries, batch_id)
     if not read_back:
         return {}
-    paths = latest_manifest(spark, root)
-    return {name: spark.read.parquet(*paths[name]) for name in tables}
+    paths = dict(entries)
+    return {name: spark.read.parquet(paths[name]) for name in tables}
+
+
+def has_published(spark: SparkSession, root: str) -> bool:
+    """Whether any set of tables has been published under ``root``. A storage error is raised,
+    never taken for "nothing there"."""
+    return bool(_manifest_versions(spark, root))
 
 
 def _manifest_versions(spark: SparkSession, root: str) -> list[str]:

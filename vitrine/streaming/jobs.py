@@ -27,7 +27,7 @@ from vitrine.session import new_run_dir, ship_python_code
 from vitrine.sources.extracts import ingest_table
 from vitrine.sources.schemas import ORDER_LINES, ORDER_REVIEWS, SHOP_ORDERS
 from vitrine.sources.tables import (
-    latest_manifest,
+    has_published,
     publish_bucketed,
     publish_tables,
     published_batch,
@@ -240,12 +240,10 @@ def upsert_each_batch(spark: SparkSession, root: str, name: str, key: str, order
         # The merge reads the batch several times; keep it instead of recomputing the state.
         batch = batch.persist()
         try:
-            try:
-                latest_manifest(spark, root)
-            except Exception:
+            if has_published(spark, root):
+                upsert_latest(spark, root, name, batch, key, order, buckets, batch_id)
+            else:
                 publish_bucketed(spark, root, name, batch, key, buckets)
-                return
-            upsert_latest(spark, root, name, batch, key, order, buckets, batch_id)
         finally:
             batch.unpersist()
 

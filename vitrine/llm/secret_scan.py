@@ -81,42 +81,47 @@ def known_shapes(text: Column) -> Column:
 
 def _normal_tail(z: Column) -> Column:
     """The normal distribution function at ``z`` (Abramowitz and Stegun 7.1.26)."""
-    x = F.abs(z) / 2 ** 0.5
-    t = 1 / (1 + 0.3275911 * x)
-    series = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
-    upper = 0.5 * series * F.exp(-x * x)
-    return F.when(z <= 0, upper).otherwise(1 - upper)
+    def upper(x: Column) -> Column:
+        series = F.aggregate(F.array(*[F.lit(c) for c in (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592)]),
+                             F.lit(0.0), lambda total, c: (total + c) / (1 + 0.3275911 * x))
+        return 0.5 * series * F.exp(-x * x)
+
+    return let(z, lambda v: let(F.abs(v) / 2 ** 0.5, lambda x: F.when(v <= 0, upper(x)).otherwise(1 - upper(x))))
+
+
+def _least_evidence(codes: Column, k: Column) -> Column:
+    """The largest p-value of the three tests, for places ``codes`` in an alphabet of ``k``."""
+    n = F.size(codes)
+    counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c)))
+    squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c)
+    shift = UNEVENNESS * n
+    alphabet = (k * squares / n - n - (k - 1) - shift) / F.sqrt(2 * (k - 1 + 2 * shift))
+
+    def neighbours(pairs: Column) -> Column:
+        changes = F.size(F.filter(pairs, lambda p: (p["a"] < k / 2) != (p["b"] < k / 2)))
+        runs = (F.abs(changes / (n - 1) - 0.5) - RUN_MARGIN) * 2 * F.sqrt(n - 1.0)
+        product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - (k - 1) / 2) * (p["b"] - (k - 1) / 2))
+        serial = (F.abs(product / (n - 1) / ((k * k - 1) / 12)) - CORRELATION_MARGIN) * F.sqrt(n - 1.0)
+        return F.greatest(alphabet, runs, serial)
+
+    pairs = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.struct(
+        F.get(codes, i - 1).alias("a"), F.get(codes, i).alias("b")))
+    # The p-value rises with the statistic, so the largest statistic has the largest p-value.
+    return _normal_tail(let(pairs, neighbours))
 
 
 def randomness(value: Column) -> Column:
     """The p-value of ``value`` against "deviates from random as ordinary strings do"."""
-    def test(alphabet: str) -> Column:
-        k = len(alphabet)
-        plain = F.translate(value, "-_", "+/") if k == 64 else value
-
-        def of(codes: Column) -> Column:
-            n = F.size(codes)
-            counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c)))
-            squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c)
-            chi = k * squares / n - n
-            shift = UNEVENNESS * n
-            alphabet_p = _normal_tail((chi - (k - 1) - shift) / F.sqrt(2 * (k - 1 + 2 * shift)))
-            pairs = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.struct(
-                F.get(codes, i - 1).alias("a"), F.get(codes, i).alias("b")))
-            changes = F.size(F.filter(pairs, lambda p: (p["a"] < k / 2) != (p["b"] < k / 2)))
-            runs_p = _normal_tail((F.abs(changes / (n - 1) - 0.5) - RUN_MARGIN) * 2 * F.sqrt(n - 1.0))
-            middle, spread = (k - 1) / 2, (k * k - 1) / 12
-            product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
-            serial_p = _normal_tail((F.abs(product / (n - 1) / spread) - CORRELATION_MARGIN) * F.sqrt(n - 1.0))
-            return F.greatest(alphabet_p, runs_p, serial_p)
+    plain = F.translate(value, "-_", "+/")
+    inferred = reduce(lambda rest, e: F.when(value.rlike(e[1]), F.lit(e[2])).otherwise(rest),
+                      reversed(ENCODINGS[:-1]), F.lit(ENCODINGS[-1][2]))
 
+    def tested(alphabet: Column) -> Column:
         places = F.transform(F.sequence(F.lit(1), F.length(plain)),
-                             lambda i: F.instr(F.lit(alphabet), F.substring(plain, i, F.lit(1))) - 1)
-        return let(places, of)
+                             lambda i: F.instr(alphabet, F.substring(plain, i, F.lit(1))) - 1)
+        return let(places, lambda codes: _least_evidence(codes, F.length(alphabet)))
 
-    choice = reduce(lambda rest, e: F.when(value.rlike(e[1]), test(e[2])).otherwise(rest),
-                    reversed(ENCODINGS[:-1]), test(ENCODINGS[-1][2]))
-    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), choice).otherwise(F.lit(1.0))
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), let(inferred, tested)).otherwise(F.lit(1.0))
 
 
 def _measured(docs: DataFrame, text: str) -> DataFrame:

@@ -29,9 +29,9 @@ from vitrine.llm.components import components
 from vitrine.llm.shingles import measured_shingles, mix, shingle_set
 from vitrine.llm.storage import ship_package, stored
 
-#: The most frequent shingles that are moved to the end of the order: 4 MB at most. The list
+#: The most frequent shingles that are moved to the end of the order: 1 MB at most. The list
 #: only makes the index lists shorter; any order gives the same result.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 16
 #: Sets compared in one task, and those of a long family that are in each of its blocks.
 FAMILY_BLOCK, ANCHORS = 512, 16
 

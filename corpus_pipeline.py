@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) ->
 
     Documents without an id can't be told apart and stay. Of rows that share an id, one stays.
     """
-    groups = similarity_join.similar_groups(docs)
+    groups = similarity_join.similar_groups(docs, frequent_shingles=1 << 16)
     first = groups.where("doc_id = component").select(F.col("doc_id").alias("first")).distinct()
     kept = docs.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id IS NULL"))

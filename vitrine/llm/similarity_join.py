@@ -29,9 +29,9 @@ from vitrine.llm.components import components
 from vitrine.llm.shingles import measured_shingles, mix, shingle_set
 from vitrine.llm.storage import ship_package, stored
 
-#: The most frequent shingles that are moved to the end of the order: 1 MB at most. The list
-#: only makes the index lists shorter; any order gives the same result.
-FREQUENT = 1 << 16
+#: How many of the most frequent shingles are moved to the end of the order (16 bytes each on the
+#: driver). The list only makes the index lists shorter; any order gives the same result.
+FREQUENT = 1 << 18
 #: Sets compared in one task, and those of a long family that are in each of its blocks.
 FAMILY_BLOCK, ANCHORS = 512, 16
 
@@ -74,7 +74,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", frequent_shingles: int = FREQUENT) -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` and ``component``, the smallest key that is
     reachable by links (itself included).
 
@@ -92,7 +92,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
             yield pd.DataFrame({"h": hashes[n > 1].view(np.int64), "n": n[n > 1]})
 
     frequent = texts.select("t").mapInPandas(repeated, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "h").limit(FREQUENT).toPandas().sort_values("h")
+        .orderBy(F.desc("n"), "h").limit(frequent_shingles).toPandas().sort_values("h")
     ranking = spark.sparkContext.broadcast((frequent["h"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

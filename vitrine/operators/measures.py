@@ -1,11 +1,13 @@
 """Dashboard measures evaluated under a filter context.
 
 A filter context is a set of per-column filters (``{column: value}`` or ``{column: predicate}``)
-and a grouping (``by``). Filters on order-level attributes (buyer state and region, purchase
-year, month, date and status) reach every fact through the order; the customer dimension is
-never filtered by them, so city and state counts stay whole. A measure may fix a column
-(``with_value``), which replaces the outer filter on that column and drops it from the
-grouping for that measure only; its result is joined back on the remaining group columns.
+and a grouping (``by``). Order-level attributes (buyer state and region, purchase year, month,
+date and status) reach every fact through the order. Line-level attributes (category, seller,
+product) reach the lines directly and the other facts through the orders that hold such a line.
+A fact's own columns (a review score, a payment type) filter that fact alone. The customer
+dimension is never filtered by its surroundings, so city and state counts stay whole. A measure
+may fix a column (``with_value``), which replaces the outer filter on that column and drops it
+from the grouping for that measure only; its result is joined back on the remaining group columns.
 
 Each fact is aggregated once per distinct context with ``groupBy().agg()``; the small results
 are joined null-safely on the group columns, so the NULL group stays whole and facts of
@@ -28,25 +30,23 @@ from vitrine.functions.arithmetic import (
     raw_divide,
     safe_divide,
 )
-from vitrine.operators.joins import (
-    attach_orders,
-    join_null_safe,
-    order_context,
-    order_line_totals,
-)
+from vitrine.operators.joins import attach_orders, join_null_safe, order_context, star_join
 from vitrine.operators.star import Star
 
 ORDER_ATTRIBUTES = ("customer_state", "customer_region", "purchase_year", "year_month",
                     "purchase_date", "order_status")
-BUYER_ATTRIBUTES = ("customer_state", "customer_region")
+PRODUCT_ATTRIBUTES = ("category", "category_english")
+SELLER_ATTRIBUTES = ("seller_state", "seller_region")
+ITEM_ATTRIBUTES = (*PRODUCT_ATTRIBUTES, *SELLER_ATTRIBUTES, "product_id", "seller_id")
+TABLES = {"orders": "f_orders", "items": "f_items", "reviews": "f_reviews",
+          "payments": "f_payments", "customers": "d_customers"}
 
 
 @dataclass(frozen=True)
 class Measure:
     """A named aggregate over one fact, or an expression over other measures.
 
-    ``fact`` is one of ``items``, ``orders``, ``reviews`` or ``customers``; ``aggregate``
-    builds the aggregate column. A derived measure has ``inputs`` and ``combine`` instead.
+    ``fact`` is one of the names in ``TABLES``; ``aggregate`` builds the aggregate column. A derived measure has ``inputs`` and ``combine`` instead.
     ``fixed`` holds the filters this measure imposes in place of the outer ones.
     """
 
@@ -104,7 +104,7 @@ def derived(name: str, combine: Callable[..., Column], *inputs: Measure) -> Meas
 # --- the nine dashboard measures ------------------------------------------------------------
 
 REVENUE = Measure("revenue", "items",
-                  lambda: money(blank_add(F.sum("price_sum"), F.sum("freight_sum"))))
+                  lambda: money(blank_add(F.sum("price"), F.sum("freight_value"))))
 ORDER_COUNT = Measure("order_count", "orders", lambda: F.count(F.lit(1)))
 AVERAGE_TICKET = derived("average_ticket", lambda r, n: safe_divide(r, n, 0.0),
                          REVENUE, ORDER_COUNT)
@@ -127,50 +127,63 @@ DASHBOARD_MEASURES = (REVENUE, ORDER_COUNT, AVERAGE_TICKET, SP_REVENUE_SHARE, CI
                       AVERAGE_DELIVERY_DAYS)
 
 
-def _predicate(column: str, test) -> Column:
-    if callable(test):
-        return test(F.col(column))
-    return F.col(column).eqNullSafe(F.lit(test))
-
-
-def _fact_frame(star: Star, fact: str, by: tuple[str, ...],
-                filters: dict[str, object]) -> DataFrame:
-    """The fact in context: rows restricted by ``filters``, with the ``by`` columns. Filters
-    and groups on order-level attributes go through the order; others apply to the fact's
-    own columns (a review score, a payment type)."""
-    if fact == "customers":
-        base = star.d_customers
-        for c, t in filters.items():
-            if c not in ORDER_ATTRIBUTES:
-                base = base.where(_predicate(c, t))
-        return base
-    order_level = {c: t for c, t in filters.items() if c in ORDER_ATTRIBUTES}
-    own = {c: t for c, t in filters.items() if c not in ORDER_ATTRIBUTES}
-    extra = ("delivery_days",) if fact == "orders" else ()
-    needed = tuple(dict.fromkeys([*(c for c in by if c in ORDER_ATTRIBUTES), *order_level,
-                                  *extra]))
-    how = "inner" if order_level else "left"
-    if fact == "orders":
-        frame = order_context(star, needed)
-    elif fact == "items":
-        frame = attach_orders(order_line_totals(star), star, needed, how)
-    elif fact == "reviews":
-        frame = attach_orders(star.f_reviews, star, needed, how)
-    elif fact == "payments":
-        frame = attach_orders(star.f_payments, star, needed, how)
-    else:
+def _test(value: Column, test) -> Column:
+    return test(value) if callable(test) else value.eqNullSafe(F.lit(test))
+
+
+def _all(filters: dict, value: Callable[[str], Column] = F.col) -> Column:
+    """Whether all filters hold; a filter that gives NULL does not."""
+    return F.coalesce(reduce(lambda a, b: a & b, [_test(value(c), t) for c, t in filters.items()],
+                             F.lit(True)), F.lit(False))
+
+
+def _reaches(star: Star, fact: str, column: str) -> bool:
+    """Whether a fact can be filtered and grouped by a column."""
+    if fact not in TABLES:
         raise ValueError(f"unknown fact {fact}")
-    for c, t in order_level.items():
-        frame = frame.where(_predicate(c, t))
-    for c, t in own.items():
-        frame = frame.where(_predicate(c, t))
-    return frame
+    shared = fact != "customers" and column in (*ORDER_ATTRIBUTES, *ITEM_ATTRIBUTES)
+    return shared or column in getattr(star, TABLES[fact]).columns
+
+
+def _check_columns(star: Star, columns) -> None:
+    unknown = [c for c in columns if not any(_reaches(star, fact, c) for fact in TABLES)]
+    if unknown:
+        raise ValueError(f"no filter path for {sorted(unknown)}")
+
 
+def _through_lines(star: Star, frame: DataFrame, by: list[str], filters: dict) -> DataFrame:
+    """An order-level fact's rows, once per distinct ``by`` among the order's lines that pass
+    the line-level ``filters``. An order without lines has NULL attributes."""
+    dimensions = [c for c in dict.fromkeys([*by, *filters]) if c not in ("product_id", "seller_id")]
+    held = star_join(star, star.f_items, dimensions).groupBy("order_id", *by) \
+        .agg(F.max(_all(filters)).alias("_held"))
+    without = _all(filters, lambda c: F.lit(None).cast("string"))
+    return frame.join(held, "order_id", "left").where(F.coalesce("_held", without)).drop("_held")
 
-def slice_fact(star: Star, fact: str, filters: dict | None = None) -> DataFrame:
-    """A fact restricted to a selection of order-level attributes (the way filters flow
-    through the model), with those attributes attached."""
-    return _fact_frame(star, fact, (), dict(filters or {}))
+
+def slice_fact(star: Star, fact: str, filters: dict | None = None, by=()) -> DataFrame:
+    """A fact with all its columns, restricted by ``filters``, with the ``by`` columns attached.
+
+    Rows whose order, product or seller is unknown have NULL attributes and stay if the filters
+    accept NULL. Columns that come from an order's lines give an order once per distinct value.
+    """
+    filters = dict(filters or {})
+    frame = getattr(star, TABLES[fact])
+    used = dict.fromkeys([*by, *filters])
+    if fact != "customers":
+        order_level = [c for c in used if c in ORDER_ATTRIBUTES]
+        if fact == "orders":
+            own = [c for c in frame.columns if c != "order_id"]
+            frame = order_context(star, dict.fromkeys([*own, *order_level]))
+        elif order_level:
+            frame = attach_orders(frame, star, order_level)
+        if fact == "items":
+            frame = star_join(star, frame, [c for c in used if c in PRODUCT_ATTRIBUTES + SELLER_ATTRIBUTES])
+        elif any(c in ITEM_ATTRIBUTES for c in used):
+            on_lines = {c: t for c, t in filters.items() if c in ITEM_ATTRIBUTES}
+            frame = _through_lines(star, frame, [c for c in by if c in ITEM_ATTRIBUTES], on_lines)
+            filters = {c: t for c, t in filters.items() if c not in on_lines}
+    return frame.where(_all(filters)) if filters else frame
 
 
 def _leaves(measure: Measure) -> list[Measure]:
@@ -180,7 +193,16 @@ def _leaves(measure: Measure) -> list[Measure]:
 
 
 def _leaf_key(m: Measure) -> str:
-    return f"_{m.name}_{abs(hash((m.name, m.fact, m.fixed))) % 10**8}"
+    return f"_{hash((m.name, m.fact, m.aggregate, m.fixed)) % 2**64}"
+
+
+def _group_values(star: Star, facts: list[str], by: tuple[str, ...], filters: dict) -> DataFrame:
+    """The distinct ``by`` values in the outer context, from the first fact that has them all."""
+    for fact in [*facts, *TABLES]:
+        if all(_reaches(star, fact, c) for c in by):
+            reached = {c: t for c, t in filters.items() if _reaches(star, fact, c)}
+            return slice_fact(star, fact, reached, by).select(*by).distinct()
+    raise ValueError(f"no table can be grouped by all of {list(by)}")
 
 
 def evaluate(star: Star, measures, by=(), filters: dict | None = None) -> DataFrame:
@@ -189,20 +211,20 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None) -> DataFr
     by = tuple(by)
     filters = dict(filters or {})
     leaves = {_leaf_key(leaf): leaf for m in measures for leaf in _leaves(m)}
+    _check_columns(star, [*by, *filters, *(c for leaf in leaves.values() for c, _ in leaf.fixed)])
     # Group leaves by (fact, effective context): each group is one groupBy().agg().
     groups: dict[tuple, list[tuple]] = {}
     for key, leaf in leaves.items():
-        eff = {c: t for c, t in filters.items() if c not in dict(leaf.fixed)}
-        eff.update(dict(leaf.fixed))
-        eff_by = tuple(c for c in by if c not in dict(leaf.fixed))
-        if leaf.fact == "customers":
-            eff_by = tuple(c for c in eff_by if c in BUYER_ATTRIBUTES)
+        fixed = dict(leaf.fixed)
+        outer = {c: t for c, t in filters.items() if leaf.fact != "customers" or c not in ORDER_ATTRIBUTES}
+        eff = {c: t for c, t in {**outer, **fixed}.items() if _reaches(star, leaf.fact, c)}
+        eff_by = tuple(c for c in by if c not in fixed and _reaches(star, leaf.fact, c))
         ctx_key = (leaf.fact, eff_by, tuple(sorted((c, repr(t)) for c, t in eff.items())))
         groups.setdefault(ctx_key, []).append((key, leaf, eff, eff_by))
     parts = []
     for (fact, eff_by, _), members in groups.items():
         eff = members[0][2]
-        frame = _fact_frame(star, fact, eff_by, eff)
+        frame = slice_fact(star, fact, eff, eff_by)
         aggs = [leaf.aggregate().alias(key) for key, leaf, _, _ in members]
         agg = frame.groupBy(*eff_by).agg(*aggs) if eff_by else frame.agg(*aggs)
         parts.append((eff_by, agg))
@@ -214,7 +236,7 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None) -> DataFr
         if full:
             out = reduce(lambda a, b: join_null_safe(a, b, list(by), "full"), full)
         else:
-            out = order_context(star, by).select(*by).distinct()
+            out = _group_values(star, [leaf.fact for leaf in leaves.values()], by, filters)
         for eff_by, agg in partial:
             out = join_null_safe(out, agg, list(eff_by), "left") if eff_by else out.crossJoin(agg)
 
@@ -226,47 +248,17 @@ def evaluate(star: Star, measures, by=(), filters: dict | None = None) -> DataFr
     return out.select(*by, *[value(m).alias(m.name) for m in measures])
 
 
-ITEM_ATTRIBUTES = ("category", "category_english", "seller_state", "seller_region",
-                   "product_id", "seller_id")
-
-
 def slice_star(star: Star, filters: dict | None) -> Star:
     """The star restricted to a selection, the way a report page's filters flow through the
-    model: order-level filters (buyer state or region, purchase year, month, date, status)
-    restrict every fact through its order; item-level filters (category, seller state or
-    region, product, seller) restrict the lines, and the other facts to orders holding such a
-    line. Dimensions are never filtered. Filters are ``{column: value}`` or
-    ``{column: predicate}``."""
+    model (see ``slice_fact``). Dimensions are never filtered. The result has no extracts, so a
+    job that reads them raises an error instead of ignoring the filters."""
     filters = dict(filters or {})
     if not filters:
         return star
-    order_level = {c: t for c, t in filters.items() if c in ORDER_ATTRIBUTES}
-    item_level = {c: t for c, t in filters.items() if c in ITEM_ATTRIBUTES}
-    unknown = set(filters) - set(order_level) - set(item_level)
-    if unknown:
-        raise ValueError(f"no filter path for {sorted(unknown)}")
-    orders = star.f_orders
-    if order_level:
-        ctx = order_context(star, tuple(order_level))
-        for c, t in order_level.items():
-            ctx = ctx.where(_predicate(c, t))
-        orders = orders.join(ctx.select("order_id"), "order_id", "left_semi")
-    items = star.f_items.join(orders.select("order_id"), "order_id", "left_semi")
-    if item_level:
-        products = [c for c in item_level if c in ("category", "category_english")]
-        sellers = [c for c in item_level if c in ("seller_state", "seller_region")]
-        wide = items
-        if products:
-            wide = wide.join(star.d_products.select("product_id", *products), "product_id", "left")
-        if sellers:
-            wide = wide.join(star.d_sellers.select("seller_id", *sellers), "seller_id", "left")
-        for c, t in item_level.items():
-            wide = wide.where(_predicate(c, t))
-        items = wide.select(*star.f_items.columns)
-        orders = orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
-    keep = orders.select("order_id")
-    return Star(raw=star.raw, f_orders=orders, f_items=items,
-                f_payments=star.f_payments.join(keep, "order_id", "left_semi"),
-                f_reviews=star.f_reviews.join(keep, "order_id", "left_semi"),
-                d_customers=star.d_customers, d_products=star.d_products,
-                d_sellers=star.d_sellers, d_calendar=star.d_calendar)
+    _check_columns(star, filters)
+    tables = star.tables()
+    for fact, name in TABLES.items():
+        if fact != "customers":
+            reached = {c: t for c, t in filters.items() if _reaches(star, fact, c)}
+            tables[name] = slice_fact(star, fact, reached).select(*tables[name].columns)
+    return Star(**tables)

@@ -229,15 +229,22 @@ class Star:
             raise TypeError(f"not star tables: {sorted(unknown)}")
         if raw is None and set(tables) != set(STAR_TABLES):
             raise TypeError("a star without extracts needs all eight tables")
-        self.raw = raw
+        self._raw = raw
         self._tables = dict(tables)
 
+    @property
+    def raw(self) -> Extracts:
+        """The extracts behind the star; stored and filtered stars have none."""
+        if self._raw is None:
+            raise ValueError("this needs the whole extracts, which a stored or filtered star lacks")
+        return self._raw
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
     @property
     def spark(self):
-        return self.raw.spark if self.raw is not None else self.f_orders.sparkSession
+        return self._raw.spark if self._raw is not None else self.f_orders.sparkSession
 
 
 STAR_TABLES = ("f_orders", "f_items", "f_payments", "f_reviews",

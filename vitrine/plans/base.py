@@ -30,6 +30,18 @@ def star_job(fn: Callable[[Star], DataFrame]) -> Callable[[SparkSession, "str |
     return job
 
 
+def dimension_job(fn: Callable[[Star], DataFrame]) -> Callable[[SparkSession, "str | Extracts"], DataFrame]:
+    """Like ``star_job`` for a job that reads only dimensions. Report filters never reach those,
+    so the job takes none."""
+
+    @functools.wraps(fn)
+    def job(spark: SparkSession, source, **options) -> DataFrame:
+        return fn(build_star(as_extracts(spark, source)), **options)
+
+    job.on_star = fn
+    return job
+
+
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put single-row global aggregates side by side. Each input is a global aggregate, so it
     has exactly one row even on empty input, and the result has one row too."""

@@ -28,7 +28,7 @@ from vitrine.operators.joins import (
 )
 from vitrine.operators.measures import DASHBOARD_MEASURES, evaluate
 from vitrine.operators.star import Star
-from vitrine.plans.base import one_row, ranked_top, star_job
+from vitrine.plans.base import dimension_job, one_row, ranked_top, star_job
 from vitrine.plans.sql_fragments import CTES
 
 
@@ -239,7 +239,7 @@ SELECT customer_state, revenue, orders, CAST(rank() OVER (ORDER BY revenue DESC
 """
 
 
-@star_job
+@dimension_job
 def customer_concentration_by_region(star: Star) -> DataFrame:
     """Per region: distinct persons and their share, distinct cities and states."""
     c = star.d_customers

@@ -28,7 +28,7 @@ from vitrine.operators.joins import (
     orders_with_line_totals,
 )
 from vitrine.operators.star import Star
-from vitrine.plans.base import star_job
+from vitrine.plans.base import dimension_job, star_job
 from vitrine.plans.dashboard import revenue_from_totals
 from vitrine.plans.sql_fragments import CTES
 
@@ -213,14 +213,14 @@ LEFT JOIN s ON s.customer_region IS NOT DISTINCT FROM p.customer_region
 """
 
 
-@star_job
+@dimension_job
 def city_state_counts_by_region(star: Star) -> DataFrame:
     """Distinct buyer cities (a name once across states) and states per region, NULL counted
     as a value, with distinct buyer records."""
     return star.d_customers.groupBy("customer_region").agg(
         count_distinct_with_null("customer_city").alias("cities"),
         count_distinct_with_null("customer_state").alias("states"),
-        F.count_distinct("customer_id").alias("buyers"))
+        F.count("customer_id").alias("buyers"))  # one row per customer_id
 
 
 CITY_STATE_COUNTS_BY_REGION_SQL = CTES + """

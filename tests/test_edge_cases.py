@@ -337,3 +337,18 @@ def test_correlation_by_another_attribute(spark, medium):
     assert scopes == {"all", "group"}
     overall = [r for r in rows if r["scope"] == "all"][0]
     assert overall["pairs"] == sum(r["pairs"] for r in rows if r["scope"] == "group")
+
+
+def test_total_rows_exist_without_any_input(spark):
+    from vitrine.plans import geography, orders
+    x = make_extracts(spark)
+    assert [tuple(r) for r in orders.delivery_review_correlation(spark, x).collect()] == [("all", None, 0, None)]
+    assert [tuple(r) for r in orders.score_delivery_regression(spark, x).collect()] == [("all", None, 0, None, None)]
+    assert [tuple(r) for r in geography.revenue_rollup_region_state_category(spark, x).collect()] == \
+        [("total", None, None, None, None, 0)]
+
+
+def test_seller_scorecard_reads_the_lines_once(spark, small):
+    from vitrine.plans import orders
+    plan = orders.seller_scorecard(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in part and "order_item_id" in part for part in plan.splitlines()) == 1

@@ -42,6 +42,12 @@ def dimension_job(fn: Callable[[Star], DataFrame]) -> Callable[[SparkSession, "s
     return job
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """``df`` and one row of NULLs. A rollup over it has its total row even if ``df`` is empty."""
+    blank = df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema])
+    return df.unionByName(blank)
+
+
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put single-row global aggregates side by side. Each input is a global aggregate, so it
     has exactly one row even on empty input, and the result has one row too."""

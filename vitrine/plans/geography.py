@@ -28,7 +28,7 @@ from vitrine.operators.joins import (
     orders_with_line_totals,
 )
 from vitrine.operators.star import Star
-from vitrine.plans.base import dimension_job, star_job
+from vitrine.plans.base import dimension_job, star_job, with_blank_row
 from vitrine.plans.dashboard import revenue_from_totals
 from vitrine.plans.sql_fragments import CTES
 
@@ -343,10 +343,10 @@ def revenue_rollup_region_state_category(star: Star) -> DataFrame:
     ctx = order_context(star, ("customer_region", "customer_state"))
     bridge = category_bridge(star)
     t = bridge.join(ctx, "order_id", "left")
-    rolled = t.rollup("customer_region", "customer_state", "category").agg(
+    rolled = with_blank_row(t).rollup("customer_region", "customer_state", "category").agg(
         money(F.sum("category_revenue")).alias("revenue"),
-        F.sum("lines").alias("lines"),
-        F.grouping_id().alias("gid"))
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.grouping_id().alias("gid")).where("lines > 0 OR gid = 7")
     level = (F.when(F.col("gid") == 0, F.lit("category")).when(F.col("gid") == 1, F.lit("state"))
              .when(F.col("gid") == 3, F.lit("region")).otherwise(F.lit("total")))
     return rolled.select(level.alias("level"), "customer_region", "customer_state", "category",

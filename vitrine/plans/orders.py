@@ -27,7 +27,7 @@ from vitrine.operators.joins import (
     orders_with_line_totals,
 )
 from vitrine.operators.star import Star
-from vitrine.plans.base import star_job
+from vitrine.plans.base import star_job, with_blank_row
 from vitrine.plans.dashboard import monthly_series, period_series, revenue_from_totals
 from vitrine.plans.sql_fragments import CTES
 
@@ -198,7 +198,8 @@ def delivery_score_pairs(star: Star, by: str = "customer_state") -> DataFrame:
 def _by_group_and_overall(pairs: DataFrame, by: str, *aggs) -> DataFrame:
     """One row per value of ``by`` (scope 'state' for buyer states, else 'group') plus one
     overall row (scope 'all', ``by`` NULL), from a single rollup."""
-    rolled = pairs.rollup(by).agg(F.grouping_id().alias("gid"), *aggs)
+    rolled = with_blank_row(pairs).rollup(by).agg(F.grouping_id().alias("gid"), *aggs) \
+        .where("pairs > 0 OR gid = 1")
     label = "state" if by == "customer_state" else "group"
     scope = F.when(F.col("gid") == 1, F.lit("all")).otherwise(F.lit(label))
     return rolled.withColumn("scope", scope)
@@ -212,7 +213,7 @@ def delivery_review_correlation(star: Star, by: str = "customer_state") -> DataF
     x, y = F.col("delivery_days").cast("double"), F.col("review_score").cast("double")
     t = _by_group_and_overall(
         delivery_score_pairs(star, by), by,
-        F.count(F.lit(1)).alias("pairs"),
+        F.count("delivery_days").alias("pairs"),
         F.covar_pop(x, y).alias("cov"), F.stddev_pop(x).alias("sx"),
         F.stddev_pop(y).alias("sy"))
     ok = (F.col("pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
@@ -237,7 +238,7 @@ def score_delivery_regression(star: Star, by: str = "customer_state") -> DataFra
     x, y = F.col("delivery_days").cast("double"), F.col("review_score").cast("double")
     t = _by_group_and_overall(
         delivery_score_pairs(star, by), by,
-        F.count(F.lit(1)).alias("pairs"),
+        F.count("delivery_days").alias("pairs"),
         F.covar_pop(x, y).alias("cov"), F.var_pop(x).alias("vx"),
         F.avg(x).alias("mx"), F.avg(y).alias("my"))
     ok = (F.col("pairs") >= 2) & (F.col("vx") > 0)
@@ -536,25 +537,21 @@ FROM r WHERE position <= 5
 def seller_scorecard(star: Star) -> DataFrame:
     """Per seller found in the lines: revenue, items, orders, and over its current orders the
     mean delivery days, late share and mean review score (each review once per seller)."""
-    lines = star.f_items.where(F.col("seller_id").isNotNull())
-    per_seller = lines.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("items"), revenue_of_lines().alias("revenue"))
     # One row per (seller, order): the hot seller is reduced map-side before the shuffle.
-    seller_orders = lines.select("seller_id", "order_id").distinct()
-    delivery = seller_orders.join(
-        star.f_orders.select("order_id", "delivery_days", "delivered_ts", "is_late"),
-        "order_id").groupBy("seller_id").agg(
-        F.avg("delivery_days").alias("average_delivery_days"),
-        safe_divide(F.count(F.when(F.col("is_late"), F.lit(1))),
-                    F.count("delivered_ts")).alias("late_share"))
-    reviews = seller_orders.join(star.f_reviews.select("order_id", "review_score"),
-                                 "order_id").groupBy("seller_id").agg(
-        F.avg("review_score").alias("average_review"))
-    orders = seller_orders.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"))
-    return (per_seller.join(orders, "seller_id").join(delivery, "seller_id", "left")
-            .join(reviews, "seller_id", "left")
-            .select("seller_id", "items", "revenue", "orders", "average_delivery_days",
-                    "late_share", "average_review"))
+    per_order = star.f_items.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"),
+        F.sum("freight_value").alias("freight_value"))
+    scores = star.f_reviews.groupBy("order_id").agg(
+        F.sum("review_score").alias("score_sum"), F.count("review_score").alias("scores"))
+    delivery = star.f_orders.select("order_id", "delivery_days", "delivered_ts", "is_late")
+    return per_order.join(delivery, "order_id", "left").join(scores, "order_id", "left") \
+        .groupBy("seller_id").agg(
+            F.sum("lines").alias("items"), revenue_of_lines().alias("revenue"),
+            F.count(F.lit(1)).alias("orders"),
+            F.avg("delivery_days").alias("average_delivery_days"),
+            safe_divide(F.count(F.when(F.col("is_late"), F.lit(1))),
+                        F.count("delivered_ts")).alias("late_share"),
+            safe_divide(F.sum("score_sum"), F.sum("scores")).alias("average_review"))
 
 
 SELLER_SCORECARD_SQL = CTES + """

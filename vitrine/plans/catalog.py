@@ -13,13 +13,23 @@ from vitrine.plans.orders import revenue_of_lines
 from vitrine.plans.sql_fragments import CTES
 
 
+def product_totals(star: Star, columns: tuple[str, ...]) -> DataFrame:
+    """Lines, priced lines, price and freight per product, with product ``columns``. A popular
+    product is a single row before it meets the product dimension."""
+    per_product = star.f_items.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("price").alias("priced_lines"),
+        F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value"))
+    return per_product.join(star.d_products.select("product_id", *columns), "product_id", "left")
+
+
 @star_job
 def average_price_by_category(star: Star) -> DataFrame:
     """Item lines, priced lines and mean price per product category, NULL category included."""
-    return items_with_products(star).groupBy("category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("price").alias("priced_lines"),
-        F.avg(F.col("price").cast("double")).alias("average_price"))
+    priced = F.sum("priced_lines")
+    return product_totals(star, ("category",)).groupBy("category").agg(
+        F.sum("lines").alias("lines"),
+        priced.alias("priced_lines"),
+        safe_divide(F.sum("price"), priced).alias("average_price"))
 
 
 AVERAGE_PRICE_BY_CATEGORY_SQL = CTES + """
@@ -32,12 +42,12 @@ FROM lines l LEFT JOIN prod p USING (product_id) GROUP BY 1
 def revenue_by_english_category(star: Star) -> DataFrame:
     """Revenue and lines per category under its English name; untranslated categories keep
     their own code."""
-    t = items_with_products(star, ("category", "category_english"))
+    t = product_totals(star, ("category", "category_english"))
     label = F.coalesce("category_english", "category")
     return t.groupBy(label.alias("category_label")).agg(
         F.max(F.col("category_english").isNotNull()).alias("translated"),
         revenue_of_lines().alias("revenue"),
-        F.count(F.lit(1)).alias("lines"))
+        F.sum("lines").alias("lines"))
 
 
 REVENUE_BY_ENGLISH_CATEGORY_SQL = CTES + """

@@ -464,10 +464,11 @@ def category_yoy_growth(star: Star) -> DataFrame:
     every year of the purchase span appears for every category, 0 where no lines."""
     products = star.d_products.select("product_id", "category")
     orders = star.f_orders.select("order_id", F.year("purchase_date").alias("purchase_year"))
-    lines = star.f_items.join(orders, "order_id").join(products, "product_id", "left")
-    per = lines.groupBy("category", "purchase_year").agg(
-        F.sum("price").alias("p"), F.sum("freight_value").alias("f"),
-        F.count(F.lit(1)).alias("n"))
+    # Reduced per product first, so a popular one is a row a year when it meets its category.
+    per_product = star.f_items.join(orders, "order_id").groupBy("product_id", "purchase_year").agg(
+        F.sum("price").alias("p"), F.sum("freight_value").alias("f"), F.count(F.lit(1)).alias("n"))
+    per = per_product.join(products, "product_id", "left").groupBy("category", "purchase_year").agg(
+        F.sum("p").alias("p"), F.sum("f").alias("f"), F.sum("n").alias("n"))
     bounds = orders.agg(F.min("purchase_year").alias("y1"), F.max("purchase_year").alias("y2"))
     categories = per.select("category").distinct()
     # Each category row gains the one-row year bounds, then one row per year of the span.

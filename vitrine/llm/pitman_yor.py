@@ -1,19 +1,23 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Words are customers of one restaurant whose dishes are words. When a customer opens a new table,
-its dish is drawn from a model of spelling: restaurants for the next letter, one for each context
-of the three letters before it, sharing parents with shorter contexts. Frequent words are thus
-known as wholes, and rare ones lean on how they are spelt.
+Every word is a context with a restaurant of its own, whose customers are the words that follow
+it. When a customer opens a new table there, it sends a customer to the parent that all contexts
+share: one restaurant for words as such. Its tables in turn draw their dishes from a model of
+spelling: restaurants for the next letter, one for each context of the three letters before it,
+sharing parents with shorter contexts. Frequent pairs and words are thus known as wholes, and
+rare ones lean on how they are spelt.
 
 Seating is sampled by Gibbs sweeps. Each sweep seats every word's customers again, given the
-current spelling model, and then the letters, given the tables that the words sent down. After
-a few sweeps, the predictive probabilities of the following ones are averaged.
+current spelling model, and then the letters, given the tables that the words sent down. The
+sweeps of the burn-in first seat the pairs, given the words. After it, the pairs stay seated, and
+the predictive probabilities of the following sweeps are averaged.
 
-All words not seen in training are one event, "a new word", as in the smoothed word frequencies
-the scores are compared with.
+In the score, all words not seen in training are one event, "a new word", as in the smoothed word
+frequencies it is compared with. What their spelling costs beyond that is reported beside it.
 
-The corpus is read once. Each task replaces words by numbers in blocks of its own, and only the
-distinct words of a block travel: to be counted, and back with their probabilities.
+The corpus is read once. Each task replaces words by numbers in blocks of its own. The distinct
+words and pairs of a block travel to be counted. A pair that occurs once in training adds one
+customer and one table wherever it stands, so only the others travel back.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import mix
@@ -36,7 +40,7 @@ BLOCK_CHARACTERS = 1 << 25
 #: Letters: 0 stands before a word, 1 ends it, 2 is any rare byte, the others are common bytes.
 #: Tables over a letter and three before it have at most LETTERS ** 4 entries.
 LETTERS, CONTEXT = 32, 3
-LETTER_DISCOUNT, LETTER_STRENGTH, WORD_STRENGTH = 0.5, 1.0, 10.0
+LETTER_DISCOUNT, LETTER_STRENGTH, WORD_STRENGTH, PAIR_STRENGTH = 0.5, 1.0, 10.0, 1.0
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 CODED = "block long, id string, held_out boolean, codes binary, word binary, code int, n long"
 
@@ -89,6 +93,37 @@ def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield vocabulary()
 
 
+def word_ids(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every block."""
+    return mix(pd.util.hash_array(np.array(words, dtype=object), categorize=False)).view(np.int64)
+
+
+def pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts.view(np.uint64)) + dishes.view(np.uint64))
+
+
+def in_a_row(texts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a block's texts, whether each is learnt from, and where the texts start.
+
+    Every text ends with the empty word, which is also the context of a first word. So the word
+    before each in the row, and the last one for the first, is its context in any order of texts.
+    """
+    codes = [unpack_codes(c) for c in texts["codes"]]
+    lengths = np.array([len(c) for c in codes], np.int64)
+    return np.concatenate(codes).astype(np.int64), np.repeat(~texts["held_out"].to_numpy(bool), lengths), np.cumsum(lengths) - lengths
+
+
+def block_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """The distinct pairs of neighbouring words in a block, with their counts outside held-out
+    texts."""
+    words = rows[rows["word"].notna()].sort_values("code")
+    ids = word_ids(list(words["word"]))
+    own, learnt, _ = in_a_row(rows[rows["codes"].notna()])
+    pairs, where = np.unique(np.roll(own, 1) * len(ids) + own, return_inverse=True)
+    return pd.DataFrame({"context": ids[pairs // len(ids)], "dish": ids[pairs % len(ids)], "block": rows["block"].iloc[0],
+                         "n": np.bincount(where, learnt).astype(np.int64)})
+
+
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
     """Sample each dish's number of tables.
 
@@ -215,7 +250,9 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
     Returns ``key``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability under smoothed word
-    frequencies) and ``score`` (under the model). Perplexity is 10 ** (-score / n_tokens). Null
+    frequencies), ``score`` (under the model) and ``spelling_score`` (log10 probability of the
+    spelling of words not seen in training, given that they are new). Perplexity is
+    10 ** (-score / n_tokens), or with both scores added if each new word is to count as itself. Null
     texts count as empty and hold only the end. Null keys and repeated rows are scored like any
     other. With nothing to learn from, words are scored by their length alone.
     """
@@ -225,11 +262,44 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
                         F.coalesce(F.col(text), F.lit("")).alias("t"))
     coded = stored(texts.mapInPandas(numbered, CODED), "numbered-texts")
     places = coded.where("word IS NOT NULL").select("block", "word", "code", "n")
-    vocabulary = stored(places.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    totals = vocabulary.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1)),
-                            F.count(F.when(F.col("n") == 2, 1))).first()
-    customers, distinct, once, twice = (int(x or 0) for x in totals)
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+    pair = Window.partitionBy("context", "dish")
+    counted = coded.select("block", "held_out", "codes", "word", "code").groupBy("block") \
+        .applyInPandas(block_pairs, "context long, dish long, block long, n long") \
+        .select("context", "dish", "block", "n", F.sum("n").over(pair).alias("total"),
+                F.min(F.when(F.col("n") > 0, F.col("block"))).over(pair).alias("first"))
+    repeated = stored(counted.where("total > 1 OR total > n"), "repeated-pairs")
+    pairs = repeated.where("total > 1 AND block = first").select("context", "dish", "total")
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(id=word_ids(list(batch["word"])), chance=0.0, pull=0.0)
+
+    def with_tables(words: DataFrame, seated: DataFrame) -> DataFrame:
+        """``words`` with their customers (tables in all contexts) and ``followers`` (tables in
+        their own). Both are their count less the customers who joined a table."""
+        joined = F.col("total") - F.col("tables")
+        sides = F.array(F.struct(F.col("dish").alias("id"), joined.alias("d"), F.lit(0).cast("long").alias("c")),
+                        F.struct(F.col("context").alias("id"), F.lit(0).cast("long").alias("d"), joined.alias("c")))
+        less = seated.select(F.inline(sides)).groupBy("id").agg(F.sum("d").alias("d"), F.sum("c").alias("c"))
+        return stored(words.join(less, "id", "left").select(
+            "word", "id", "n", "chance", "pull", (F.col("n") - F.coalesce("d", F.lit(0))).alias("customers"),
+            (F.col("n") - F.coalesce("c", F.lit(0))).alias("followers")), "vocabulary")
+
+    def frequencies(table: DataFrame, n: str) -> tuple[int, int, int, int]:
+        """The sum of ``n``, and how many rows have any, one and two."""
+        return tuple(int(x or 0) for x in table.agg(
+            F.sum(n), *[F.count(F.when(c, 1)) for c in (F.col(n) > 0, F.col(n) == 1, F.col(n) == 2)]).first())
+
+    def discount_for(once: int, twice: int) -> float:
+        return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+
+    vocabulary = with_tables(places.groupBy("word").agg(F.sum("n").alias("n")).mapInPandas(
+        hashed, "word binary, n long, id long, chance double, pull double"), pairs.withColumn("tables", F.lit(1).cast("long")))
+    tokens, distinct, _, _ = frequencies(vocabulary, "n")
+    in_repeated, _, _, twice = frequencies(pairs, "total")
+    pair_discount = discount_for(tokens - in_repeated, twice)
+    customers, _, once, twice = frequencies(vocabulary, "customers")
+    discount = discount_for(once, twice)
 
     def byte_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -245,10 +315,31 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     for number in range(1, burn_in + samples + 1):
         current = spark.sparkContext.broadcast(sweep.for_words())
 
+        def offered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                chance = current.value.predictive(list(batch["word"]), batch["customers"].to_numpy())
+                yield batch[["word", "id", "n"]].assign(chance=chance, pull=PAIR_STRENGTH + pair_discount * batch["followers"])
+
+        def seated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                contexts, dishes, total, chance, pull = (batch[c].to_numpy() for c in ("context", "dish", "total", "chance", "pull"))
+                tables = seat(total, pull * chance, pair_discount, pair_keys(contexts, dishes))
+                yield batch[["context", "dish", "total"]].assign(tables=tables.astype(np.int64))
+
+        if number <= burn_in:
+            words = stored(vocabulary.mapInPandas(offered, "word binary, id long, n long, chance double, pull double"), "offered-words")
+            chosen = pairs.join(words.select(F.col("id").alias("dish"), "chance"), "dish") \
+                .join(words.select(F.col("id").alias("context"), "pull"), "context")
+            vocabulary = with_tables(words, chosen.mapInPandas(seated, "context long, dish long, total long, tables long"))
+            customers = frequencies(vocabulary, "customers")[0]
+            sweep = replace(sweep, customers=customers)
+            current.destroy()
+            current = spark.sparkContext.broadcast(sweep.for_words())
+
         def letters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 words = list(batch["word"])
-                tables, _ = current.value.seating(words, batch["n"].to_numpy())
+                tables, _ = current.value.seating(words, batch["customers"].to_numpy())
                 owner, code, _ = current.value.spelling.places(words)
                 codes, where = np.unique(code, return_inverse=True)
                 yield pd.DataFrame({"code": np.append(codes, -1), "n": np.append(np.bincount(where, tables[owner]), tables.sum())})
@@ -277,30 +368,47 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     for r in shares:
         kept[r["model"]].spelt_known = r["share"]
     models = spark.sparkContext.broadcast(kept)
-    smooth = customers + 0.5 * (distinct + 1)
+    smooth = tokens + 0.5 * (distinct + 1)
 
     def chances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words, counts = list(batch["word"]), batch["n"].to_numpy()
-            mean = sum(m.predictive(words, counts) for m in models.value) / len(models.value)
-            yield pd.DataFrame({"w": words, "known": counts > 0, "base": np.log10((counts + 0.5) / smooth),
-                                "model": np.log10(np.maximum(mean, 1e-300))})
-
-    priced = vocabulary.mapInPandas(chances, "w binary, known boolean, base double, model double")
-    prices = places.join(priced, F.col("word") == F.col("w")).select(F.col("block").alias("b"), "code", "known", "base", "model")
-
-    def total(texts_of_block: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        values = np.zeros((3, len(words)))
-        values[:, words["code"]] = words["known"], words["base"], words["model"]
-        rows = []
-        for codes in texts_of_block["codes"]:
-            own = unpack_codes(codes)
-            rows.append((len(own), *values[:, own].sum(axis=1)))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-        return out.assign(id=texts_of_block["id"].to_numpy(), held_out=texts_of_block["held_out"].to_numpy())
+            words, known = list(batch["word"]), batch["n"].to_numpy() > 0
+            mean = sum(m.predictive(words, batch["customers"].to_numpy()) for m in models.value) / len(models.value)
+            spelt = sum(m.spelling.chance(words) / max(1 - m.spelt_known, 1e-9) for m in models.value) / len(models.value)
+            yield batch.drop(columns="customers").rename(columns={"word": "w"}).assign(
+                known=known, base=np.log10((batch["n"] + 0.5) / smooth), model=np.maximum(mean, 1e-300),
+                spelling=np.where(known, 0.0, np.log10(np.maximum(spelt, 1e-300))))
+
+    priced = vocabulary.mapInPandas(chances, "w binary, id long, n long, chance double, pull double, followers long, "
+                                             "known boolean, base double, model double, spelling double")
+    prices = places.drop("n").join(priced, F.col("word") == F.col("w")).drop("word", "w").withColumnRenamed("block", "b")
+    returned = repeated.select(F.col("block").alias("b"), "context", "dish", "total")
+
+    def total(texts_of_block: pd.DataFrame, known_of_block: pd.DataFrame) -> pd.DataFrame:
+        words = known_of_block[known_of_block["code"].notna()].sort_values("code")
+        met = known_of_block[known_of_block["code"].isna()]
+        own, learnt, starts = in_a_row(texts_of_block)
+        before = np.roll(own, 1)
+        places_of_pairs, where = np.unique(before * len(words) + own, return_inverse=True)
+        # Customers who count for the pair itself, each table less a discount.
+        held = np.bincount(where, learnt) * (1 - pair_discount)
+        ids = words["id"].to_numpy(np.int64)
+        order = np.argsort(ids)
+        contexts, dishes, n = (met[c].to_numpy(np.int64) for c in ("context", "dish", "total"))
+        left, right = (order[np.searchsorted(ids, x, sorter=order)] for x in (contexts, dishes))
+        tables = seat(n, words["pull"].to_numpy()[left] * words["chance"].to_numpy()[right], pair_discount, pair_keys(contexts, dishes))
+        held[np.searchsorted(places_of_pairs, left * len(words) + right)] = n - pair_discount * tables
+        new = PAIR_STRENGTH + pair_discount * words["followers"].to_numpy(float)
+        chance = (held[where] + new[before] * words["model"].to_numpy()[own]) / (PAIR_STRENGTH + words["n"].to_numpy(float)[before])
+        sums = {name: np.add.reduceat(values, starts) for name, values in (
+            ("n_known", words["known"].to_numpy(float)[own]), ("base_score", words["base"].to_numpy()[own]),
+            ("score", np.log10(np.maximum(chance, 1e-300))), ("spelling_score", words["spelling"].to_numpy()[own]))}
+        return pd.DataFrame({"id": texts_of_block["id"].to_numpy(), "held_out": texts_of_block["held_out"].to_numpy(),
+                             "n_tokens": np.diff(np.append(starts, len(own))), **sums})
 
     scored = coded.where("codes IS NOT NULL").select("block", "id", "held_out", "codes").groupBy("block") \
-        .cogroup(prices.groupBy("b")) \
-        .applyInPandas(total, "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        .cogroup(prices.unionByName(returned, allowMissingColumns=True).groupBy("b")) \
+        .applyInPandas(total, "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+                              "spelling_score double")
     return scored.select(F.col("id").cast(docs.schema[key].dataType).alias(key), "held_out", "n_tokens", "n_known",
-                         F.lit(customers).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "spelling_score")

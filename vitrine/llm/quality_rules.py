@@ -2,10 +2,14 @@
 
 Each text becomes a vector of transformed statistics. For each group of documents (language and
 source) the minimum-covariance-determinant method estimates the centre and covariance of its
-ordinary majority: starting from medians, it repeatedly keeps the part of the group nearest to
-the current centre and re-estimates from that part, which never raises the determinant. A
+ordinary majority: starting from medians, it repeatedly keeps the half of the group nearest to
+the current centre and re-estimates from that half, which never raises the determinant. A
 document far from its group's centre by Mahalanobis distance is rejected.
 
+Documents with equal statistics count once in the estimates, so that copies of one text can't
+become the majority. Groups too small for an estimate of their own are judged by that of their
+language.
+
 All steps are column expressions and aggregations. The estimates are one row per group; the
 covariance is factored by Cholesky's formulas written as columns.
 """
@@ -30,6 +34,8 @@ MAX_REPEATED_PERCENT = 30
 #: Standard deviations below which a statistic's spread within a group is not trusted.
 SPREAD_FLOOR = (0.08, 0.04, 0.12, 0.06, 0.06)
 DIMENSIONS = len(SPREAD_FLOOR)
+#: Different vectors that a group needs for an estimate of its own: ten for each dimension.
+SMALLEST_GROUP = 10 * DIMENSIONS
 
 
 def chi_square_quantile(dimensions: int, sigmas: float) -> float:
@@ -87,7 +93,7 @@ def _moments(points: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _same_group(keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"e_{k}")) for k in keys])
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"e_{k}")) for k in keys], F.lit(True))
 
 
 def _renamed(estimates: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,7 +111,7 @@ def _distances(points: DataFrame, estimates: DataFrame, keys: list[str], also: t
                          reduce(add, [F.col(f"z{i}") ** 2 for i in range(DIMENSIONS)]).alias("d"))
 
 
-def robust_estimates(points: DataFrame, keys: list[str], core: float = 0.75, settled: float = 0.01) -> DataFrame:
+def robust_estimates(points: DataFrame, keys: list[str], core: float = 0.5, settled: float = 0.01) -> DataFrame:
     """Minimum-covariance-determinant estimates per group, with ``stretch``, the factor that
     makes distances comparable to a chi-square variable.
 
@@ -135,6 +141,24 @@ def robust_estimates(points: DataFrame, keys: list[str], core: float = 0.75, set
                   "robust-estimates")
 
 
+def estimates_by_group(points: DataFrame, group: list[str]) -> DataFrame:
+    """The estimate that each group is judged by: its own, or for a small group that of all
+    groups that differ from it in the last key only."""
+    *wider, last = group
+    points = stored(points.distinct(), "quality-vectors")
+    axes = [c for c in points.columns if c not in group]
+    sizes = stored(points.groupBy(*group).agg((F.count(F.lit(1)) < SMALLEST_GROUP).alias("pooled")), "group-sizes")
+    own = points.join(_renamed(sizes.where("NOT pooled"), group), _same_group(group), "left_semi").withColumn("pooled", F.lit(False))
+    needed = _renamed(sizes.where("pooled").select(*wider, "pooled").distinct(), wider)
+    together = points.join(needed, _same_group(wider), "left_semi") \
+        .select(*wider, F.lit(None).cast(points.schema[last].dataType).alias(last), *axes).distinct().withColumn("pooled", F.lit(True))
+    keys = [*group, "pooled"]
+    estimates = _renamed(robust_estimates(stored(own.unionByName(together), "quality-vectors"), keys), keys)
+    wanted = sizes.withColumn("key", F.when(~F.col("pooled"), F.col(last)))
+    same = _same_group([*wider, "pooled"]) & F.col("key").eqNullSafe(F.col(f"e_{last}"))
+    return wanted.join(estimates, same).drop("key", "pooled", *[f"e_{k}" for k in keys])
+
+
 def screen(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("lang", "source"),
            sigmas: float = 5.0, keep: list[str] | None = None) -> DataFrame:
     """Judge every document.
@@ -154,7 +178,7 @@ def screen(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("lang",
     axes = [f"x{i}" for i in range(DIMENSIONS)]
     table = stored(measured.select(row.alias("row"), *[F.col(f"row.`{k}`").alias(g) for k, g in zip(keys, group)],
                                    *numbers, *axes), "quality-statistics")
-    estimates = robust_estimates(table.where(~F.col("base_failed")).select(*group, *axes), group)
+    estimates = estimates_by_group(table.where(~F.col("base_failed")).select(*group, *axes), group)
     judged = _distances(table, estimates, group, also=("stretch",))
     distance = F.when(~F.col("base_failed"), F.col("d") / F.col("stretch"))
     limit = chi_square_quantile(DIMENSIONS, sigmas)

@@ -4,15 +4,16 @@ Known shapes (assignments to password-like names, access key ids, long hexadecim
 always reported. Other unbroken runs of letters and digits are candidates. Each gets an encoding
 by its alphabet and three tests of how close it is to uniform random characters:
 
-- alphabet: chi-squared statistic of the character counts;
-- runs: changes between the lower and upper half of the alphabet;
+- alphabet: how often two of its characters are equal;
+- runs: changes between kinds of characters (capitals, small letters, digits; in numbers, low and
+  high digits);
 - serial correlation of neighbouring characters.
 
-Ordinary identifiers deviate from randomness by at least a known margin. Each test asks whether
-the string deviates less than that, so a small p-value speaks for a secret, and longer strings
-can give stronger evidence. A candidate's p-value is the largest of the three. The p-values of
-the whole corpus are then cut by the Benjamini-Hochberg rule within each class of lengths, which
-bounds the expected share of ordinary strings among those reported.
+What ordinary strings score is learnt from the corpus, for each encoding and class of lengths. The
+three results are combined with the weights that best tell such strings from random ones, and the
+p-value is the chance that an ordinary string comes as close to random. The p-values of the whole
+corpus are then cut by the Benjamini-Hochberg rule within each class of lengths, which bounds the
+expected share of ordinary strings among those reported.
 
 Everything runs as column expressions and aggregations.
 """
@@ -20,11 +21,14 @@ Everything runs as column expressions and aggregations.
 from __future__ import annotations
 
 from functools import reduce
+from math import erfc
 from operator import add, or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.storage import stored
 from vitrine.llm.text_columns import let
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -39,14 +43,22 @@ ENCODINGS = (
     ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("lower36", "^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("upper36", "^[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("base62", "^[A-Za-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
-#: How far ordinary strings are from uniform: excess of the summed squared shares, times the
-#: alphabet's size; deviation of the share of half changes from 1/2; correlation.
-UNEVENNESS, RUN_MARGIN, CORRELATION_MARGIN = 1.5, 0.35, 0.6
+#: What ordinary strings are taken to score before any are seen, and how many seen ones that weighs
+#: as much as: equal pairs beyond those of random strings, changes of kind as a share of theirs,
+#: correlation; and the standard deviations.
+ORDINARY, ORDINARY_SPREAD, ORDINARY_WEIGHT = (0.035, 0.4, 0.45), (0.02, 0.08, 0.15), 10
+#: Strings whose three results are this near to random ones (99 % of those are) teach nothing about
+#: ordinary strings: the chi-squared quantile for three results.
+NEAR_RANDOM = 11.34
 LENGTH_CLASSES = (24, 32, 48, 64, 128)
-#: p-values are compared in steps of a twentieth of a power of ten.
-STEPS_PER_DECADE = 20
+#: Distances from ordinary strings are compared in steps of a twentieth of a standard deviation.
+STEPS = 20
+#: Neighbours that are a change of kind, by the letters of ``_kinds``. A small letter after a capital
+#: goes on with a word, and a separator divides words, so neither counts.
+CHANGES = ("aA", "ad", "Ad", "da", "dA", "lh", "hl")
 KINDS = ("assign", "access", "hex", "random")
 Span = "array<struct<start:int,end:int,kind:int,value:string>>"
 
@@ -79,76 +91,109 @@ def known_shapes(text: Column) -> Column:
         spans(text, LONG_HEX, "hex"))
 
 
-def _normal_tail(z: Column) -> Column:
-    """The normal distribution function at ``z`` (Abramowitz and Stegun 7.1.26)."""
-    def upper(x: Column) -> Column:
-        series = F.aggregate(F.array(*[F.lit(c) for c in (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592)]),
-                             F.lit(0.0), lambda total, c: (total + c) / (1 + 0.3275911 * x))
-        return 0.5 * series * F.exp(-x * x)
+def _kinds(alphabet: str) -> str:
+    """The kind of each character of an alphabet, as one letter."""
+    if alphabet.isdigit():
+        return "".join("l" if c < "5" else "h" for c in alphabet)
+    return "".join("d" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "+" for c in alphabet)
 
-    return let(z, lambda v: let(F.abs(v) / 2 ** 0.5, lambda x: F.when(v <= 0, upper(x)).otherwise(1 - upper(x))))
 
+def _random_changes(alphabet: str) -> float:
+    """The share of neighbours in a random string that are a change of kind."""
+    kinds = _kinds(alphabet)
+    return sum(kinds.count(a) * kinds.count(b) for a, b in CHANGES) / len(kinds) ** 2
 
-def _least_evidence(codes: Column, k: Column) -> Column:
-    """The largest p-value of the three tests, for places ``codes`` in an alphabet of ``k``."""
-    n = F.size(codes)
-    counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c)))
-    squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * c)
-    shift = UNEVENNESS * n
-    alphabet = (k * squares / n - n - (k - 1) - shift) / F.sqrt(2 * (k - 1 + 2 * shift))
 
-    def neighbours(pairs: Column) -> Column:
-        changes = F.size(F.filter(pairs, lambda p: (p["a"] < k / 2) != (p["b"] < k / 2)))
-        runs = (F.abs(changes / (n - 1) - 0.5) - RUN_MARGIN) * 2 * F.sqrt(n - 1.0)
-        product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - (k - 1) / 2) * (p["b"] - (k - 1) / 2))
-        serial = (F.abs(product / (n - 1) / ((k * k - 1) / 12)) - CORRELATION_MARGIN) * F.sqrt(n - 1.0)
-        return F.greatest(alphabet, runs, serial)
+def randomness(value: Column) -> Column:
+    """The results of the three tests (``x0`` to ``x2``) with the string's ``encoding``, its class of
+    lengths ``size`` and whether it is ``near`` random. Null for strings that are
+    neither digits alone nor hold both digits and letters; they aren't tested."""
+    encoding = reduce(lambda rest, i: F.when(value.rlike(ENCODINGS[i][1]), F.lit(i)).otherwise(rest),
+                      reversed(range(len(ENCODINGS) - 1)), F.lit(len(ENCODINGS) - 1))
+
+    def of(values: list) -> Column:
+        return F.array(*[F.lit(v) for v in values])
+
+    def tested(e: Column) -> Column:
+        alphabet, kinds = F.get(of([a for _, _, a in ENCODINGS]), e), F.get(of([_kinds(a) for _, _, a in ENCODINGS]), e)
+        k, changes = F.length(alphabet), F.get(of([_random_changes(a) for _, _, a in ENCODINGS]), e)
+        plain = F.translate(value, "-_", "+/")
+        places = F.transform(F.sequence(F.lit(1), F.length(plain)),
+                             lambda i: F.instr(alphabet, F.substring(plain, i, F.lit(1))))
 
-    pairs = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.struct(
-        F.get(codes, i - 1).alias("a"), F.get(codes, i).alias("b")))
-    # The p-value rises with the statistic, so the largest statistic has the largest p-value.
-    return _normal_tail(let(pairs, neighbours))
+        def results(codes: Column) -> Column:
+            n = F.size(codes)
+            equal = F.aggregate(F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c))),
+                                F.lit(0.0), lambda total, c: total + c * (c - 1)) / (n * (n - 1))
+            pairs = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.struct(
+                F.get(codes, i - 1).alias("a"), F.get(codes, i).alias("b")))
+            changed = F.size(F.filter(pairs, lambda p: F.concat(
+                F.substring(kinds, p["a"], F.lit(1)), F.substring(kinds, p["b"], F.lit(1))).isin(*CHANGES))) / (n - 1)
+            product = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - (k + 1) / 2) * (p["b"] - (k + 1) / 2))
+            return F.struct(equal.alias("x0"), changed.alias("x1"), (product / (n - 1) / ((k * k - 1) / 12)).alias("x2"), n.alias("n"))
 
+        def described(x: Column) -> Column:
+            n = x["n"]
+            far = (x["x0"] - 1 / k) ** 2 * k * k * n * (n - 1) / (2 * (k - 1)) \
+                + (x["x1"] - changes) ** 2 * (n - 1) / (changes * (1 - changes)) + x["x2"] ** 2 * (n - 1)
+            size = reduce(add, [(n >= c).cast("int") for c in LENGTH_CLASSES])
+            return F.struct(e.alias("encoding"), size.alias("size"), x["x0"].alias("x0"), x["x1"].alias("x1"),
+                            x["x2"].alias("x2"), (far <= NEAR_RANDOM).alias("near"))
 
-def randomness(value: Column) -> Column:
-    """The p-value of ``value`` against "deviates from random as ordinary strings do"."""
-    plain = F.translate(value, "-_", "+/")
-    inferred = reduce(lambda rest, e: F.when(value.rlike(e[1]), F.lit(e[2])).otherwise(rest),
-                      reversed(ENCODINGS[:-1]), F.lit(ENCODINGS[-1][2]))
+        return let(let(places, results), described)
 
-    def tested(alphabet: Column) -> Column:
-        places = F.transform(F.sequence(F.lit(1), F.length(plain)),
-                             lambda i: F.instr(alphabet, F.substring(plain, i, F.lit(1))) - 1)
-        return let(places, lambda codes: _least_evidence(codes, F.length(alphabet)))
-
-    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), let(inferred, tested)).otherwise(F.lit(1.0))
+    return F.when(value.rlike("[0-9]") & (value.rlike("[A-Za-z]") | value.rlike(ENCODINGS[0][1])), let(encoding, tested))
 
 
 def _measured(docs: DataFrame, text: str) -> DataFrame:
-    """``row``, the known spans and the other candidates with a step for their p-value: the
-    larger the step, the smaller the p-value."""
+    """``row``, the known spans and the other candidates with their test results."""
     t = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.struct("*").alias("row"), t.alias("t")).select(
         "row", "t", known_shapes(F.col("t")).alias("known"), spans(F.col("t"), CANDIDATE, "random").alias("other"))
     fresh = F.filter("other", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-
-    def graded(s: Column) -> Column:
-        step = F.floor(-STEPS_PER_DECADE * F.log10(F.greatest(randomness(s["value"]), F.lit(1e-12))))
-        size = reduce(add, [(F.length(s["value"]) >= c).cast("int") for c in LENGTH_CLASSES])
-        return F.struct(s.alias("span"), size.alias("size"), step.cast("int").alias("step"))
-
-    return found.select("row", "t", "known", F.transform(fresh, graded).alias("graded"))
+    return found.select("row", "t", "known", F.transform(fresh, lambda s: F.struct(
+        s.alias("span"), randomness(s["value"]).alias("m"))).alias("graded"))
+
+
+def _weights(tested: DataFrame) -> list[list[float]]:
+    """For each encoding and class of lengths: the weights of the three results and a constant that
+    give the distance from ordinary strings towards random ones, in standard deviations."""
+    axes = ("x0", "x1", "x2")
+    seen = {(r["encoding"], r["size"]): r for r in tested.where("NOT near").groupBy("encoding", "size").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(x).alias(x) for x in axes],
+        *[F.covar_pop(x, y).alias(x + y) for x in axes for y in axes]).collect()}
+    weights = []
+    for e, (_, _, alphabet) in enumerate(ENCODINGS):
+        random = np.array([1 / len(alphabet), _random_changes(alphabet), 0.0])
+        expected = np.array([random[0] + ORDINARY[0], random[1] * ORDINARY[1], ORDINARY[2]])
+        for size in range(len(LENGTH_CLASSES) + 1):
+            mean, spread = expected, np.diag(np.square(ORDINARY_SPREAD))
+            if r := seen.get((e, size)):
+                own, share = np.array([r[x] for x in axes]), r["n"] / (r["n"] + ORDINARY_WEIGHT)
+                mean = share * own + (1 - share) * expected
+                spread = share * np.array([[r[x + y] for y in axes] for x in axes]) + (1 - share) * spread \
+                    + share * (1 - share) * np.outer(own - expected, own - expected)
+            w = np.linalg.solve(spread, random - mean)
+            w /= np.sqrt(w @ spread @ w)
+            weights.append([*map(float, w), float(-w @ mean)])
+    return weights
+
+
+def _step(m: Column, weights: list[list[float]]) -> Column:
+    """A tested string's distance from ordinary ones, in steps."""
+    w = F.get(F.array(*[F.array(*[F.lit(x) for x in row]) for row in weights]), m["encoding"] * (len(LENGTH_CLASSES) + 1) + m["size"])
+    return F.floor(STEPS * (w[0] * m["x0"] + w[1] * m["x1"] + w[2] * m["x2"] + w[3])).cast("int")
 
 
 def accepted_steps(counts: dict[int, dict[int, int]], false_share: float) -> dict[int, int]:
     """The Benjamini-Hochberg cut per length class: the smallest step whose strings may be
-    reported, given how many candidates reached each step."""
+    reported, given how many tested strings reached each step."""
     cuts = {}
     for size, steps in counts.items():
         total, reached = sum(steps.values()), 0
         for step in sorted(steps, reverse=True):
             reached += steps[step]
-            if 10 ** (-step / STEPS_PER_DECADE) <= false_share * reached / total:
+            if erfc(step / STEPS / 2 ** 0.5) / 2 <= false_share * reached / total:
                 cuts[size] = step
     return cuts
 
@@ -160,16 +205,19 @@ def scan(docs: DataFrame, text: str = "text", false_share: float = 0.05) -> Data
     (spans of known shapes) and ``spans`` (those and the random strings), each sorted by start,
     then kind. Spans are code points, end exclusive. Texts without secrets have empty lists.
     ``false_share`` bounds the expected share of ordinary strings among the random ones. Only
-    counts per length class and p-value step reach the driver.
+    moments and counts per encoding, length class and step reach the driver.
     """
     measured = _measured(docs, text)
-    seen = measured.select(F.explode("graded").alias("g")).groupBy("g.size", "g.step").count().collect()
+    tested = stored(measured.select(F.explode("graded.m").alias("m")).where("m IS NOT NULL").select("m.*"), "tested-strings")
+    weights = _weights(tested)
+    results = F.struct("encoding", "size", "x0", "x1", "x2")
+    seen = tested.groupBy("size", _step(results, weights).alias("step")).count().collect()
     counts: dict[int, dict[int, int]] = {}
     for r in seen:
         counts.setdefault(r["size"], {})[r["step"]] = r["count"]
     cuts = accepted_steps(counts, false_share)
     random = F.transform(F.filter("graded", lambda g: reduce(
-        or_, [(g["size"] == size) & (g["step"] >= step) for size, step in cuts.items()], F.lit(False))), lambda g: g["span"])
+        or_, [(g["m"]["size"] == size) & (_step(g["m"], weights) >= step) for size, step in cuts.items()], F.lit(False))), lambda g: g["span"])
     return measured.select("row", "t", _in_order(F.col("known")).alias("known"),
                            _in_order(F.concat("known", random)).alias("spans"))
 

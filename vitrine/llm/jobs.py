@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (
     curve_packing,
+    filter_audit,
     license_scan,
     piece_encoding,
     pitman_yor,
     quality_rules,
     rule_classifier,
     secret_scan,
+    sharding,
     similarity_join,
     token_files,
     vector_search,
@@ -105,3 +107,15 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Log probabilities of all documents, learnt from four fifths of them."""
     return pitman_yor.score(table(spark, source, "documents"), held_out=fold("doc_id") == 1)
+
+
+def document_shards(spark: SparkSession, source: str) -> DataFrame:
+    """All documents dealt into 16 shards of nearly equal bytes, tokens and rows."""
+    dealt = sharding.assign(table(spark, source, "documents"), shards=16, keep=["doc_id"])
+    return dealt.select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def filter_costs(spark: SparkSession, source: str) -> DataFrame:
+    """What five text filters remove in each language, for every order of the filters."""
+    return filter_audit.audit(filter_audit.survivors(table(spark, source, "documents"), table(spark, source, "labels")))

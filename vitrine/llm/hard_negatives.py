@@ -106,7 +106,8 @@ def _search(index: _Index, queries: DataFrame, k: int, alike: bool) -> DataFrame
         for batch in batches:
             if len(batch):
                 search, rows = searched(batch), np.arange(len(batch))
-                held = split.may_hold(search.to_points(split, rows), *search.ring(rows))
+                to_points, ring = search.to_points(split, rows), search.ring(rows)
+                held = np.array([split.may_hold(j, to_points, *ring) for j in range(len(split.points))]).T
                 yield batch.assign(branches=[np.flatnonzero(h) for h in held])
 
     def meet(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-FANOUT, LEAF_ROWS = 16, 64
+FANOUT, LEAF_ROWS = 16, 256
 
 
 def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
@@ -36,14 +36,13 @@ class Split:
     low: np.ndarray
     high: np.ndarray
 
-    def may_hold(self, to_points: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """For each query and branch, whether the branch can hold a vector between ``near`` and ``far``
-        of the query. ``to_points`` are the queries' distances to the split points."""
+    def may_hold(self, branch: int, to_points: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """For each query, whether ``branch`` can hold a vector between ``near`` and ``far`` of the
+        query. ``to_points`` are the queries' distances to the split points."""
         slack = 1e-6 * (1 + np.abs(self.points).max())  # for rounding in the distances
         near, far = near[:, None], far[:, None]
-        least = np.maximum(near - to_points, to_points - far) - slack
-        most = to_points + far + slack
-        return np.all((least[:, :, None] <= self.high) & (most[:, :, None] >= self.low), axis=1)
+        least, most = np.maximum(near - to_points, to_points - far) - slack, to_points + far + slack
+        return ((least <= self.high[:, branch]) & (most >= self.low[:, branch])).all(axis=1)
 
 
 @dataclass
@@ -113,14 +112,17 @@ class Search:
         near, _ = self.ring(rows)
         # Branches whose split point lies closest to the inner edge of the rings come first.
         for j in np.abs(to_points - near[:, None]).mean(axis=0).argsort():
-            held = tree.split.may_hold(to_points, *self.ring(rows))[:, j]
+            held = tree.split.may_hold(j, to_points, *self.ring(rows))
             if held.any():
                 self.visit(tree.children[j], rows[held])
 
     def compare(self, leaf: Leaf, rows: np.ndarray) -> None:
         scores = self.vectors[rows] @ leaf.vectors.T
         fits = (self.labels[rows, None] == leaf.labels) == self.alike
-        fits &= (self.ids[rows, None] != leaf.ids) & (scores >= self.low[rows, None]) & (scores <= self.high[rows, None])
+        least = np.maximum(self.low[rows], self.scores[rows, -1])
+        fits &= (self.ids[rows, None] != leaf.ids) & (scores >= least[:, None]) & (scores <= self.high[rows, None])
+        better = fits.any(axis=1)
+        rows, scores, fits = rows[better], scores[better], fits[better]
         scores = np.hstack([self.scores[rows], np.where(fits, scores, -np.inf)])
         found = np.hstack([self.found[rows], np.where(fits, leaf.ids, np.iinfo(np.int64).max)])
         best = np.lexsort((found, -scores), axis=-1)[:, :self.scores.shape[1]]

@@ -1,14 +1,8 @@
-"""Publishing Parquet tables so readers see complete sets, and upserting into them.
+"""Storing sets of Parquet tables that readers see only when complete.
 
-A dataset is a folder holding versioned table folders and a ``_manifests`` folder. Each run
-writes its tables into a new version folder and, only after every table is written, adds a
-manifest naming the files of the set. Readers take the newest manifest, so a run stopped
-half-way leaves the previous set in force, and a rerun publishes a complete new one. Nothing
-is ever deleted; old versions can be expired by the storage's own retention.
-
-Upserts keep a table hash-bucketed on its key. A merge rewrites only the buckets that the
-incoming rows touch and publishes a manifest that points the other buckets at their
-existing files.
+Every run writes its tables into a folder of its own. Once all are written, the folder's path goes
+into the ``published`` log beside the runs. A run stopped half-way is not in the log, so readers keep
+the set before it. Nothing is ever deleted; old runs can be expired by the storage's own retention.
 """
 
 from __future__ import annotations
@@ -17,176 +11,46 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-MANIFEST_SCHEMA = "table_name string, path string, batch_id bigint"
-
-
-def new_version() -> str:
-    """A version name that sorts by creation time."""
-    return f"v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
-
-
-def _write_manifest(spark: SparkSession, root: str, version: str,
-                    entries: list[tuple[str, str]], batch_id: int | None = None) -> None:
-    rows = [(name, path, batch_id) for name, path in entries]
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_manifests/{version}")
 
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                   partition_by: dict[str, list[str]] | None = None,
-                   batch_id: int | None = None,
-                   read_back: bool = True) -> dict[str, DataFrame]:
-    """Write every table of ``tables`` into a new version under ``root``, then publish them
-    together. Returns the tables read back from the stored files. ``batch_id`` tags the
-    set with the streaming micro-batch that produced it."""
-    version = new_version()
+                   partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Write ``tables`` as one set under ``root`` and publish it. Returns the stored tables."""
+    # The name sorts by time.
+    run = f"{root}/run-{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
 
-    def write(name: str, df: DataFrame) -> tuple[str, str]:
-        path = f"{root}/{name}/{version}"
-        parts = (partition_by or {}).get(name)
-        if parts:
-            df.sortWithinPartitions(*parts).write.mode("errorifexists").partitionBy(
-                *parts).parquet(path)
-        else:
-            df.write.mode("errorifexists").parquet(path)
-        return name, path
+    def write(name: str) -> None:
+        parts = (partition_by or {}).get(name, [])
+        ordered = tables[name].sortWithinPartitions(*parts) if parts else tables[name]
+        ordered.write.partitionBy(*parts).parquet(f"{run}/{name}")
 
-    # The tables are independent Spark jobs; submitting them together lets the scheduler
-    # fill the cluster with all of them instead of one small table at a time.
+    # The tables are independent Spark jobs; submitted together they fill the cluster.
     with ThreadPoolExecutor(max_workers=min(8, max(1, len(tables)))) as pool:
-        entries = list(pool.map(lambda item: write(*item), tables.items()))
-    _write_manifest(spark, root, version, entries, batch_id)
-    if not read_back:
-        return {}
-    paths = dict(entries)
-    return {name: spark.read.parquet(paths[name]) for name in tables}
-
-
-def has_published(spark: SparkSession, root: str) -> bool:
-    """Whether any set of tables has been published under ``root``. A storage error is raised,
-    never taken for "nothing there"."""
-    return bool(_manifest_versions(spark, root))
-
-
-def _manifest_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of the complete manifests under ``root``, oldest first. Only the folder names are
-    listed; a manifest is complete once its write committed (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/_manifests")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
+        list(pool.map(write, tables))
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").text(f"{root}/published")
+    return {name: spark.read.parquet(f"{run}/{name}") for name in tables}
+
+
+def published_runs(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all complete sets under ``root``, oldest first; none if nothing was published."""
+    try:
+        return sorted(row.value for row in spark.read.text(f"{root}/published").collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    names = []
-    for status in fs.listStatus(folder):
-        path = status.getPath()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            names.append(path.getName())
-    return sorted(names)
-
-
-def _read_manifest(spark: SparkSession, root: str, version: str):
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/_manifests/{version}").collect()
-
-
-def latest_manifest(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Table name to its file folders, from the newest complete manifest under ``root``."""
-    versions = _manifest_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no published tables under {root}")
-    out: dict[str, list[str]] = {}
-    for row in _read_manifest(spark, root, versions[-1]):
-        out.setdefault(row["table_name"], []).append(row["path"])
-    return out
-
-
-def published_batch(spark: SparkSession, root: str) -> int | None:
-    """The micro-batch id recorded by the newest manifest under ``root`` (batch ids grow with
-    versions), or None when nothing was published by a stream yet."""
-    versions = _manifest_versions(spark, root)
-    if not versions:
-        return None
-    return max((r["batch_id"] for r in _read_manifest(spark, root, versions[-1])
-                if r["batch_id"] is not None), default=None)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of table ``name`` under ``root``."""
-    return spark.read.parquet(*latest_manifest(spark, root)[name])
-
-
-def bucket_of(key: str, buckets: int) -> F.Column:
-    """Stable hash bucket of a key column."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _write_buckets(df: DataFrame, key: str, path: str, files_per_bucket: int) -> None:
-    """Write rows carrying a ``bucket`` column into one folder per bucket. Each bucket is
-    spread over ``files_per_bucket`` writers by a second hash of the key, so a large bucket
-    is not written by a single task."""
-    sub = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(files_per_bucket))
-    df.repartition("bucket", sub).write.mode("errorifexists").partitionBy("bucket").parquet(path)
-
-
-def publish_bucketed(spark: SparkSession, root: str, name: str, df: DataFrame, key: str,
-                     buckets: int, files_per_bucket: int = 4) -> DataFrame:
-    """Write ``df`` as a new table hash-bucketed on ``key`` and publish it."""
-    version = new_version()
-    path = f"{root}/{name}/{version}"
-    keyed = df.withColumn("bucket", bucket_of(key, buckets))
-    _write_buckets(keyed, key, path, files_per_bucket)
-    # Only buckets holding rows have a folder; their ids are at most ``buckets`` integers.
-    present = sorted(r["bucket"] for r in spark.read.parquet(path).select("bucket")
-                     .distinct().collect())
-    entries = [(name, f"{path}/bucket={b}") for b in present]
-    if not entries:
-        entries = [(name, path)]
-    _write_manifest(spark, root, version, entries)
-    return read_published(spark, root, name)
-
-
-def _bucket_paths(paths: list[str]) -> dict[int, str]:
-    return {int(p.rsplit("bucket=", 1)[1]): p for p in paths}
+    """Table ``name`` of the newest complete set under ``root``."""
+    runs = published_runs(spark, root)
+    if not runs:
+        raise FileNotFoundError(f"no published tables under {root}")
+    return spark.read.parquet(f"{runs[-1]}/{name}")
 
 
-def upsert_latest(spark: SparkSession, root: str, name: str, updates: DataFrame, key: str,
-                  order: str, buckets: int, batch_id: int | None = None,
-                  files_per_bucket: int = 4) -> int:
-    """Merge ``updates`` into the bucketed table ``name``: for each key keep the row with the
-    largest ``order`` value, never replacing a stored row by an older one. Only buckets with
-    effective changes are rewritten. Returns the number of changed keys (0 means nothing was
-    written and the table is unchanged)."""
-    manifest = latest_manifest(spark, root)
-    paths = _bucket_paths(manifest[name])
-    stored = spark.read.parquet(*paths.values())
-    cols = stored.columns
-    latest = (updates.groupBy(key).agg(F.max(F.struct(order, *[c for c in cols if c not in (key, order)]))
-                                       .alias("_r"))
-              .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols if c != key])
-              .select(*cols))
-    seen = stored.select(key, F.col(order).alias("_stored"))
-    changes = (latest.join(seen, key, "left")
-               .where(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
-               .drop("_stored").withColumn("bucket", bucket_of(key, buckets)))
-    # Changed keys per touched bucket: at most ``buckets`` rows reach the driver.
-    per_bucket = {r["bucket"]: r["n"] for r in
-                  changes.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    touched = sorted(per_bucket)
-    if not touched:
-        return 0
-    old = [paths[b] for b in touched if b in paths]
-    kept = (spark.read.parquet(*old).join(changes.select(key), key, "left_anti")
-            .withColumn("bucket", bucket_of(key, buckets))) if old else None
-    rewritten = changes if kept is None else kept.unionByName(changes)
-    version = new_version()
-    path = f"{root}/{name}/{version}"
-    _write_buckets(rewritten, key, path, files_per_bucket)
-    new_paths = dict(paths)
-    for b in touched:
-        new_paths[b] = f"{path}/bucket={b}"
-    changed = sum(per_bucket.values())
-    _write_manifest(spark, root, version, [(name, p) for _, p in sorted(new_paths.items())],
-                    batch_id)
-    return changed
+def read_all_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of table ``name`` in every complete set under ``root``."""
+    return spark.read.parquet(*[f"{run}/{name}" for run in published_runs(spark, root)])

@@ -1,67 +1,73 @@
-"""Publishing sets of tables and upserting into a bucketed table."""
+"""Publishing sets of tables, tables that grow by batches, and summaries corrected by batches."""
 
 from __future__ import annotations
 
 from datetime import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
-from vitrine.sources.tables import (
-    latest_manifest,
-    publish_bucketed,
-    publish_tables,
-    read_published,
-    upsert_latest,
-)
+from vitrine.operators.corrections import Summary
+from vitrine.operators.star import build_orders
+from vitrine.plans.refresh import incremental_order_merge, merge_order_snapshots, merged_orders
+from vitrine.sources.extracts import load_extracts
+from vitrine.sources.tables import append_batch, publish_tables, read_batches, read_published
 
 
 def test_a_set_is_visible_only_once_fully_published(spark, tmp_path):
     root = str(tmp_path / "set")
     publish_tables(spark, root, {"a": spark.range(3), "b": spark.range(5)})
     # A run that wrote a table but never published leaves the previous set in force.
-    spark.range(100).write.parquet(f"{root}/a/v99999999999999-unpublished")
+    spark.range(100).write.parquet(f"{root}/run-99999999999999-stopped/a")
     assert read_published(spark, root, "a").count() == 3
     publish_tables(spark, root, {"a": spark.range(7), "b": spark.range(1)})
     assert read_published(spark, root, "a").count() == 7
     assert read_published(spark, root, "b").count() == 1
 
 
-def test_upsert_keeps_the_newest_row_and_a_repeat_changes_nothing(spark, tmp_path):
-    root = str(tmp_path / "merge")
-    schema = "k string, v string, ts timestamp_ntz"
-    first = spark.createDataFrame([("a", "old", dt(2024, 1, 1)), ("b", "b1", dt(2024, 1, 1))],
-                                  schema)
-    publish_bucketed(spark, root, "t", first, "k", 4)
-    update = spark.createDataFrame([("a", "new", dt(2024, 2, 1)), ("b", "stale", dt(2023, 1, 1)),
-                                    ("c", "c1", dt(2024, 1, 5))], schema)
-    assert upsert_latest(spark, root, "t", update, "k", "ts", 4) == 2
-    got = {r["k"]: r["v"] for r in read_published(spark, root, "t").collect()}
-    assert got == {"a": "new", "b": "b1", "c": "c1"}
-    before = latest_manifest(spark, root)
-    assert upsert_latest(spark, root, "t", update, "k", "ts", 4) == 0
-    assert latest_manifest(spark, root) == before
+def test_nothing_published_is_an_error_and_no_batches_are_an_empty_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path / "none"), "a")
+    assert read_batches(spark, str(tmp_path / "none"), "id bigint").count() == 0
+
+
+def test_batches_without_rows_leave_a_readable_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    append_batch(spark.range(0), path, 0)
+    assert read_batches(spark, path, "id bigint").count() == 0
+    append_batch(spark.range(2), path, 1)
+    assert sorted(map(tuple, read_batches(spark, path, "id bigint").collect())) == [(0, 1), (1, 1)]
 
 
 def test_incremental_merge_equals_the_current_rows(spark, small):
-    from vitrine.plans.refresh import incremental_order_merge
-    from vitrine.operators.star import build_orders
-    from vitrine.sources.extracts import load_extracts
     merged = incremental_order_merge(spark, small)
     current = build_orders(load_extracts(spark, small).shop_orders).select(
         "order_id", "order_status", "updated_at", "delivered_ts")
-    assert merged.count() == current.count()
+    assert merged.count() == current.count() == merged.select("order_id").distinct().count()
     assert merged.exceptAll(current).count() == 0
-    assert merged.select("order_id").distinct().count() == merged.count()
-    assert current.where(F.col("order_id").isNull()).count() == 0
-
-
-def test_a_manifest_without_its_commit_marker_is_ignored(spark, tmp_path):
-    import os
-    root = str(tmp_path / "partial")
-    publish_tables(spark, root, {"a": spark.range(2)})
-    # A newer manifest whose write never committed: its folder lacks the _SUCCESS marker.
-    partial = f"{root}/_manifests/v99999999999999-partial"
-    os.makedirs(partial)
-    with open(f"{partial}/part-0.json", "w") as out:
-        out.write('{"table_name": "a", "path": "%s/nowhere", "batch_id": 1}\n' % root)
-    assert read_published(spark, root, "a").count() == 2
+
+
+def test_a_repeated_merge_changes_nothing(spark, small, tmp_path):
+    path = str(tmp_path / "orders")
+    orders = load_extracts(spark, small).shop_orders
+    merge_order_snapshots(orders, path, 0)
+    before = sorted(map(repr, merged_orders(spark, path).collect()))
+    merge_order_snapshots(orders, path, 0)
+    merge_order_snapshots(orders, path, 1)
+    assert sorted(map(repr, merged_orders(spark, path).collect())) == before
+
+
+def test_a_summary_follows_moved_late_and_repeated_rows(spark, tmp_path):
+    # Made-up orders moving between states of delivery.
+    schema = "id string, ts timestamp_ntz, state string, n int, worth decimal(18,2)"
+    batches = [[("a", dt(2024, 1, 1), "new", 1, 5), ("b", dt(2024, 1, 5), "new", 1, 7), (None, dt(2024, 1, 1), "new", 1, 9)],
+               [("a", dt(2024, 2, 1), "done", 1, 6), ("b", dt(2023, 1, 1), "late", 1, 8), ("c", dt(2024, 1, 1), None, 1, None)],
+               [("a", dt(2024, 2, 1), "done", 1, 6)]]
+    summary = Summary(str(tmp_path / "s"), "id", "ts", "state string", "n bigint, worth decimal(18,2)")
+    assert summary.read(spark).count() == 0
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # every batch is applied twice
+            summary.apply(spark.createDataFrame([(*r[:4], r[4]) for r in rows], schema.replace("decimal(18,2)", "int")), number)
+    got = {r.state: (r.n, r.worth) for r in summary.read(spark).where("n > 0").collect()}
+    assert got == {"done": (1, 6), "new": (1, 7), None: (1, None)}
+    summary.apply(spark.createDataFrame(batches[0][:2], schema.replace("decimal(18,2)", "int")), 1)
+    assert {r.state: (r.n, r.worth) for r in summary.read(spark).where("n > 0").collect()} == got

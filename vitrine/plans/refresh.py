@@ -1,9 +1,9 @@
 """Refresh jobs: building and storing the star schema, publishing the dashboard tables, and
 merging later order snapshots into a stored order table.
 
-Every job writes into a new version folder and publishes with a manifest written last (see
-``sources.tables``), so a rerun after a stop yields the same published tables and a half
-written run is never visible.
+Every job writes into a new folder, which readers see only once all its tables are written (see
+``sources.tables``), so a rerun after a stop yields the same tables and a half-written run is
+never visible.
 """
 
 from __future__ import annotations
@@ -31,14 +31,10 @@ from vitrine.operators.star import (
 )
 from vitrine.plans.dashboard import DASHBOARD_REPORTS
 from vitrine.plans.sql_fragments import CTES
-from vitrine.session import output_root
+from vitrine.session import new_run_dir, output_root
 from vitrine.sources.extracts import as_extracts
-from vitrine.sources.tables import (
-    publish_bucketed,
-    publish_tables,
-    read_published,
-    upsert_latest,
-)
+from vitrine.sources.schemas import SHOP_ORDERS
+from vitrine.sources.tables import append_batch, publish_tables, read_batches
 
 ORDER_FACT_COLUMNS = ("order_id", "customer_id", "order_status", "purchase_ts", "approved_ts",
                       "carrier_ts", "delivered_ts", "estimated_ts", "purchase_date",
@@ -251,40 +247,28 @@ def refresh_dashboard_tables(spark: SparkSession, source) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _merge_columns(snapshots: DataFrame) -> DataFrame:
-    return snapshots.select("order_id", lower_code("order_status").alias("order_status"),
-                            "updated_at",
-                            F.col("order_delivered_customer_date").alias("delivered_ts"))
+def merge_order_snapshots(snapshots: DataFrame, path: str, batch: int) -> None:
+    """Take order snapshots into the stored order table at ``path`` as batch number ``batch``. Only the
+    newest snapshot of each order in the batch is stored; a repeated merge changes nothing."""
+    append_batch(latest_snapshots(snapshots), path, batch)
 
 
-def merge_order_snapshots(spark: SparkSession, root: str, snapshots: DataFrame,
-                          buckets: int = 64) -> int:
-    """Upsert order snapshot rows into the stored current-order table under ``root``: an
-    order is updated only by a row with a larger ``updated_at`` and inserted when new.
-    Returns the number of orders changed; a repeated merge changes none."""
-    rows = _merge_columns(snapshots.where(F.col("order_id").isNotNull()))
-    return upsert_latest(spark, root, "current_orders", rows, "order_id", "updated_at",
-                         buckets)
+def merged_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The order table at ``path`` after all merges: each order's snapshot with the largest
+    ``updated_at``, whichever batch brought it."""
+    return latest_snapshots(read_batches(spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SHOP_ORDERS)))
 
 
-def incremental_order_merge(spark: SparkSession, source, cutoff: str = "2024-01-01 00:00:00",
-                            buckets: int = 64) -> DataFrame:
-    """Load orders snapshotted before ``cutoff`` as the initial stored table, then merge the
-    later snapshots into it as an upsert (twice, the second being a no-op); return the
-    stored table."""
-    x = as_extracts(spark, source)
-    keyed = x.shop_orders.where(F.col("order_id").isNotNull())
-    limit = F.to_timestamp_ntz(F.lit(cutoff))
-    initial = keyed.where(F.col("updated_at") < limit)
-    increment = keyed.where(F.col("updated_at") >= limit)
-    root = f"{output_root(spark)}/order_merge"
-    first = latest_snapshots(initial).select(
-        "order_id", "order_status", "updated_at", "order_delivered_customer_date")
-    publish_bucketed(spark, root, "current_orders", _merge_columns(first), "order_id", buckets)
-    merge_order_snapshots(spark, root, increment, buckets)
-    merge_order_snapshots(spark, root, increment, buckets)
-    return read_published(spark, root, "current_orders").select(
-        "order_id", "order_status", "updated_at", "delivered_ts")
+def incremental_order_merge(spark: SparkSession, source, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Store the orders snapshotted before ``cutoff``, then merge the later snapshots into the
+    stored table; return the table."""
+    orders = as_extracts(spark, source).shop_orders
+    later = F.col("updated_at") >= F.to_timestamp_ntz(F.lit(cutoff))
+    path = new_run_dir(spark, "order_merge")
+    merge_order_snapshots(orders.where(~later), path, 0)
+    merge_order_snapshots(orders.where(later), path, 1)
+    return merged_orders(spark, path).select("order_id", lower_code("order_status").alias("order_status"), "updated_at",
+                                             F.col("order_delivered_customer_date").alias("delivered_ts"))
 
 
 INCREMENTAL_ORDER_MERGE_SQL = CTES + """

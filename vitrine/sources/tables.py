@@ -1,4 +1,4 @@
-"""Storing sets of Parquet tables that readers see only when complete.
+"""Storing sets of Parquet tables that readers see only when complete, and tables that grow by batches.
 
 Every run writes its tables into a folder of its own. Once all are written, the folder's path goes
 into the ``published`` log beside the runs. A run stopped half-way is not in the log, so readers keep
@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
@@ -51,6 +52,21 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{runs[-1]}/{name}")
 
 
-def read_all_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The rows of table ``name`` in every complete set under ``root``."""
-    return spark.read.parquet(*[f"{run}/{name}" for run in published_runs(spark, root)])
+def append_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Add ``rows`` to the table at ``path`` as batch number ``batch``.
+
+    A job that is stopped and repeats a batch adds its rows again, so readers of such a table
+    must not count a batch's row twice.
+    """
+    rows.withColumn("batch", F.lit(batch).cast("int")).write.mode("append").partitionBy("batch").parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows added to the table at ``path``, with their ``batch``; none before the first batch."""
+    schema = f"{schema}, batch int"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,39 +1,28 @@
 """Structured Streaming jobs over arriving extract files.
 
-Each job reads its table as a file stream under the declared schema, keeps its progress and
-state in a checkpoint under the shared folder, and publishes its result table through
-``foreachBatch``. Every publish is tagged with its micro-batch id and a batch that was
-already published is skipped, so a job stopped at any point and restarted from its checkpoint
-neither loses nor counts any row twice.
-
-No watermark drops late rows: a snapshot can arrive days after newer ones, and the jobs'
-state (per order, per line key) is kept for the whole stream. On a large deployment the
-RocksDB state store provider keeps that state off the JVM heap.
+Each job reads its table as a file stream under the declared schema and keeps its progress in a
+checkpoint. Every micro-batch is added to stored Parquet tables under its number, and results count a
+batch once however often it was written, so a job stopped at any point and restarted from its
+checkpoint neither loses nor counts any row twice.
+
+No watermark drops late rows: a snapshot can arrive days after newer ones. Where Spark keeps state
+(the line and review keys seen), the RocksDB state store provider holds it off the JVM heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from vitrine.functions.arithmetic import blank_add, money, safe_divide
+from vitrine.functions.columns import lower_code
+from vitrine.operators.corrections import Summary
 from vitrine.operators.star import latest_snapshots
-from vitrine.session import new_run_dir, ship_python_code
+from vitrine.session import new_run_dir
 from vitrine.sources.extracts import ingest_table
 from vitrine.sources.schemas import ORDER_LINES, ORDER_REVIEWS, SHOP_ORDERS
-from vitrine.sources.tables import (
-    has_published,
-    publish_bucketed,
-    publish_tables,
-    published_batch,
-    read_published,
-    upsert_latest,
-)
+from vitrine.sources.tables import append_batch, read_batches
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
@@ -51,120 +40,49 @@ def extract_stream_path(source_dir: str, name: str) -> str:
 
 
 def _run_to_end(writer, checkpoint: str) -> None:
-    ship_python_code()
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def publish_each_batch(spark: SparkSession, root: str, name: str, finish=None):
-    """A ``foreachBatch`` function publishing each complete-mode result under ``root``;
-    batches already published (a replay after a restart) are skipped."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = published_batch(spark, root)
-        if done is not None and batch_id <= done:
-            return
-        out = finish(batch) if finish else batch
-        publish_tables(spark, root, {name: out}, batch_id=batch_id, read_back=False)
-
-    return handle
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 # --- daily order intake --------------------------------------------------------------------
 
-INTAKE_STATE = "updated_at timestamp_ntz, purchase_day timestamp_ntz, delivered boolean"
-INTAKE_DELTAS = "purchase_day timestamp_ntz, orders int, delivered int"
-
-
-def _intake_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Per order: when a newer snapshot arrives, retract the day and delivered flag counted
-    for the previous current row and count the new one. Older or repeated rows change
-    nothing."""
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["updated_at"].idxmax()]
-        if best is None or row["updated_at"] > best["updated_at"]:
-            best = row
-    if best is None:
-        return
-    out = []
-    if state.exists:
-        seen_at, day, delivered = state.get
-        if best["updated_at"] <= seen_at:
-            return
-        out.append((day, -1, -int(bool(delivered))))
-    day = best["order_purchase_timestamp"].normalize()
-    status = best["order_status"]
-    delivered = isinstance(status, str) and status.strip().lower() == "delivered"
-    state.update((best["updated_at"], day, delivered))
-    out.append((day, 1, int(delivered)))
-    yield pd.DataFrame(out, columns=["purchase_day", "orders", "delivered"])
-
-
-def daily_order_intake_stream(snapshots: DataFrame) -> DataFrame:
-    """Streaming orders and delivered orders per purchase day, each order counted once on the
-    day of its current snapshot."""
-    keyed = snapshots.where(F.col("order_id").isNotNull()).select(
-        "order_id", "order_status", "order_purchase_timestamp", "updated_at")
-    deltas = keyed.groupBy("order_id").applyInPandasWithState(
-        _intake_deltas, INTAKE_DELTAS, INTAKE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return deltas.groupBy(F.window("purchase_day", "1 day").alias("w")).agg(
-        F.sum("orders").alias("orders"), F.sum("delivered").alias("delivered_orders"))
-
 
 def stream_daily_order_intake(spark: SparkSession, source_dir: str, run_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Count orders per purchase day from the order snapshot stream; restartable from
-    ``run_dir``'s checkpoint."""
+    """Count orders and delivered orders per purchase day from the order snapshot stream, each order
+    once, on the day of its current snapshot. A batch only corrects the days whose orders it
+    changes. Restartable from ``run_dir``'s checkpoint."""
     run = run_dir or new_run_dir(spark, "stream_daily_order_intake")
-    stream = read_stream(spark, extract_stream_path(source_dir, "shop_orders"), SHOP_ORDERS,
-                         max_files_per_trigger)
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("orders") > 0).select(
-            F.to_date(F.col("w.start")).alias("purchase_date"),
-            F.col("orders").cast("bigint").alias("orders"),
-            F.col("delivered_orders").cast("bigint").alias("delivered_orders"))
-
-    writer = daily_order_intake_stream(stream).writeStream.outputMode("complete").foreachBatch(
-        publish_each_batch(spark, f"{run}/out", "daily_order_intake", finish))
-    _run_to_end(writer, f"{run}/checkpoint")
-    return read_published(spark, f"{run}/out", "daily_order_intake")
+    stream = read_stream(spark, extract_stream_path(source_dir, "shop_orders"), SHOP_ORDERS, max_files_per_trigger)
+    rows = stream.select("order_id", "updated_at", F.to_date("order_purchase_timestamp").alias("purchase_date"),
+                         F.lit(1).alias("orders"), lower_code("order_status").eqNullSafe("delivered").cast("int")
+                         .alias("delivered_orders"))
+    intake = Summary(f"{run}/out", "order_id", "updated_at", "purchase_date date", "orders bigint, delivered_orders bigint")
+    _run_to_end(rows.writeStream.foreachBatch(intake.apply), f"{run}/checkpoint")
+    return intake.read(spark).where("orders > 0")
 
 
 # --- daily revenue from streamed lines -----------------------------------------------------
 
 
-def daily_revenue_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming lines, each line key once, with the purchase date of its order's current
-    snapshot (NULL for unknown orders), aggregated per purchase date."""
-    unique = lines.dropDuplicates(["order_id", "order_item_id"])
-    days = latest_snapshots(orders).select("order_id",
-                                           F.to_date("order_purchase_timestamp")
-                                           .alias("purchase_date"))
-    joined = unique.join(days, "order_id", "left")
-    return joined.groupBy("purchase_date").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price_sum"),
-        F.sum("freight_value").alias("freight_sum"))
-
-
 def stream_daily_revenue(spark: SparkSession, source_dir: str, run_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream order lines, join them to the current orders and keep revenue per purchase
-    day; restartable from ``run_dir``'s checkpoint."""
+    """Stream order lines and keep the revenue of each order, then report it per purchase day. The day
+    is looked up when reporting, so an order that arrives or changes after its lines still puts
+    them on the right day. Restartable from ``run_dir``'s checkpoint."""
     run = run_dir or new_run_dir(spark, "stream_daily_revenue")
-    lines = read_stream(spark, extract_stream_path(source_dir, "order_lines"), ORDER_LINES,
-                        max_files_per_trigger)
-    orders = ingest_table(spark, f"{source_dir.rstrip('/')}/shop_orders.parquet", SHOP_ORDERS)
+    lines = read_stream(spark, extract_stream_path(source_dir, "order_lines"), ORDER_LINES, max_files_per_trigger)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("purchase_date", "lines",
-                            money(blank_add("price_sum", "freight_sum")).alias("revenue"))
+    def keep(batch: DataFrame, number: int) -> None:
+        append_batch(batch.groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("lines"), money(F.sum("price")).alias("price"),
+            money(F.sum("freight_value")).alias("freight_value")), f"{run}/out", number)
 
-    writer = daily_revenue_stream(lines, orders).writeStream.outputMode("complete").foreachBatch(
-        publish_each_batch(spark, f"{run}/out", "daily_revenue", finish))
-    _run_to_end(writer, f"{run}/checkpoint")
-    return read_published(spark, f"{run}/out", "daily_revenue")
+    _run_to_end(lines.dropDuplicates(["order_id", "order_item_id"]).writeStream.foreachBatch(keep), f"{run}/checkpoint")
+    kept = read_batches(spark, f"{run}/out", "order_id string, lines bigint, price decimal(18,2), freight_value decimal(18,2)")
+    orders = ingest_table(spark, f"{source_dir.rstrip('/')}/shop_orders.parquet", SHOP_ORDERS)
+    days = latest_snapshots(orders).select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    return kept.dropDuplicates(["batch", "order_id"]).join(days, "order_id", "left").groupBy("purchase_date").agg(
+        F.sum("lines").alias("lines"), money(blank_add(F.sum("price"), F.sum("freight_value"))).alias("revenue"))
 
 
 # --- review scores by survey day -----------------------------------------------------------
@@ -184,90 +102,41 @@ def stream_review_scores_by_day(spark: SparkSession, source_dir: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per survey day: reviews, mean score and positive share, from the review stream."""
     run = run_dir or new_run_dir(spark, "stream_review_scores_by_day")
-    reviews = read_stream(spark, extract_stream_path(source_dir, "order_reviews"),
-                          ORDER_REVIEWS, max_files_per_trigger)
+    reviews = read_stream(spark, extract_stream_path(source_dir, "order_reviews"), ORDER_REVIEWS, max_files_per_trigger)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(F.to_date(F.col("w.start")).alias("created_date"), "reviews",
-                            "average_score",
-                            safe_divide("positive", "reviews", 0.0).alias("positive_rate"))
+    def publish(batch: DataFrame, number: int) -> None:
+        append_batch(batch.select(F.to_date(F.col("w.start")).alias("created_date"), "reviews", "average_score",
+                                  safe_divide("positive", "reviews", 0.0).alias("positive_rate")), f"{run}/out", number)
 
-    writer = review_scores_stream(reviews).writeStream.outputMode("complete").foreachBatch(
-        publish_each_batch(spark, f"{run}/out", "review_scores_by_day", finish))
-    _run_to_end(writer, f"{run}/checkpoint")
-    return read_published(spark, f"{run}/out", "review_scores_by_day")
+    _run_to_end(review_scores_stream(reviews).writeStream.outputMode("complete").foreachBatch(publish), f"{run}/checkpoint")
+    figures = ("reviews", "average_score", "positive_rate")
+    published = read_batches(spark, f"{run}/out", "created_date date, reviews bigint, average_score double, positive_rate double")
+    return published.groupBy("created_date").agg(*[F.max_by(c, "batch").alias(c) for c in figures])
 
 
 # --- current-state upsert of order snapshots -----------------------------------------------
 
-SNAPSHOT_STATE = "updated_at timestamp_ntz, order_status string, seen array<timestamp_ntz>"
-SNAPSHOT_OUT = "order_id string, order_status string, updated_at timestamp_ntz, snapshots bigint"
-
-
-def _current_snapshot(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Per order: the snapshot with the largest updated_at and the number of distinct
-    updated_at values seen; emits the order only when either changes."""
-    seen_at, status, seen = state.get if state.exists else (None, None, [])
-    seen = set(pd.Timestamp(t) for t in (seen if seen is not None else []))
-    before = (seen_at, len(seen))
-    for pdf in batches:
-        for ts, st in zip(pdf["updated_at"], pdf["order_status"]):
-            seen.add(pd.Timestamp(ts))
-            if seen_at is None or ts > seen_at:
-                seen_at, status = ts, st
-    if (seen_at, len(seen)) == before:
-        return
-    state.update((seen_at, status, sorted(seen)))
-    clean = status.strip().lower() if isinstance(status, str) else None
-    yield pd.DataFrame([(key[0], clean or None, seen_at, len(seen))],
-                       columns=["order_id", "order_status", "updated_at", "snapshots"])
-
-
-def current_order_stream(snapshots: DataFrame) -> DataFrame:
-    """Streaming current state per order: changed orders of each micro-batch."""
-    keyed = snapshots.where(F.col("order_id").isNotNull()).select(
-        "order_id", "order_status", "updated_at")
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _current_snapshot, SNAPSHOT_OUT, SNAPSHOT_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def upsert_each_batch(spark: SparkSession, root: str, name: str, key: str, order: str,
-                      buckets: int):
-    """A ``foreachBatch`` function upserting each micro-batch into a bucketed table; replayed
-    batches change nothing because a row replaces a stored one only when ``order`` grows."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch several times; keep it instead of recomputing the state.
-        batch = batch.persist()
-        try:
-            if has_published(spark, root):
-                upsert_latest(spark, root, name, batch, key, order, buckets, batch_id)
-            else:
-                publish_bucketed(spark, root, name, batch, key, buckets)
-        finally:
-            batch.unpersist()
-
-    return handle
-
 
 def stream_order_snapshot_upsert(spark: SparkSession, source_dir: str,
                                  run_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 buckets: int = 16) -> DataFrame:
-    """Read order snapshots as a stream, upsert the current state per order into a table
-    each micro-batch, and send NULL-key rows to a quarantine sink; return the state table."""
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read order snapshots as a stream into a table of order states, with NULL-key rows in a
+    quarantine table; return the current state per order and how many snapshots it had."""
     run = run_dir or new_run_dir(spark, "stream_order_snapshot_upsert")
-    stream = read_stream(spark, extract_stream_path(source_dir, "shop_orders"), SHOP_ORDERS,
-                         max_files_per_trigger)
-    quarantine = (stream.where(F.col("order_id").isNull()).writeStream.format("parquet")
-                  .option("path", f"{run}/quarantine"))
+    stream = read_stream(spark, extract_stream_path(source_dir, "shop_orders"), SHOP_ORDERS, max_files_per_trigger)
+    quarantine = stream.where(F.col("order_id").isNull()).writeStream.format("parquet").option("path", f"{run}/quarantine")
     _run_to_end(quarantine, f"{run}/checkpoint-quarantine")
-    writer = current_order_stream(stream).writeStream.outputMode("update").foreachBatch(
-        upsert_each_batch(spark, f"{run}/out", "current_orders", "order_id", "snapshots",
-                          buckets))
-    _run_to_end(writer, f"{run}/checkpoint")
-    return read_published(spark, f"{run}/out", "current_orders").select(
-        "order_id", "order_status", "updated_at", "snapshots")
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        append_batch(batch.groupBy("order_id", "updated_at").agg(F.max("order_status").alias("order_status")),
+                     f"{run}/out", number)
+
+    keyed = stream.where(F.col("order_id").isNotNull()).select("order_id", lower_code("order_status").alias("order_status"), "updated_at")
+    _run_to_end(keyed.writeStream.foreachBatch(upsert), f"{run}/checkpoint")
+    states = read_batches(spark, f"{run}/out", "order_id string, order_status string, updated_at timestamp_ntz")
+    return states.groupBy("order_id", "updated_at").agg(F.max("order_status").alias("order_status")).groupBy("order_id").agg(
+        F.max_by("order_status", "updated_at").alias("order_status"), F.max("updated_at").alias("updated_at"),
+        F.count("updated_at").alias("snapshots"))
 
 
 # --- reference SQL over the whole tables, the results the streams must reach ---------------

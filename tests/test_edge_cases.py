@@ -214,7 +214,7 @@ def test_clean_table_and_deduplicate(spark):
     rows = clean_table(raw, schema, required=["k"], upper=["k"]).collect()
     assert [tuple(r) for r in rows] == [("A B", 7), ("C", None)]
     d = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "k string, v int")
-    assert sorted(tuple(r) for r in deduplicate(d, "k", F.desc("v")).collect()) == [
+    assert sorted(tuple(r) for r in deduplicate(d, "k", -F.col("v")).collect()) == [
         ("a", 3), ("b", 2)]
 
 

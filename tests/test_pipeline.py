@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators.measures import REVENUE, evaluate, slice_fact
 from vitrine.operators.star import STAR_TABLES, build_star
 from vitrine.plans.refresh import register_views, run_pipeline
-from vitrine.sources.extracts import ingest_table, load_extracts
+from vitrine.sources.extracts import SchemaMismatch, ingest_table, load_extracts
 from vitrine.sources.schemas import ORDER_PAYMENTS
 
 
@@ -33,24 +35,35 @@ def test_csv_extracts_read_under_the_declared_schema(spark, small, tmp_path):
         sorted(map(repr, map(tuple, src.collect())))
 
 
-def test_stored_order_fact_is_partitioned_by_purchase_year(spark, small):
-    from vitrine.plans.refresh import build_order_fact
-    from vitrine.session import output_root
-    from vitrine.sources.tables import latest_manifest
-    facts = build_order_fact(spark, small)
-    assert facts.select("order_id").distinct().count() == facts.count()
-    paths = latest_manifest(spark, f"{output_root(spark)}/order_fact")["f_orders"]
-    years = spark.read.parquet(*paths).select("purchase_year").distinct().collect()
-    assert {r[0] for r in years} == {r[0] for r in facts.select(F.year("purchase_date")).distinct().collect()}
+def test_year_filters_read_only_that_years_files(spark, small):
+    stored = run_pipeline(spark, small)
+    orders = slice_fact(stored, "orders", {"purchase_year": 2023})
+    count = orders.count()
+    assert count == build_star(load_extracts(spark, small)).f_orders.where(F.year("purchase_date") == 2023).count() > 0
+    for frame in (orders, evaluate(stored, [REVENUE], by=["customer_region"], filters={"purchase_year": 2023})):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "purchase_year" in line]
+        assert scans and all("PartitionFilters: []" not in line and "purchase_year" in line.split("PartitionFilters:")[1].split("]")[0] for line in scans)
+
+
+def test_every_file_of_an_extract_is_checked(spark, tmp_path):
+    # Made-up payments: the second file lacks a column, the third holds it as text.
+    path = str(tmp_path / "order_payments")
+    rows = spark.createDataFrame([("o1", 1, "boleto", 1, None)], ORDER_PAYMENTS)
+    rows.write.parquet(path)
+    assert ingest_table(spark, path, ORDER_PAYMENTS).count() == 1
+    rows.drop("payment_value").write.mode("append").parquet(path)
+    rows.withColumn("payment_installments", F.lit("1")).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch) as raised:
+        ingest_table(spark, path, ORDER_PAYMENTS)
+    assert "payment_installments is string" in str(raised.value)
+    assert "missing column payment_value" in str(raised.value)
 
 
 def test_validation_job_stops_on_a_wrongly_typed_extract(spark, small, tmp_path):
     import shutil
 
-    import pytest
-
     from vitrine.plans.quality import load_validate_extracts
-    from vitrine.sources.extracts import SchemaMismatch
     from vitrine.sources.schemas import EXTRACT_SCHEMAS
     source = tmp_path / "extracts"
     source.mkdir()

@@ -44,6 +44,12 @@ def zip_prefix(c) -> Column:
     return F.when(F.length(digits) < 5, F.lpad(digits, 5, "0")).otherwise(digits)
 
 
+def padded_code(c) -> Column:
+    """Strip a code and left-pad it with zeros to five characters; empty becomes NULL."""
+    code = F.nullif(strip(c), F.lit(""))
+    return F.when(F.length(code) < 5, F.lpad(code, 5, "0")).otherwise(code)
+
+
 def year_month(c) -> Column:
     """'yyyy-MM' of a date or timestamp."""
     return F.date_format(_col(c), "yyyy-MM")

@@ -26,17 +26,21 @@ PRODUCT_COLUMNS = ("category", "category_english", "product_weight_g")
 SELLER_COLUMNS = ("seller_state", "seller_region", "seller_city")
 
 
+def with_periods(orders: DataFrame, columns) -> DataFrame:
+    """The order fact with ``purchase_year`` and ``year_month`` if ``columns`` ask for them. A stored
+    fact has its year already, as the partition it lies in, so filters on it skip other years."""
+    if "purchase_year" in columns and "purchase_year" not in orders.columns:
+        orders = orders.withColumn("purchase_year", F.year("purchase_date"))
+    return orders.withColumn("year_month", year_month("purchase_date")) if "year_month" in columns else orders
+
+
 def order_context(star: Star, columns=("order_status", "purchase_date", "customer_state")
                   ) -> DataFrame:
     """One row per current order: its order_id plus ``columns`` from the order fact and the
     buyer dimension (buyer columns are NULL for an unknown customer_id). ``purchase_year``
     and ``year_month`` are derived from the purchase date."""
     cols = list(columns)
-    orders = star.f_orders
-    if "purchase_year" in cols:
-        orders = orders.withColumn("purchase_year", F.year("purchase_date"))
-    if "year_month" in cols:
-        orders = orders.withColumn("year_month", year_month("purchase_date"))
+    orders = with_periods(star.f_orders, cols)
     buyer_cols = [c for c in cols if c in BUYER_COLUMNS]
     order_cols = [c for c in cols if c not in BUYER_COLUMNS]
     if not buyer_cols:
@@ -74,11 +78,7 @@ def attach_orders(fact: DataFrame, star: Star, columns, how: str = "left") -> Da
     was itself reduced per order joins it without another exchange; only the joined rows
     move again, on customer_id, when buyer columns are asked for."""
     cols = list(columns)
-    orders = star.f_orders
-    if "purchase_year" in cols:
-        orders = orders.withColumn("purchase_year", F.year("purchase_date"))
-    if "year_month" in cols:
-        orders = orders.withColumn("year_month", year_month("purchase_date"))
+    orders = with_periods(star.f_orders, cols)
     buyer_cols = [c for c in cols if c in BUYER_COLUMNS]
     order_cols = [c for c in cols if c not in BUYER_COLUMNS]
     keep = ["order_id", *order_cols] + (["customer_id"] if buyer_cols and
@@ -120,11 +120,7 @@ def orders_with_line_totals(star: Star, columns, keep_unknown_lines: bool = Fals
     and order counts and line revenue come out of one aggregation over this frame instead of
     two aggregations joined afterwards."""
     cols = list(columns)
-    orders = star.f_orders
-    if "purchase_year" in cols:
-        orders = orders.withColumn("purchase_year", F.year("purchase_date"))
-    if "year_month" in cols:
-        orders = orders.withColumn("year_month", year_month("purchase_date"))
+    orders = with_periods(star.f_orders, cols)
     buyer_cols = [c for c in cols if c in BUYER_COLUMNS]
     order_cols = [c for c in cols if c not in BUYER_COLUMNS]
     keep = ["order_id", *order_cols] + (["customer_id"] if buyer_cols and
@@ -180,17 +176,20 @@ def enrich_items(star: Star) -> DataFrame:
 
 def star_join(star: Star, fact: DataFrame, columns) -> DataFrame:
     """Attach dimension ``columns`` to a fact along its many-to-one paths (order, buyer,
-    product, seller), joining only the tables the columns need; the row count is kept."""
-    cols = list(columns)
-    out = fact
-    order_cols = [c for c in cols if c in ORDER_COLUMNS or c in BUYER_COLUMNS
-                  or c in ("purchase_year", "year_month")]
-    if order_cols and "order_id" in fact.columns:
-        out = attach_orders(out, star, order_cols, "left")
-    product_cols = [c for c in cols if c in PRODUCT_COLUMNS]
-    if product_cols and "product_id" in fact.columns:
+    product, seller), joining only the tables the columns need; the row count is kept.
+    Raises an error for a column that the fact can't reach."""
+    wanted = [c for c in columns if c not in fact.columns]
+    order_cols = [c for c in wanted if c in (*ORDER_COLUMNS, *BUYER_COLUMNS, "purchase_year", "year_month")]
+    product_cols = [c for c in wanted if c in PRODUCT_COLUMNS]
+    seller_cols = [c for c in wanted if c in SELLER_COLUMNS]
+    reached = [c for key, found in (("order_id", order_cols), ("product_id", product_cols), ("seller_id", seller_cols))
+               if key in fact.columns for c in found]
+    unreached = sorted(set(wanted) - set(reached))
+    if unreached:
+        raise ValueError(f"no path from the fact to {unreached}")
+    out = attach_orders(fact, star, order_cols, "left") if order_cols else fact
+    if product_cols:
         out = out.join(star.d_products.select("product_id", *product_cols), "product_id", "left")
-    seller_cols = [c for c in cols if c in SELLER_COLUMNS]
-    if seller_cols and "seller_id" in fact.columns:
+    if seller_cols:
         out = out.join(star.d_sellers.select("seller_id", *seller_cols), "seller_id", "left")
     return out

@@ -80,3 +80,22 @@ def rank_key(column: str, descending: bool = False) -> F.Column:
 def quintile_score(below: str, total: str) -> F.Column:
     """1 + floor(5 * L / N) in exact integer arithmetic: 1 to 5 relative to all rows."""
     return (F.lit(1) + F.expr(f"({below} * 5) div {total}")).cast("int")
+
+
+def lower_medians(df: DataFrame, groups: list[str], value: str, out: str = "median") -> DataFrame:
+    """The exact lower median of non-NULL ``value`` per group: the smallest value that at least half of
+    the group's rows do not exceed.
+
+    Sketches, combined map-side, narrow each median down to a thousandth of its group. Only the
+    values in between are then sorted; those below are counted. So a group of any size is split
+    over all tasks.
+    """
+    rows = df.where(F.col(value).isNotNull())
+    # The sketch's ranks are off by a ten-thousandth at most.
+    near = rows.groupBy(*groups).agg(F.percentile_approx(value, [0.4995, 0.5005], 10000).alias("_near"), F.count(F.lit(1)).alias("_all"))
+    inside = F.when(F.col(value) >= F.col("_near")[0], F.col(value))
+    counted = rows.join(near, groups).where(F.col(value) <= F.col("_near")[1]) \
+        .groupBy(*groups, "_all", inside.alias(out)).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = Window.partitionBy(*groups).orderBy(F.asc_nulls_first(out)).rowsBetween(Window.unboundedPreceding, 0)
+    reached = counted.withColumn("_upto", F.sum("_n").over(so_far)).where(F.col(out).isNotNull() & (2 * F.col("_upto") >= F.col("_all")))
+    return reached.groupBy(*groups).agg(F.min(out).alias(out))

@@ -57,6 +57,12 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def every_day(days: DataFrame, day: str = "day") -> DataFrame:
+    """The days from the first to the last of ``days``, a table with few rows per day."""
+    bounds = days.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).where("lo IS NOT NULL")
+    return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias(day))
+
+
 def ranked_top(df: DataFrame, n: int, order: list, position: str = "position") -> DataFrame:
     """The first ``n`` rows under a total ``order`` with a 1-based ``position``.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.arithmetic import money, safe_divide
-from vitrine.operators.joins import category_bridge, enrich_items, items_with_products
+from vitrine.functions.arithmetic import money, revenue_of, safe_divide
+from vitrine.operators.joins import attach_orders, category_bridge, enrich_items, items_with_products
 from vitrine.operators.star import Star
 from vitrine.plans.base import ranked_top, star_job
 from vitrine.plans.orders import revenue_of_lines
@@ -222,3 +222,72 @@ o AS (SELECT coalesce(b.n, 0) AS lines, coalesce(b.k, 0) AS categories, b.rev FR
 SELECT lines, categories, count(*) AS orders, CAST(sum(rev) AS DECIMAL(18,2)) AS revenue, avg(CAST(coalesce(rev, 0) AS DOUBLE)) AS revenue_per_order
 FROM o GROUP BY 1, 2
 """
+
+
+@star_job
+def revenue_change_drivers(star: Star) -> DataFrame:
+    """Each category's revenue change on the previous year, split into the effects of the number of
+    items sold (at an unchanged mix), of the mix of categories, and of the price per item."""
+    sold = attach_orders(star.f_items, star, ("purchase_year",), "inner") \
+        .join(star.d_products.select("product_id", "category"), "product_id", "left").groupBy("purchase_year", "category").agg(
+        revenue_of().alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    # Every row counts for its own year and as the year before the next.
+    sides = F.array(F.struct(F.col("purchase_year").alias("year"), F.lit(0).alias("ago")),
+                    F.struct((F.col("purchase_year") + 1).alias("year"), F.lit(1).alias("ago")))
+
+    def of(column: str, ago: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("ago") == ago, F.col(column))), F.lit(0))
+
+    years = sold.select("category", "revenue", "lines", F.inline(sides)).groupBy("year", "category").agg(
+        money(of("revenue", 0)).alias("revenue"), money(of("revenue", 1)).alias("previous_revenue"),
+        of("lines", 0).alias("lines"), of("lines", 1).alias("previous_lines"))
+    all_of_year = Window.partitionBy("year")
+    t = years.withColumn("all_lines", F.sum("lines").over(all_of_year)).withColumn("all_previous", F.sum("previous_lines").over(all_of_year)) \
+        .where("all_lines > 0 AND all_previous > 0")
+    now, before = F.col("revenue").cast("double"), F.col("previous_revenue").cast("double")
+    volume = before * (F.col("all_lines") / F.col("all_previous") - 1)
+    price = F.when(F.col("previous_lines") == 0, 0.0).otherwise(now - F.col("lines") * before / F.nullif("previous_lines", F.lit(0)))
+    return t.select(F.col("year").alias("purchase_year"), "category", "revenue", "previous_revenue", F.round(volume, 6).alias("volume_effect"),
+                    F.round(now - before - volume - price, 6).alias("mix_effect"), F.round(price, 6).alias("price_effect"))
+
+
+REVENUE_CHANGE_DRIVERS_SQL = CTES + """
+, s AS (SELECT CAST(year(c.purchase_date) AS INTEGER) AS y, p.category, CAST(coalesce(sum(price) + sum(freight_value), sum(price), sum(freight_value), 0) AS DOUBLE) AS r, count(*) AS n
+        FROM lines JOIN cur c USING (order_id) LEFT JOIN prod p USING (product_id) GROUP BY 1, 2),
+t AS (SELECT y, sum(n) AS n FROM s GROUP BY 1),
+k AS (SELECT y, category FROM s UNION SELECT y + 1, category FROM s),
+j AS (SELECT k.y, k.category, coalesce(a.r, 0) AS r, coalesce(b.r, 0) AS r0, coalesce(a.n, 0) AS n, coalesce(b.n, 0) AS n0, ta.n AS tn, tb.n AS tn0
+      FROM k JOIN t ta ON ta.y = k.y JOIN t tb ON tb.y = k.y - 1
+      LEFT JOIN s a ON a.y = k.y AND a.category IS NOT DISTINCT FROM k.category
+      LEFT JOIN s b ON b.y = k.y - 1 AND b.category IS NOT DISTINCT FROM k.category),
+e AS (SELECT *, r0 * (tn / tn0 - 1) AS v, CASE WHEN n0 = 0 THEN 0 ELSE r - n * r0 / n0 END AS p FROM j)
+SELECT CAST(y AS INTEGER) AS purchase_year, category, CAST(r AS DECIMAL(18,2)) AS revenue, CAST(r0 AS DECIMAL(18,2)) AS previous_revenue,
+       round(v, 6) AS volume_effect, round(r - r0 - v - p, 6) AS mix_effect, round(p, 6) AS price_effect FROM e
+"""
+
+
+@star_job
+def payment_value_by_category(star: Star) -> DataFrame:
+    """Which payment types pay for which categories: every payment is split over the lines of its
+    order by their worth, or evenly if they are worth nothing. Payments of orders without lines
+    go to the NULL category."""
+    worth = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
+    held = items_with_products(star).groupBy("order_id", "category").agg(F.sum(worth).alias("worth"), F.count(F.lit(1)).alias("lines"))
+    order = Window.partitionBy("order_id")
+    all_worth = F.sum("worth").over(order)
+    parts = held.select("order_id", "category", F.when(all_worth == 0, F.col("lines") / F.sum("lines").over(order))
+                        .otherwise(F.col("worth").cast("double") / F.nullif(all_worth.cast("double"), F.lit(0.0))).alias("part"))
+    paid = star.f_payments.groupBy("order_id", "payment_type").agg(F.sum("payment_value").cast("double").alias("value"))
+    met = paid.join(parts, "order_id", "left").groupBy("payment_type", "category").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("value") * F.coalesce("part", F.lit(1.0))).alias("paid_value"))
+    return met.withColumn("share_of_category", safe_divide("paid_value", F.sum("paid_value").over(Window.partitionBy("category")), 0.0))
+
+
+PAYMENT_VALUE_BY_CATEGORY_SQL = CTES + """
+, li AS (SELECT l.order_id, p.category, CAST(coalesce(price, 0) + coalesce(freight_value, 0) AS DOUBLE) AS w FROM lines l LEFT JOIN prod p USING (product_id)),
+o AS (SELECT order_id, sum(w) AS w, count(*) AS n FROM li GROUP BY 1),
+x AS (SELECT pays.order_id, payment_type, category, CAST(payment_value AS DOUBLE) * CASE WHEN o.n IS NULL THEN 1 WHEN o.w = 0 THEN 1 / o.n ELSE li.w / o.w END AS v
+      FROM pays LEFT JOIN o USING (order_id) LEFT JOIN li USING (order_id)),
+t AS (SELECT payment_type, category, count(DISTINCT order_id) AS orders, sum(v) AS paid_value FROM x GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(paid_value) OVER (PARTITION BY category) = 0 THEN 0 ELSE paid_value / sum(paid_value) OVER (PARTITION BY category) END AS share_of_category FROM t
+"""

@@ -593,3 +593,35 @@ SELECT so.seller_id, strftime(c.purchase_date, '%Y-%m') AS year_month, count(*)
        count(*) FILTER (WHERE CAST(c.delivered_ts AS DATE) > CAST(c.estimated_ts AS DATE)) / count(*) AS late_share
 FROM so JOIN cur c USING (order_id) WHERE c.delivery_days IS NOT NULL GROUP BY 1, 2
 """
+
+
+@star_job
+def restated_monthly_figures(star: Star) -> DataFrame:
+    """Orders and revenue per month and status, as known when the month closed and as known today."""
+    snapshots = star.raw.shop_orders.where("order_id IS NOT NULL").groupBy("order_id", "updated_at").agg(
+        F.max("order_purchase_timestamp").alias("purchase_ts"), F.max(lower_code("order_status")).alias("order_status"))
+    later = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy("updated_at"))
+    closed = F.add_months(F.trunc("purchase_ts", "month"), 1).cast("timestamp_ntz")
+    # A snapshot is what the month's report showed if it is the last one before the month closed.
+    sides = snapshots.withColumn("later", later).select("order_id", "purchase_ts", "order_status", F.inline(F.array(
+        F.struct(F.lit("published").alias("as_of"), ((F.col("updated_at") < closed) & (F.col("later").isNull() | (F.col("later") >= closed))).alias("counts")),
+        F.struct(F.lit("current").alias("as_of"), F.col("later").isNull().alias("counts"))))).where("counts")
+    worth = order_line_totals(star).select("order_id", blank_add("price_sum", "freight_sum").alias("worth"))
+    sums = [(f"{side}_{name}", F.coalesce(F.sum(F.when(F.col("as_of") == side, value)), F.lit(0)).cast(kind))
+            for name, value, kind in (("orders", F.lit(1), "bigint"), ("revenue", F.col("worth"), "decimal(18,2)"))
+            for side in ("published", "current")]
+    return sides.join(worth, "order_id", "left").groupBy(year_month("purchase_ts").alias("year_month"), "order_status") \
+        .agg(*[total.alias(name) for name, total in sums])
+
+
+RESTATED_MONTHLY_FIGURES_SQL = CTES + r"""
+, s AS (SELECT DISTINCT order_id, updated_at, strftime(order_purchase_timestamp, '%Y-%m') AS ym, date_trunc('month', order_purchase_timestamp) + INTERVAL 1 MONTH AS closed,
+               nullif(lower(regexp_replace(order_status, '^\s+|\s+$', '', 'g')), '') AS st FROM shop_orders WHERE order_id IS NOT NULL),
+p AS (SELECT a.order_id, m.ym, arg_max(a.ym, a.updated_at) AS own, arg_max(a.st, a.updated_at) AS st
+      FROM s a JOIN (SELECT DISTINCT order_id, ym, closed FROM s) m ON a.order_id = m.order_id AND a.updated_at < m.closed GROUP BY 1, 2),
+w AS (SELECT order_id, coalesce(sum(price) + sum(freight_value), sum(price), sum(freight_value)) AS worth FROM lines GROUP BY 1),
+x AS (SELECT order_id, ym, st, 1 AS p, 0 AS c FROM p WHERE own = ym UNION ALL SELECT order_id, strftime(purchase_date, '%Y-%m'), order_status, 0, 1 FROM cur)
+SELECT ym AS year_month, st AS order_status, CAST(sum(p) AS BIGINT) AS published_orders, CAST(sum(c) AS BIGINT) AS current_orders,
+       CAST(coalesce(sum(worth * p), 0) AS DECIMAL(18,2)) AS published_revenue, CAST(coalesce(sum(worth * c), 0) AS DECIMAL(18,2)) AS current_revenue
+FROM x LEFT JOIN w USING (order_id) GROUP BY 1, 2
+"""

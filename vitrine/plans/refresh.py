@@ -13,7 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import lower_code
+from vitrine.functions.arithmetic import blank_add, money
+from vitrine.functions.columns import lower_code, year_month
+from vitrine.operators.corrections import Summary
+from vitrine.operators.joins import order_line_totals, with_periods
 from vitrine.operators.star import (
     STAR_TABLES,
     Star,
@@ -41,10 +44,6 @@ ORDER_FACT_COLUMNS = ("order_id", "customer_id", "order_status", "purchase_ts",
                       "delivery_days", "is_late", "updated_at")
 
 
-def _with_purchase_year(f_orders: DataFrame) -> DataFrame:
-    return f_orders.withColumn("purchase_year", F.year("purchase_date"))
-
-
 def store_tables(spark: SparkSession, dataset: str, tables: dict[str, DataFrame],
                  partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Publish ``tables`` together as one set under the output root's ``dataset`` folder."""
@@ -56,7 +55,7 @@ def build_order_fact(spark: SparkSession, source) -> DataFrame:
     a quarantine table; return the stored fact."""
     x = as_extracts(spark, source)
     stored = store_tables(spark, "order_fact", {
-        "f_orders": _with_purchase_year(build_orders(x.shop_orders)),
+        "f_orders": with_periods(build_orders(x.shop_orders), ["purchase_year"]),
         "quarantine_orders": quarantined_orders(x.shop_orders),
     }, {"f_orders": ["purchase_year"]})
     return stored["f_orders"].select(*ORDER_FACT_COLUMNS)
@@ -184,13 +183,11 @@ def register_views(tables: "Star | dict[str, DataFrame]", prefix: str = "") -> N
 
 def write_star(spark: SparkSession, star: Star, dataset: str = "star") -> dict[str, DataFrame]:
     """Store the eight star tables plus the order quarantine as one published set; the order
-    fact is partitioned by purchase year. Returns the stored tables."""
+    fact is partitioned by purchase year, which stays a column of it. Returns the stored tables."""
     tables = dict(star.tables())
-    tables["f_orders"] = _with_purchase_year(tables["f_orders"])
+    tables["f_orders"] = with_periods(tables["f_orders"], ["purchase_year"])
     tables["quarantine_orders"] = quarantined_orders(star.raw.shop_orders)
-    stored = store_tables(spark, dataset, tables, {"f_orders": ["purchase_year"]})
-    stored["f_orders"] = stored["f_orders"].select(*ORDER_FACT_COLUMNS)
-    return stored
+    return store_tables(spark, dataset, tables, {"f_orders": ["purchase_year"]})
 
 
 def run_pipeline(spark: SparkSession, source, store: bool = True) -> Star:
@@ -275,6 +272,36 @@ INCREMENTAL_ORDER_MERGE_SQL = CTES + """
 SELECT order_id, order_status, updated_at, delivered_ts FROM cur
 """
 
+
+def incremental_sales_summary(spark: SparkSession, source,
+                              cutoffs=("2024-01-01 00:00:00", "2024-07-01 00:00:00")) -> DataFrame:
+    """Keep a stored summary of orders and revenue per purchase month and status current while order
+    snapshots arrive in batches, split at ``cutoffs``. An order whose status changes moves from its
+    old row to the new one; nothing else is computed again."""
+    star = build_star(as_extracts(spark, source))
+    root = new_run_dir(spark, "sales_summary")
+    order_line_totals(star).select("order_id", money(blank_add("price_sum", "freight_sum")).alias("revenue")) \
+        .write.parquet(f"{root}/order_revenue")
+    worth = spark.read.schema("order_id string, revenue decimal(18,2)").parquet(f"{root}/order_revenue")
+    summary = Summary(root, "order_id", "updated_at", "year_month string, order_status string", "orders bigint, revenue decimal(18,2)")
+    bounds = [None, *[F.to_timestamp_ntz(F.lit(c)) for c in cutoffs], None]
+    for batch, (since, before) in enumerate(zip(bounds, bounds[1:])):
+        snapshots = star.raw.shop_orders
+        snapshots = snapshots if since is None else snapshots.where(F.col("updated_at") >= since)
+        snapshots = snapshots if before is None else snapshots.where(F.col("updated_at") < before)
+        summary.apply(latest_snapshots(snapshots).join(worth, "order_id", "left").select(
+            "order_id", "updated_at", year_month("order_purchase_timestamp").alias("year_month"),
+            lower_code("order_status").alias("order_status"), F.lit(1).alias("orders"),
+            F.coalesce("revenue", F.lit(0)).alias("revenue")), batch)
+    return summary.read(spark).where("orders > 0")
+
+
+INCREMENTAL_SALES_SUMMARY_SQL = CTES + """
+, w AS (SELECT order_id, coalesce(sum(price) + sum(freight_value), sum(price), sum(freight_value)) AS worth FROM lines GROUP BY 1)
+SELECT strftime(purchase_date, '%Y-%m') AS year_month, order_status, count(*) AS orders, CAST(coalesce(sum(worth), 0) AS DECIMAL(18,2)) AS revenue
+FROM cur LEFT JOIN w USING (order_id) GROUP BY 1, 2
+"""
+
 DEFAULT_ANALYTICAL_SQL = """
 WITH monthly AS (
   SELECT c.customer_region, c.customer_state, date_format(o.purchase_date, 'yyyy-MM') AS year_month,

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.arithmetic import safe_divide
-from vitrine.functions.columns import hours_between, squash_spaces
+from vitrine.functions.columns import hours_between, squash_spaces, year_month
 from vitrine.operators.star import Star
 from vitrine.plans.base import ranked_top, star_job
 from vitrine.plans.dashboard import category_review_scores, delivery_band
@@ -182,3 +182,26 @@ r AS (SELECT order_id, review_score,
 SELECT o.band, count(*) AS reviews, count(lag) AS answered, avg(lag) AS average_hours, avg(review_score) AS average_score
 FROM r JOIN o USING (order_id) GROUP BY 1
 """
+
+
+@star_job
+def seller_review_trend(star: Star) -> DataFrame:
+    """Each seller's average score per month of reviews, and its change on the seller's last month
+    that has any. A review counts once for each seller of its order."""
+    sellers = star.f_items.where("seller_id IS NOT NULL").select("order_id", "seller_id").distinct()
+    scores = star.f_reviews.where("review_score IS NOT NULL").groupBy("order_id", year_month("created_date").alias("year_month")) \
+        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("score_sum"))
+    months = scores.join(sellers, "order_id").groupBy("seller_id", "year_month").agg(
+        F.sum("reviews").alias("reviews"), (F.sum("score_sum") / F.sum("reviews")).alias("average_review"))
+    earlier = F.lag("average_review").over(Window.partitionBy("seller_id").orderBy("year_month"))
+    return months.withColumn("previous_average", earlier) \
+        .withColumn("change", F.col("average_review") - F.col("previous_average"))
+
+
+SELLER_REVIEW_TREND_SQL = CTES + """
+, m AS (SELECT s.seller_id, strftime(r.review_creation_date, '%Y-%m') AS year_month, count(*) AS reviews, avg(r.review_score) AS average_review
+        FROM (SELECT DISTINCT order_id, seller_id FROM lines WHERE seller_id IS NOT NULL) s JOIN revs r USING (order_id)
+        WHERE r.review_score IS NOT NULL GROUP BY 1, 2)
+SELECT *, lag(average_review) OVER w AS previous_average, average_review - lag(average_review) OVER w AS change
+FROM m WINDOW w AS (PARTITION BY seller_id ORDER BY year_month)
+"""

@@ -28,20 +28,41 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: list[str], schema: StructType) -> None:
+    """Raise ``SchemaMismatch`` if any Parquet file lacks a declared column or holds another type.
+
+    Spark takes a folder's schema from one file and reads columns missing in the others as NULL.
+    """
+    def problem(file: str) -> str | None:
+        try:
+            check_schema(file, spark.read.parquet(file).schema, schema)
+        except SchemaMismatch as found:
+            return str(found)
+        return None
+
+    # Each footer is read by a small task on the executors.
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        problems = list(filter(None, pool.map(problem, files)))
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+
+
 def ingest_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                  name: str | None = None, **options: str) -> DataFrame:
     """Load one raw table under ``schema``.
 
-    Parquet footers are checked against the declared schema first (a metadata read, no
-    data scan). CSV is parsed with the schema in FAILFAST mode, so a malformed value stops
+    The footer of every Parquet file is checked against the declared schema first (a metadata
+    read, no data scan). CSV is parsed with the schema in FAILFAST mode, so a malformed value stops
     the job instead of silently becoming NULL.
     """
     label = name or path
     if fmt == "parquet":
-        # One listing and footer read: the files' own schema is checked, then the declared
-        # columns are selected in declared order.
         found = spark.read.parquet(path)
-        check_schema(label, found.schema, schema)
+        files = found.inputFiles()
+        if len(files) > 1:
+            check_files(spark, files, schema)
+        else:
+            check_schema(label, found.schema, schema)
         return found.select(*schema.fieldNames())
     if fmt == "csv":
         opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}

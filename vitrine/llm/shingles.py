@@ -73,3 +73,23 @@ def measured_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarr
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """The distinct shingles of ``size`` words, sorted by hash."""
     return measured_shingles(text, size)[0]
+
+
+def signature(hashes: np.ndarray) -> bytes:
+    """A bit for each of 64 or more places, at least as many as there are shingles: whether an odd
+    number of them falls there.
+
+    Two sets differ in at least as many shingles as their signatures differ in bits. The number of
+    places is a power of two, so a longer signature folds into a shorter one.
+    """
+    places = 1 << max(6, (len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def folded(signatures: list[bytes], width: int) -> np.ndarray:
+    """The signatures as rows of ``width`` bytes, the shortest length among them."""
+    rows = np.empty((len(signatures), width // 8), np.uint64)
+    for i, s in enumerate(signatures):
+        rows[i] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0)
+    return rows

@@ -4,13 +4,14 @@
 2. All shingles get one order: frequent ones last, the others by length, since long words are
    rare. Similar sets must share one of their first shingles, so only those are indexed, and most
    index lists hold a single set.
-3. Sets that share an index list are compared in families. Within a family the overlaps of one
-   set with all others are derived from those of the set before it: only the shingles in which
-   the two differ are looked up. Families too long for one task are dealt into blocks that have
-   some members in common; a second pass joins groups that such families have left apart.
-4. Index lists that still hold sets of different groups are searched for the remaining pairs.
-   Positions and sizes bound what a pair can share, and pairs that cannot reach the limit are
-   skipped.
+3. Sets that share an index list are compared in families. Short signatures tell which of them can
+   be similar at all; only their texts are fetched. Within a family the overlaps of one set with
+   all others are derived from those of the set before it: only the shingles in which the two
+   differ are looked up. Families too long for one task are dealt into blocks that have some
+   members in common; a second pass joins groups that such families have left apart.
+4. Index lists that still hold sets of different groups are cut into blocks of similar sizes. From
+   its own size and position in the list, a set knows which blocks can hold a partner, and skips
+   the others. Pairs found there are checked by signature, then by text.
 
 Work grows with the number of sets, not with the square of a group's size: pairs inside a
 group that is already connected are never formed.
@@ -19,6 +20,7 @@ group that is already connected are never formed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -26,12 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.shingles import measured_shingles, mix, shingle_set
+from vitrine.llm.shingles import folded, measured_shingles, mix, shingle_set, signature
 from vitrine.llm.storage import ship_package, stored
 
-#: How many of the most frequent shingles are moved to the end of the order (16 bytes each on the
-#: driver). The list only makes the index lists shorter; any order gives the same result.
-FREQUENT = 1 << 18
+#: How many of the most frequent shingles are moved to the end of the order at most (16 bytes each on
+#: the driver). The list only makes the index lists shorter; any order gives the same result.
+FREQUENT = 1 << 19
 #: Sets compared in one task, and those of a long family that are in each of its blocks.
 FAMILY_BLOCK, ANCHORS = 512, 16
 
@@ -41,6 +43,23 @@ def similar(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> n
     return (100 + percent) * shared >= percent * (size + sizes)
 
 
+def can_link(sizes: np.ndarray, signatures: list[bytes], percent: int) -> np.ndarray:
+    """Which sets can be similar to another one of the list, going by their signatures."""
+    widths, can = np.array([len(s) for s in signatures]), np.zeros(len(sizes), bool)
+    for width in np.unique(widths):
+        # Similar sets have similar sizes, so their signatures are about as long.
+        mine = np.flatnonzero((widths >= width) & (percent * widths <= 200 * width))
+        mine = mine[np.argsort(widths[mine], kind="stable")]
+        bits = folded([signatures[i] for i in mine], width)
+        for i in range(min((widths == width).sum(), len(mine) - 1)):
+            rest = mine[i + 1:]
+            differ = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = similar((sizes[mine[i]] + sizes[rest] - differ) // 2, sizes[mine[i]], sizes[rest], percent)
+            can[rest[near]] = True
+            can[mine[i]] |= near.any()
+    return can
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of its group: sets connected by links within the list."""
     sizes = np.array([len(s) for s in sets])
@@ -91,8 +110,15 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
             hashes, n = np.unique(np.concatenate([shingle_set(t, shingle_words) for t in batch["t"]]), return_counts=True)
             yield pd.DataFrame({"h": hashes[n > 1].view(np.int64), "n": n[n > 1]})
 
-    frequent = texts.select("t").mapInPandas(repeated, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "h").limit(frequent_shingles).toPandas().sort_values("h")
+    counts = stored(texts.select("t").mapInPandas(repeated, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")), "shingle-counts")
+    # Counts in steps of a quarter of a power of two. The list begins with the first step that fits.
+    step, least, listed = F.floor(4 * F.log2("n")), 0, 0
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        listed += r["count"]
+        if listed > frequent_shingles:
+            least = r["step"] + 1
+            break
+    frequent = counts.where(step >= least).toPandas().sort_values("h")
     ranking = spark.sparkContext.broadcast((frequent["h"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,11 +136,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                     heavy = np.zeros(n, np.int64)
                 first = n - -(-percent * n // 100) + 1 if n else 0
                 digest = np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(n)).sum(dtype=np.uint64)]).tobytes()
-                rows.append((k, n, digest, h[np.lexsort((h, -letters, heavy))[:first]]))
-            yield pd.DataFrame(rows, columns=["id", "n", "digest", "first"]).astype({"id": "Int64"})
+                rows.append((k, n, digest, h[np.lexsort((h, -letters, heavy))[:first]], signature(s)))
+            yield pd.DataFrame(rows, columns=["id", "n", "digest", "first", "bits"]).astype({"id": "Int64"})
 
-    sets = stored(texts.mapInPandas(indexed, "id long, n long, digest binary, first array<long>"), "shingle-sets")
+    sets = stored(texts.mapInPandas(indexed, "id long, n long, digest binary, first array<long>, bits binary"), "shingle-sets")
     heads = stored(sets.where("n > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("head")), "set-heads")
+    bits = sets.where("n > 0 AND id IS NOT NULL").select("id", "n", "bits")
     distinct = sets.join(heads.withColumnRenamed("digest", "d"), (F.col("digest") == F.col("d")) & (F.col("id") == F.col("head")))
     entries = distinct.select("id", "n", F.posexplode("first").alias("place", "token"))
     # A list matters if it can hold two sets of similar size.
@@ -129,30 +156,38 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         least = pd.Series(ids).groupby(group).transform("min").to_numpy()
         return pd.DataFrame({"a": ids, "b": least})
 
-    def compared(lists: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Each set's family, its longest list among ``lists``; the texts dealt into families;
-        and the links within families."""
+    def promising(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for family, block, held in zip(batch["family"], batch["block"], batch["held"]):
+                can = can_link(np.array([x["n"] for x in held]), [x["bits"] for x in held], percent)
+                rows += [(family, block, held[i]["id"]) for i in np.flatnonzero(can)]
+            yield pd.DataFrame(rows, columns=["family", "block", "id"])
+
+    def compared(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each set's family, its longest list among ``lists``, and the links within families."""
         size = F.col("f.holders")
         blocks = F.ceil(size / FAMILY_BLOCK)
         family = stored(lists.groupBy("id").agg(F.max(F.struct("holders", "token")).alias("f")).select(
             "id", F.col("f.token").alias("family"), F.pmod(F.xxhash64("id"), blocks).alias("block"), blocks.alias("blocks"),
             (F.pmod(F.xxhash64("id", F.lit(1)), size) < ANCHORS).alias("anchor")), "families")
         everywhere = F.when(F.col("anchor"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-        members = stored(source.join(family, "id"), "family-texts")
-        found = members.select("id", "t", "family", F.explode(everywhere).alias("block")) \
-            .groupBy("family", "block").applyInPandas(links, "a long, b long")
-        return family.select("id", "family", "block"), members.select("id", "t"), stored(found.where("a <> b"), "links")
+        # A list holds the members of a block, whose number is bounded.
+        chosen = stored(family.join(bits, "id").select("id", "n", "bits", "family", F.explode(everywhere).alias("block"))
+                        .groupBy("family", "block").agg(F.collect_list(F.struct("id", "n", "bits")).alias("held")).where(F.size("held") > 1)
+                        .mapInPandas(promising, "family long, block long, id long"), "promising")
+        found = chosen.distinct().join(texts, "id").groupBy("family", "block").applyInPandas(links, "a long, b long")
+        return family.select("id", "family", "block"), stored(found.where("a <> b"), "links")
 
     def with_groups(labels: DataFrame) -> DataFrame:
         return index.join(labels, F.col("id") == F.col("node"), "left") \
             .select(*index.columns, F.coalesce("component", "id").alias("c"))
 
-    # Later steps read only the texts that the index leaves, so all texts are shuffled once.
-    family, held, within = compared(index, texts)
+    family, within = compared(index)
     near = components(within)
     apart = with_groups(near).where(F.col("holders") > ANCHORS)
     apart = apart.join(apart.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high"), "token")
-    again, _, between = compared(apart, held)
+    again, between = compared(apart)
     near = components(within.union(between))
     grouped = stored(with_groups(near).join(family, "id").join(
         again.select(F.col("id").alias("i"), F.col("family").alias("family2"), F.col("block").alias("block2")),
@@ -162,9 +197,15 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
     largest = grouped.groupBy("token", "c").count().groupBy("token") \
         .agg(F.max(F.struct("count", "c")).alias("top"), F.count(F.lit(1)).alias("groups")) \
         .where("groups > 1").select("token", F.col("top.c").alias("top"))
-    mixed = grouped.join(largest, "token")
-    one, other = mixed.where("c <> top").alias("x"), mixed.alias("y")
-    possible = (F.col("x.token") == F.col("y.token")) & (F.col("x.c") != F.col("y.c")) \
+    # Sizes of one class differ by less than similar sets may, so partners are at most one class away.
+    growth = 1.0001 * log(100 / percent) if percent < 100 else 1.0
+    mixed = grouped.join(largest, "token").withColumn("class", F.floor(F.log("n") / growth).cast("int"))
+    least_size = lambda c: F.exp(c * growth) * 0.999999  # for rounding
+    # With what stands after its position, a set can match partners only up to some size.
+    blocks = F.filter(F.sequence(F.col("class") - 1, F.col("class") + 1), lambda c:
+                      (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + least_size(c)))
+    one, other = mixed.where("c <> top").withColumn("block_class", F.explode(blocks)).alias("x"), mixed.alias("y")
+    possible = (F.col("x.token") == F.col("y.token")) & (F.col("x.block_class") == F.col("y.class")) & (F.col("x.c") != F.col("y.c")) \
         & ((F.col("y.c") == F.col("y.top")) | (F.col("x.id") < F.col("y.id"))) \
         & ~((F.col("x.family") == F.col("y.family")) & (F.col("x.block") == F.col("y.block"))) \
         & ~((F.col("x.family2") == F.col("y.family2")) & (F.col("x.block2") == F.col("y.block2"))).eqNullSafe(True) \
@@ -183,8 +224,19 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                 holds.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
             yield batch.loc[holds, ["a", "b"]]
 
-    first, second = (held.select(F.col("id").alias(f"i{k}"), F.col("t").alias(f"t{k}")) for k in "ab")
-    late = pairs.join(first, F.col("a") == F.col("ia")).join(second, F.col("b") == F.col("ib")) \
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[[bool(can_link(np.array(n), list(b), percent).all())
+                             for n, b in zip(zip(batch["na"], batch["nb"]), zip(batch["bitsa"], batch["bitsb"]))], ["a", "b", "ca", "cb"]]
+
+    def with_both(of: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+        for k in "ab":
+            side = table.select(F.col("id").alias(f"id{k}"), *[F.col(c).alias(f"{c}{k}") for c in columns])
+            of = of.join(side, F.col(k) == F.col(f"id{k}")).drop(f"id{k}")
+        return of
+
+    near_pairs = stored(with_both(pairs, bits, "n", "bits").mapInPandas(alike, "a long, b long, ca long, cb long"), "near-pairs")
+    late = with_both(near_pairs.distinct(), texts, "t") \
         .select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb").mapInPandas(verified, "a long, b long")
     merged = components(late).select(F.col("node").alias("c"), F.col("component").alias("whole"))
     groups = near.select(F.col("node").alias("head"), F.col("component").alias("c"))

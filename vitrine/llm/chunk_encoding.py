@@ -13,21 +13,23 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
-#: Chunks that one Python worker remembers before it drops those not used of late (some 100 MB,
-#: twice), and texts encoded at a time.
-REMEMBERED, TOGETHER = 500_000, 256
+#: Bytes, about, that one Python worker spends on known chunks before it drops those not used of late
+#: (twice that is held), what a chunk takes besides its characters, and texts encoded at a time.
+REMEMBERED, CHUNK_BYTES, TOGETHER = 100_000_000, 200, 256
 
 
 class ChunkEncoder:
     """``split`` cuts a text into chunks, ``learn`` encodes new chunks into bytes of ids.
 
     Known chunks are kept in two generations. When the young one is full it becomes the old one,
-    and chunks still in use move back, so frequent ones are never learnt again.
+    and chunks still in use move back, so frequent ones are never learnt again. Long chunks, such
+    as whole lines of a script without spaces, fill it sooner.
     """
 
     def __init__(self, split: Callable[[str], list[str]], learn: Callable[[list[str]], Iterable[bytes]],
                  remembered: int = REMEMBERED):
         self.split, self.learn, self.remembered = split, learn, remembered
+        self.held = 0
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -40,10 +42,11 @@ class ChunkEncoder:
             self.young.update((c, self.old[c]) for c in again)
             fresh = list(new.difference(again))
             self.young.update(zip(fresh, self.learn(fresh)))
+            self.held += CHUNK_BYTES * len(new) + 5 * sum(map(len, new))
             known = self.young.__getitem__
             yield from [b"".join(map(known, c)) for c in chunks]
-            if len(self.young) > self.remembered:
-                self.old, self.young = self.young, {}
+            if self.held > self.remembered:
+                self.old, self.young, self.held = self.young, {}, 0
 
 
 #: A plain word, or the mark that ends it, before white space or the end. Both tokenizers below
@@ -52,17 +55,30 @@ _LETTERS, _MARK, _STOP = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?]", r"(?:[ \t\n\r]|\
 _WORD = f"{_LETTERS}+(?={_MARK}?{_STOP})|(?<={_LETTERS}){_MARK}(?={_STOP})"
 
 
-def _library(path: str) -> Callable[[list[str]], Iterable[bytes]]:
-    """Encodes chunks with the tokenizer at ``path``.
-
-    A plain word is one piece to the tokenizer, so its letters are normalized from a table and the
-    word goes straight to the model, which takes a third of the time.
-    """
+def _encoder(path: str, split: Callable[[str], list[str]]) -> ChunkEncoder:
+    """Encodes with the tokenizer at ``path``. ``split`` cuts texts without special tokens; the
+    tokenizer takes those out first, wherever they stand."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")").split
+
+    def chunks(text: str) -> list[str]:
+        if not any(t in text for t in special):
+            return split(text)
+        return [c for i, part in enumerate(cut(text)) for c in ([part] if i % 2 else split(part))]
+
+    return ChunkEncoder(chunks, _library(tokenizer))
+
+
+def _library(tokenizer) -> Callable[[list[str]], Iterable[bytes]]:
+    """Encodes chunks with the tokenizer.
+
+    A plain word is one piece to the tokenizer, so its letters are normalized from a table and the
+    word goes straight to the model, which takes a third of the time.
+    """
     model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
     plain = re.compile(f" ?{_LETTERS}+").fullmatch
 
@@ -91,7 +107,7 @@ def _library(path: str) -> Callable[[list[str]], Iterable[bytes]]:
 def word_encoder(path: str) -> ChunkEncoder:
     """For a vocabulary whose tokenizer drops white space: chunks are plain words, the marks
     behind them, and other runs without ASCII white space."""
-    return ChunkEncoder(re.compile(_WORD + r"|[^ \t\n\r]+").findall, _library(path))
+    return _encoder(path, re.compile(_WORD + r"|[^ \t\n\r]+").findall)
 
 
 @lru_cache(maxsize=None)
@@ -103,4 +119,4 @@ def byte_encoder(path: str) -> ChunkEncoder:
     with one of them is one chunk.
     """
     chunks, odd = re.compile(rf" ?{_WORD}| ?\S+|\s+(?!\S)|\s+").findall, re.compile("[\x1c-\x1f]").search
-    return ChunkEncoder(lambda text: [text] if odd(text) else chunks(text), _library(path))
+    return _encoder(path, lambda text: [text] if odd(text) else chunks(text))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.chunk_encoding import byte_encoder
-from vitrine.llm.storage import partitions_for, ship_package
+from vitrine.llm.storage import partitions_for, ship_package, stored
 
 DIMENSIONS, BITS, BUCKETS = 4, 12, 1 << 12
 PIECE = ("key long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
@@ -136,6 +136,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, key: str = "doc_id",
 
     placed = docs.select(F.col(key).cast("long").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t")) \
         .withColumn("place", F.pandas_udf(curve_keys, "long")("t"))
-    ordered = placed.repartitionByRange(partitions_for(docs.sparkSession), "place", "k") \
+    # Stored, since sorting by range reads the places twice: for the ranges and for the sort.
+    ordered = stored(placed, "curve-places").repartitionByRange(partitions_for(docs.sparkSession), "place", "k") \
         .sortWithinPartitions("place", "k")
     return ordered.select("k", "t").mapInPandas(pieces, PIECE)

@@ -118,14 +118,13 @@ def randomness(value: Column) -> Column:
         alphabet, kinds = F.get(of([a for _, _, a in ENCODINGS]), e), F.get(of([_kinds(a) for _, _, a in ENCODINGS]), e)
         k, changes = F.length(alphabet), F.get(of([_random_changes(a) for _, _, a in ENCODINGS]), e)
         plain = F.translate(value, "-_", "+/")
-        places = F.transform(F.sequence(F.lit(1), F.length(plain)),
-                             lambda i: F.instr(alphabet, F.substring(plain, i, F.lit(1))))
+        places = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c))
 
         def results(codes: Column) -> Column:
-            n = F.size(codes)
-            equal = F.aggregate(F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c))),
+            n = F.size(codes).cast("double")
+            equal = F.aggregate(F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c)).cast("double")),
                                 F.lit(0.0), lambda total, c: total + c * (c - 1)) / (n * (n - 1))
-            pairs = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.struct(
+            pairs = F.transform(F.sequence(F.lit(1), F.size(codes) - 1), lambda i: F.struct(
                 F.get(codes, i - 1).alias("a"), F.get(codes, i).alias("b")))
             changed = F.size(F.filter(pairs, lambda p: F.concat(
                 F.substring(kinds, p["a"], F.lit(1)), F.substring(kinds, p["b"], F.lit(1))).isin(*CHANGES))) / (n - 1)

@@ -60,15 +60,16 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id
     and ``score``.
 
     Components are first turned into the integers ``floor(scale * x)``; the score is their inner
-    product, computed exactly. Rows with a null key or vector, or with null or non-finite
-    components, take no part. Repeated rows count once. A query meets only vectors of its own
-    length. With fewer than ``k`` others, all are returned.
+    product, computed exactly. Rows with a null key, a null or empty vector, or null or non-finite
+    components take no part. Repeated rows count once. A query meets only vectors of its own
+    length. With fewer than ``k`` others, all are returned. An
+    empty table has no matches.
     """
     ship_package(vectors.sparkSession)
     parts = partitions_for(vectors.sparkSession)
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     codes = F.transform(vector, lambda x: F.floor(scale * x.cast("double")).cast("double"))
-    usable = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & finite) \
+    usable = vectors.where(F.col(key).isNotNull() & (F.size(vector) > 0) & finite) \
         .select(F.col(key).cast("long").alias("id"), codes.alias("v"), F.size(vector).alias("width"),
                 is_query.alias("asks")).distinct()
     table = stored(usable, "search-vectors")

@@ -118,8 +118,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         if listed > frequent_shingles:
             least = r["step"] + 1
             break
-    frequent = counts.where(step >= least).toPandas().sort_values("h")
-    ranking = spark.sparkContext.broadcast((frequent["h"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    # As Arrow, since rows of Python objects take twenty times the memory.
+    frequent = counts.where(step >= least).select("h", "n").toArrow().sort_by("h")
+    ranking = spark.sparkContext.broadcast((frequent["h"].to_numpy(), frequent["n"].to_numpy()))
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hot, weight = ranking.value

@@ -76,13 +76,13 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> bytes:
-    """A bit for each of 64 or more places, at least as many as there are shingles: whether an odd
-    number of them falls there.
+    """A bit for each of 64 or more places, at least twice as many as there are shingles: whether an
+    odd number of them falls there.
 
     Two sets differ in at least as many shingles as their signatures differ in bits. The number of
     places is a power of two, so a longer signature folds into a shorter one.
     """
-    places = 1 << max(6, (len(hashes) - 1).bit_length())
+    places = 1 << max(6, (2 * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 

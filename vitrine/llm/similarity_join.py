@@ -9,9 +9,10 @@
    all others are derived from those of the set before it: only the shingles in which the two
    differ are looked up. Families too long for one task are dealt into blocks that have some
    members in common; a second pass joins groups that such families have left apart.
-4. Index lists that still hold sets of different groups are cut into blocks of similar sizes. From
-   its own size and position in the list, a set knows which blocks can hold a partner, and skips
-   the others. Pairs found there are checked by signature, then by text.
+4. Index lists that still hold sets of different groups are cut into blocks of similar sizes. The
+   sizes in a block, and how much of its sets stands after the list's shingle, bound what it can
+   share with another block; blocks that can't hold a partner are skipped. The others are compared
+   by signature, and the few pairs left by text.
 
 Work grows with the number of sets, not with the square of a group's size: pairs inside a
 group that is already connected are never formed.
@@ -60,6 +61,23 @@ def can_link(sizes: np.ndarray, signatures: list[bytes], percent: int) -> np.nda
     return can
 
 
+def near_pairs(one: list, other: list | None, percent: int) -> list[tuple]:
+    """Pairs of sets of different groups, one from each list (or both from ``one``), that can be similar
+    by their signatures: the smaller id, the larger id, and their groups."""
+    sets = one + (other or [])
+    sizes, ids, groups = (np.array([s[c] for s in sets]) for c in ("n", "id", "c"))
+    bits = folded([s["bits"] for s in sets], min(len(s["bits"]) for s in sets))
+    found = []
+    for i in range(len(one)):
+        rest = slice(len(one) if other else i + 1, None)
+        differ = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = similar((sizes[i] + sizes[rest] - differ) // 2, sizes[i], sizes[rest], percent) & (groups[rest] != groups[i])
+        for j in np.flatnonzero(near) + rest.start:
+            a, b = (i, j) if ids[i] < ids[j] else (j, i)
+            found.append((int(ids[a]), int(ids[b]), int(groups[a]), int(groups[b])))
+    return found
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of its group: sets connected by links within the list."""
     sizes = np.array([len(s) for s in sets])
@@ -165,8 +183,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                 rows += [(family, block, held[i]["id"]) for i in np.flatnonzero(can)]
             yield pd.DataFrame(rows, columns=["family", "block", "id"])
 
-    def compared(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each set's family, its longest list among ``lists``, and the links within families."""
+    def compared(lists: DataFrame) -> DataFrame:
+        """The links within families; a set's family is its longest list among ``lists``."""
         size = F.col("f.holders")
         blocks = F.ceil(size / FAMILY_BLOCK)
         family = stored(lists.groupBy("id").agg(F.max(F.struct("holders", "token")).alias("f")).select(
@@ -178,21 +196,18 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                         .groupBy("family", "block").agg(F.collect_list(F.struct("id", "n", "bits")).alias("held")).where(F.size("held") > 1)
                         .mapInPandas(promising, "family long, block long, id long"), "promising")
         found = chosen.distinct().join(texts, "id").groupBy("family", "block").applyInPandas(links, "a long, b long")
-        return family.select("id", "family", "block"), stored(found.where("a <> b"), "links")
+        return stored(found.where("a <> b"), "links")
 
     def with_groups(labels: DataFrame) -> DataFrame:
         return index.join(labels, F.col("id") == F.col("node"), "left") \
             .select(*index.columns, F.coalesce("component", "id").alias("c"))
 
-    family, within = compared(index)
+    within = compared(index)
     near = components(within)
     apart = with_groups(near).where(F.col("holders") > ANCHORS)
     apart = apart.join(apart.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high"), "token")
-    again, between = compared(apart)
-    near = components(within.union(between))
-    grouped = stored(with_groups(near).join(family, "id").join(
-        again.select(F.col("id").alias("i"), F.col("family").alias("family2"), F.col("block").alias("block2")),
-        F.col("id") == F.col("i"), "left").drop("i", "holders"), "grouped-index")
+    near = components(within.union(compared(apart)))
+    grouped = stored(with_groups(near), "grouped-index")
 
     # In a list, each remaining pair has a set outside the list's largest group.
     largest = grouped.groupBy("token", "c").count().groupBy("token") \
@@ -200,22 +215,28 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         .where("groups > 1").select("token", F.col("top.c").alias("top"))
     # Sizes of one class differ by less than similar sets may, so partners are at most one class away.
     growth = 1.0001 * log(100 / percent) if percent < 100 else 1.0
-    mixed = grouped.join(largest, "token").withColumn("class", F.floor(F.log("n") / growth).cast("int"))
-    least_size = lambda c: F.exp(c * growth) * 0.999999  # for rounding
-    # With what stands after its position, a set can match partners only up to some size.
-    blocks = F.filter(F.sequence(F.col("class") - 1, F.col("class") + 1), lambda c:
-                      (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + least_size(c)))
-    one, other = mixed.where("c <> top").withColumn("block_class", F.explode(blocks)).alias("x"), mixed.alias("y")
-    possible = (F.col("x.token") == F.col("y.token")) & (F.col("x.block_class") == F.col("y.class")) & (F.col("x.c") != F.col("y.c")) \
-        & ((F.col("y.c") == F.col("y.top")) | (F.col("x.id") < F.col("y.id"))) \
-        & ~((F.col("x.family") == F.col("y.family")) & (F.col("x.block") == F.col("y.block"))) \
-        & ~((F.col("x.family2") == F.col("y.family2")) & (F.col("x.block2") == F.col("y.block2"))).eqNullSafe(True) \
-        & ((100 + percent) * F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-           >= percent * (F.col("x.n") + F.col("y.n")))
-    pairs = one.join(other, possible).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"),
-        F.when(F.col("x.id") < F.col("y.id"), F.col("x.c")).otherwise(F.col("y.c")).alias("ca"),
-        F.when(F.col("x.id") < F.col("y.id"), F.col("y.c")).otherwise(F.col("x.c")).alias("cb")).distinct()
+    mixed = grouped.join(largest, "token").select(
+        "token", "id", "n", "c", (F.col("n") - F.col("place")).alias("left"), F.floor(F.log("n") / growth).cast("int").alias("class"),
+        (F.col("c") == F.col("top")).alias("of_top"))
+    lists = ["token", "class", "of_top"]
+    parts = mixed.groupBy(*lists).agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).alias("parts"))
+    blocks = stored(mixed.join(parts, lists).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).join(bits.select("id", "bits"), "id")
+                    .groupBy(*lists, "part").agg(F.min("n").alias("least"), F.max("left").alias("left"),
+                                                 F.collect_list(F.struct("id", "n", "c", "bits")).alias("held")), "index-blocks")
+    one, other = blocks.withColumn("near_class", F.explode(F.array(F.col("class"), F.col("class") + 1))).alias("x"), blocks.alias("y")
+    place = lambda side: F.struct(f"{side}.of_top", f"{side}.part")
+    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.near_class") == F.col("y.class")) & ~(F.col("x.of_top") & F.col("y.of_top")) \
+        & ((F.col("x.class") < F.col("y.class")) | (place("x") <= place("y"))) \
+        & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.least") + F.col("y.least")))
+    met = one.join(other, meet).select(F.col("x.held").alias("one"), F.when(
+        (F.col("x.class") < F.col("y.class")) | (place("x") < place("y")), F.col("y.held")).alias("other"))
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [p for x, y in zip(batch["one"], batch["other"]) for p in near_pairs(list(x), None if y is None else list(y), percent)]
+            yield pd.DataFrame(list(dict.fromkeys(found)), columns=["a", "b", "ca", "cb"])
+
+    pairs = stored(met.mapInPandas(alike, "a long, b long, ca long, cb long").distinct(), "near-pairs")
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -225,19 +246,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
                 holds.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
             yield batch.loc[holds, ["a", "b"]]
 
-    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.loc[[bool(can_link(np.array(n), list(b), percent).all())
-                             for n, b in zip(zip(batch["na"], batch["nb"]), zip(batch["bitsa"], batch["bitsb"]))], ["a", "b", "ca", "cb"]]
-
-    def with_both(of: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-        for k in "ab":
-            side = table.select(F.col("id").alias(f"id{k}"), *[F.col(c).alias(f"{c}{k}") for c in columns])
-            of = of.join(side, F.col(k) == F.col(f"id{k}")).drop(f"id{k}")
-        return of
-
-    near_pairs = stored(with_both(pairs, bits, "n", "bits").mapInPandas(alike, "a long, b long, ca long, cb long"), "near-pairs")
-    late = with_both(near_pairs.distinct(), texts, "t") \
+    first, second = (texts.select(F.col("id").alias(f"i{k}"), F.col("t").alias(f"t{k}")) for k in "ab")
+    late = pairs.join(first, F.col("a") == F.col("ia")).join(second, F.col("b") == F.col("ib")) \
         .select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb").mapInPandas(verified, "a long, b long")
     merged = components(late).select(F.col("node").alias("c"), F.col("component").alias("whole"))
     groups = near.select(F.col("node").alias("head"), F.col("component").alias("c"))

@@ -39,7 +39,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) ->
     nodes = rows.select("row", F.col("row.text").alias("text"), odd.alias("odd"),
                         F.when(odd, by_text).otherwise(F.col("row.doc_id")).alias("node"))
     groups = similarity_join.similar_groups(nodes, key="node")
-    others = groups.where("node <> component").select(F.col("node").alias("other")).distinct()
+    # Stored, so that Spark knows its size: while it is small, the texts need no shuffle to leave it out.
+    others = stored(groups.where("node <> component").select(F.col("node").alias("other")).distinct(), "near-duplicates")
     kept = nodes.join(others, F.col("node") == F.col("other"), "left_anti")
     return kept.where("NOT odd").unionByName(kept.where("odd").dropDuplicates(["node"])).select("row.*")
 

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import hours_between
+from vitrine.operators import corrections
 from vitrine.operators.star import latest_snapshots
-from vitrine.sources import tables
-from vitrine.streaming.jobs import upsert_each_batch
 
 
 def test_hours_across_a_clock_change_are_clock_hours(spark):
@@ -25,20 +24,24 @@ def test_hours_across_a_clock_change_are_clock_hours(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_a_storage_fault_does_not_replace_the_stored_table(spark, tmp_path, monkeypatch):
-    rows = spark.createDataFrame([(f"o{i}", 1) for i in range(3)], "order_id string, snapshots long")
-    handle = upsert_each_batch(spark, f"{tmp_path}/t", "orders", "order_id", "snapshots", 2)
-    handle(rows, 0)
+def test_a_storage_fault_half_way_through_a_batch_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    summary = corrections.Summary(str(tmp_path), "id", "ts", "state string", "n bigint")
+    rows = spark.createDataFrame([(f"o{i}", dt.datetime(2024, 1, 1), "new", 1) for i in range(3)], "id string, ts timestamp_ntz, state string, n int")
+    summary.apply(rows, 0)
+    whole = corrections.append_batch
 
-    def timeout(*_):
-        raise TimeoutError("storage")
+    def fails(frame, path, batch):
+        if path.endswith("corrections"):
+            raise TimeoutError("storage")
+        whole(frame, path, batch)
 
+    later = rows.where("id <> 'o0'").withColumns({"ts": F.lit(dt.datetime(2024, 2, 1)).cast("timestamp_ntz"), "state": F.lit("done")})
     with monkeypatch.context() as fault:
-        fault.setattr(tables, "_manifest_versions", timeout)
+        fault.setattr(corrections, "append_batch", fails)
         with pytest.raises(TimeoutError):
-            handle(spark.createDataFrame([("new", 1)], rows.schema), 1)
-    handle(spark.createDataFrame([("new", 1)], rows.schema), 1)
-    assert tables.read_published(spark, f"{tmp_path}/t", "orders").count() == 4
+            summary.apply(later, 1)
+    summary.apply(later, 1)
+    assert {r.state: r.n for r in summary.read(spark).collect()} == {"new": 1, "done": 2}
 
 
 def test_a_heavily_copied_order_gives_its_latest_row(spark):

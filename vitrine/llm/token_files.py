@@ -112,12 +112,12 @@ class WaveletMatrix:
 
 
 def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, key: str = "doc_id",
-                 text: str = "text", shard_tokens: int = 1 << 20, depth: int = 16) -> None:
+                 text: str = "text", shard_tokens: int = 1 << 20) -> None:
     """Encode every text, append ``end_id`` and write the shards below ``path``.
 
     Null texts count as empty and hold only the end id. Null keys come first; rows that share a
     key are ordered by their text. A document is never cut, so a shard closes with the document
-    that fills it.
+    that fills it. A shard has as many planes as its largest id has bits. An empty table gives no shards.
     """
     ship_package(docs.sparkSession)
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -127,7 +127,8 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, k
         keys, lengths, ids, held = [], [], [], 0
 
         def close() -> pd.DataFrame:
-            planes, ones = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"), depth)
+            values = np.frombuffer(b"".join(ids), "<u4")
+            planes, ones = WaveletMatrix.build(values, max(1, int(values.max()).bit_length()))
             return pd.DataFrame({"part": [part], "part_start": [start], "n_tokens": [held], "keys": [keys],
                                  "lengths": [lengths], "planes": [planes], "ones": [ones]})
 

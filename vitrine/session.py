@@ -39,7 +39,8 @@ def build_session(app_name: str = "vitrine", master: str | None = None,
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    # "local-cluster" runs executors of their own.
+    return spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster")
 
 
 def shared_dir(spark: SparkSession) -> str:

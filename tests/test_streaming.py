@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import compare, duckdb_rows
-from vitrine.streaming import jobs
+from vitrine.streaming import jobs, live_dashboard
 
 
 def _split_into_files(source: str, name: str, target: str, parts: int) -> list[str]:
@@ -59,3 +59,41 @@ def test_restart_gives_the_same_result(spark, data_dir, tmp_path, extracts, name
     cols, expected = duckdb_rows(small, getattr(jobs, f"{name.upper()}_SQL"))
     problems = compare(rows, df.columns, cols, expected)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("extracts", ["sf0.001", "odd"])
+def test_live_figures_are_right_whatever_arrives_first(spark, data_dir, tmp_path, extracts):
+    given = f"{data_dir}/{extracts}"
+    source, run = str(tmp_path / "source"), str(tmp_path / "run")
+    os.makedirs(source)
+    staged = {name: _split_into_files(given, name, source, 3) for name in ("shop_orders", "order_lines", "order_reviews")}
+
+    def arrive(name, path):
+        _arrive(path, f"{source}/{name}.parquet")
+
+    # Lines come before any order, reviews last. A repeated file brings rows that have arrived before.
+    for path in staged["order_lines"][:2] + staged["shop_orders"][:1]:
+        arrive("order_lines" if "order_lines" in path else "shop_orders", path)
+    pq.write_table(pq.read_table(f"{source}/shop_orders.parquet"), f"{source}/again.parquet")
+    half = live_dashboard.stream_live_dashboard(spark, source, run_dir=run, max_files_per_trigger=1)
+    assert half.count() > 0
+    arrive("shop_orders", f"{source}/again.parquet")
+    for name, paths in staged.items():
+        for path in paths:
+            if os.path.exists(path):
+                arrive(name, path)
+    df = live_dashboard.stream_live_dashboard(spark, source, run_dir=run, max_files_per_trigger=1)
+    cols, expected = duckdb_rows(given, live_dashboard.STREAM_LIVE_DASHBOARD_SQL)
+    problems = compare([tuple(r) for r in df.collect()], df.columns, cols, expected)
+    assert not problems, "\n".join(problems)
+
+
+def test_a_repeated_batch_changes_no_figure(spark, small, tmp_path):
+    orders, lines, reviews = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("shop_orders", "order_lines", "order_reviews"))
+    rows, root = live_dashboard.arrivals(orders, lines, reviews), str(tmp_path)
+    live_dashboard.apply_arrivals(rows.where("order_id < '8'"), root, 0)
+    live_dashboard.apply_arrivals(rows, root, 1)
+    once = sorted(live_dashboard.read_figures(spark, root).collect())
+    live_dashboard.apply_arrivals(rows, root, 1)
+    live_dashboard.apply_arrivals(rows, root, 2)
+    assert sorted(live_dashboard.read_figures(spark, root).collect()) == once

@@ -39,7 +39,7 @@ def extract_stream_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet*"
 
 
-def _run_to_end(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
@@ -57,7 +57,7 @@ def stream_daily_order_intake(spark: SparkSession, source_dir: str, run_dir: str
                          F.lit(1).alias("orders"), lower_code("order_status").eqNullSafe("delivered").cast("int")
                          .alias("delivered_orders"))
     intake = Summary(f"{run}/out", "order_id", "updated_at", "purchase_date date", "orders bigint, delivered_orders bigint")
-    _run_to_end(rows.writeStream.foreachBatch(intake.apply), f"{run}/checkpoint")
+    run_to_end(rows.writeStream.foreachBatch(intake.apply), f"{run}/checkpoint")
     return intake.read(spark).where("orders > 0")
 
 
@@ -77,7 +77,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, run_dir: str | No
             F.count(F.lit(1)).alias("lines"), money(F.sum("price")).alias("price"),
             money(F.sum("freight_value")).alias("freight_value")), f"{run}/out", number)
 
-    _run_to_end(lines.dropDuplicates(["order_id", "order_item_id"]).writeStream.foreachBatch(keep), f"{run}/checkpoint")
+    run_to_end(lines.dropDuplicates(["order_id", "order_item_id"]).writeStream.foreachBatch(keep), f"{run}/checkpoint")
     kept = read_batches(spark, f"{run}/out", "order_id string, lines bigint, price decimal(18,2), freight_value decimal(18,2)")
     orders = ingest_table(spark, f"{source_dir.rstrip('/')}/shop_orders.parquet", SHOP_ORDERS)
     days = latest_snapshots(orders).select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
@@ -108,7 +108,7 @@ def stream_review_scores_by_day(spark: SparkSession, source_dir: str,
         append_batch(batch.select(F.to_date(F.col("w.start")).alias("created_date"), "reviews", "average_score",
                                   safe_divide("positive", "reviews", 0.0).alias("positive_rate")), f"{run}/out", number)
 
-    _run_to_end(review_scores_stream(reviews).writeStream.outputMode("complete").foreachBatch(publish), f"{run}/checkpoint")
+    run_to_end(review_scores_stream(reviews).writeStream.outputMode("complete").foreachBatch(publish), f"{run}/checkpoint")
     figures = ("reviews", "average_score", "positive_rate")
     published = read_batches(spark, f"{run}/out", "created_date date, reviews bigint, average_score double, positive_rate double")
     return published.groupBy("created_date").agg(*[F.max_by(c, "batch").alias(c) for c in figures])
@@ -125,14 +125,14 @@ def stream_order_snapshot_upsert(spark: SparkSession, source_dir: str,
     run = run_dir or new_run_dir(spark, "stream_order_snapshot_upsert")
     stream = read_stream(spark, extract_stream_path(source_dir, "shop_orders"), SHOP_ORDERS, max_files_per_trigger)
     quarantine = stream.where(F.col("order_id").isNull()).writeStream.format("parquet").option("path", f"{run}/quarantine")
-    _run_to_end(quarantine, f"{run}/checkpoint-quarantine")
+    run_to_end(quarantine, f"{run}/checkpoint-quarantine")
 
     def upsert(batch: DataFrame, number: int) -> None:
         append_batch(batch.groupBy("order_id", "updated_at").agg(F.max("order_status").alias("order_status")),
                      f"{run}/out", number)
 
     keyed = stream.where(F.col("order_id").isNotNull()).select("order_id", lower_code("order_status").alias("order_status"), "updated_at")
-    _run_to_end(keyed.writeStream.foreachBatch(upsert), f"{run}/checkpoint")
+    run_to_end(keyed.writeStream.foreachBatch(upsert), f"{run}/checkpoint")
     states = read_batches(spark, f"{run}/out", "order_id string, order_status string, updated_at timestamp_ntz")
     return states.groupBy("order_id", "updated_at").agg(F.max("order_status").alias("order_status")).groupBy("order_id").agg(
         F.max_by("order_status", "updated_at").alias("order_status"), F.max("updated_at").alias("updated_at"),

@@ -237,7 +237,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
         return of
 
     near_pairs = stored(with_both(pairs, bits, "n", "bits").mapInPandas(alike, "a long, b long, ca long, cb long"), "near-pairs")
-    late = with_both(near_pairs.distinct(), texts, "t") \
+    # Texts without a pair are left out before any shuffle of texts.
+    paired = stored(near_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-sets")
+    late = with_both(near_pairs.distinct(), texts.join(paired, "id", "left_semi"), "t") \
         .select(F.col("ca").alias("a"), F.col("cb").alias("b"), "ta", "tb").mapInPandas(verified, "a long, b long")
     merged = components(late).select(F.col("node").alias("c"), F.col("component").alias("whole"))
     groups = near.select(F.col("node").alias("head"), F.col("component").alias("c"))

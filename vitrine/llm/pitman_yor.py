@@ -16,8 +16,9 @@ In the score, all words not seen in training are one event, "a new word", as in
 frequencies it is compared with. What their spelling costs beyond that is reported beside it.
 
 The corpus is read once. Each task replaces words by numbers in blocks of its own. The distinct
-words and pairs of a block travel to be counted. A pair that occurs once in training adds one
-customer and one table wherever it stands, so only the others travel back.
+words of a block travel to be counted, and its distinct pairs as sorted, compressed arrays. Only the
+totals of the pairs travel back, in the same order. Intermediate tables are removed once they are
+replaced, so the disk holds the numbered texts and little more than one step's data.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import mix
-from vitrine.llm.storage import ship_package, stored
+from vitrine.llm.storage import discard, ship_package, stored
 
 BLOCK_CHARACTERS = 1 << 25
 #: Letters: 0 stands before a word, 1 ends it, 2 is any rare byte, the others are common bytes.
@@ -42,55 +43,73 @@ BLOCK_CHARACTERS = 1 << 25
 LETTERS, CONTEXT = 32, 3
 LETTER_DISCOUNT, LETTER_STRENGTH, WORD_STRENGTH, PAIR_STRENGTH = 0.5, 1.0, 10.0, 1.0
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-CODED = "block long, id string, held_out boolean, codes binary, word binary, code int, n long"
+#: A row per block: its texts as word numbers, and its words with their counts outside held-out texts.
+CODED = "block long, id array<string>, held_out array<boolean>, codes array<binary>, words binary, n binary"
+COUNTED = "block long, part int, totals binary, context long, dish long, total long"
 
 
-def pack_codes(codes: np.ndarray) -> bytes:
-    """Word numbers, compressed byte plane by byte plane."""
-    return zstandard.compress(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 3)
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte plane by byte plane."""
+    size = numbers.dtype.itemsize
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, size).T).tobytes(), 3)
 
 
-def unpack_codes(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents as word numbers, and each block's words with their counts outside held-out
-    texts. The end of a text is the empty word."""
+    """Texts as word numbers, in blocks. The end of a text is the empty word."""
     block = TaskContext.get().partitionId() << 32
     words: defaultdict = defaultdict()
     words.default_factory = words.__len__
-    learnt, characters = np.zeros(0, np.int64), 0
+    ids, held, coded, learnt, characters = [], [], [], np.zeros(0, np.int64), 0
 
-    def vocabulary() -> pd.DataFrame:
+    def closed() -> pd.DataFrame:
         counts = np.zeros(len(words), np.int64)
-        counts[:len(learnt)] = learnt
-        return pd.DataFrame({"block": block, "id": None, "held_out": None, "codes": None,
-                             "word": pd.Series(list(words), dtype=object), "code": np.arange(len(words)), "n": counts})
+        counts[:len(learnt)] = learnt[:len(words)]
+        return pd.DataFrame({"block": [block], "id": [ids], "held_out": [held], "codes": [coded],
+                             "words": [zstandard.compress(b" ".join(words), 3)], "n": [pack(counts)]})
 
     for batch in batches:
-        coded = []
-        for text, held_out in zip(batch["t"], batch["held_out"]):
+        for key, text, held_out in zip(batch["id"], batch["t"], batch["held_out"]):
             tokens = text.encode().translate(_LOWER).split()
             tokens.append(b"")
             codes = np.array(list(map(words.__getitem__, tokens)), np.int64)
-            coded.append(pack_codes(codes))
+            ids.append(key)
+            held.append(bool(held_out))
+            coded.append(pack(codes.astype("<u4")))
             characters += len(text)
             if not held_out:
                 if len(learnt) < len(words):
                     learnt = np.concatenate([learnt, np.zeros(2 * len(words) - len(learnt), np.int64)])
                 np.add.at(learnt, codes, 1)
-        yield pd.DataFrame({"block": block, "id": batch["id"], "held_out": batch["held_out"],
-                            "codes": pd.Series(coded, dtype=object), "word": None, "code": None, "n": None})
-        if characters >= BLOCK_CHARACTERS:
-            learnt = learnt[:len(words)]
-            yield vocabulary()
-            words.clear()
-            learnt, characters, block = np.zeros(0, np.int64), 0, block + 1
-    learnt = learnt[:len(words)]
-    if words:
-        yield vocabulary()
+            if characters >= BLOCK_CHARACTERS:
+                yield closed()
+                words.clear()
+                ids, held, coded, learnt, characters, block = [], [], [], np.zeros(0, np.int64), 0, block + 1
+    if ids:
+        yield closed()
+
+
+def words_of(packed: bytes) -> list[bytes]:
+    return zstandard.decompress(packed).split(b" ")
+
+
+def block_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for each word of each block."""
+    for batch in batches:
+        for row in batch.itertuples():
+            yield pd.DataFrame({"word": pd.Series(words_of(row.words), dtype=object), "n": unpack(row.n, "<i8")})
+
+
+def block_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hash of each word of each block, with its number there."""
+    for batch in batches:
+        for row in batch.itertuples():
+            ids = word_ids(words_of(row.words))
+            yield pd.DataFrame({"b": row.block, "id": ids, "code": np.arange(len(ids), dtype=np.int32)})
 
 
 def word_ids(words: list[bytes]) -> np.ndarray:
@@ -102,26 +121,60 @@ def pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
     return mix(mix(contexts.view(np.uint64)) + dishes.view(np.uint64))
 
 
-def in_a_row(texts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words of a block's texts, whether each is learnt from, and where the texts start.
+class Pairs:
+    """The distinct pairs of neighbouring words in a block, dealt into parts.
 
     Every text ends with the empty word, which is also the context of a first word. So the word
     before each in the row, and the last one for the first, is its context in any order of texts.
     """
-    codes = [unpack_codes(c) for c in texts["codes"]]
-    lengths = np.array([len(c) for c in codes], np.int64)
-    return np.concatenate(codes).astype(np.int64), np.repeat(~texts["held_out"].to_numpy(bool), lengths), np.cumsum(lengths) - lengths
-
 
-def block_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """The distinct pairs of neighbouring words in a block, with their counts outside held-out
-    texts."""
-    words = rows[rows["word"].notna()].sort_values("code")
-    ids = word_ids(list(words["word"]))
-    own, learnt, _ = in_a_row(rows[rows["codes"].notna()])
-    pairs, where = np.unique(np.roll(own, 1) * len(ids) + own, return_inverse=True)
-    return pd.DataFrame({"context": ids[pairs // len(ids)], "dish": ids[pairs % len(ids)], "block": rows["block"].iloc[0],
-                         "n": np.bincount(where, learnt).astype(np.int64)})
+    def __init__(self, codes: list[bytes], held_out: list[bool], ids: np.ndarray, parts: int):
+        texts = [unpack(c, "<u4") for c in codes]
+        lengths = np.array([len(t) for t in texts], np.int64)
+        self.starts = np.cumsum(lengths) - lengths
+        self.own = np.concatenate(texts).astype(np.int64)
+        self.before = np.roll(self.own, 1)
+        order = np.argsort(ids)
+        rank = np.empty(len(ids), np.int64)
+        rank[order] = np.arange(len(ids))
+        pairs, self.where = np.unique(rank[self.before] * len(ids) + rank[self.own], return_inverse=True)
+        self.left, self.right = order[pairs // len(ids)], order[pairs % len(ids)]
+        self.contexts, self.dishes = ids[self.left], ids[self.right]
+        self.learnt = np.bincount(self.where, np.repeat(~np.array(held_out, bool), lengths)).astype("<i8")
+        # What follows a frequent word is spread over eight parts.
+        part = mix(self.contexts.view(np.uint64) ^ (self.dishes.view(np.uint64) & np.uint64(7))) % np.uint64(parts)
+        self.order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+        self.bounds = np.cumsum(np.append(0, np.bincount(part.astype(np.int64), minlength=parts)))
+
+    def part(self, number: int) -> np.ndarray:
+        """Where the pairs of a part stand, sorted by the hashes of their words."""
+        return self.order[self.bounds[number]:self.bounds[number + 1]]
+
+
+def steps(numbers: np.ndarray) -> np.ndarray:
+    return np.diff(numbers.view(np.uint64), prepend=np.uint64(0))
+
+
+def unsteps(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, "<u8"), dtype=np.uint64).view(np.int64)
+
+
+def count_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of the pairs in a part: the totals outside held-out texts for each block, in its order, and the
+    pairs that occur there more than once."""
+    contexts, dishes = (np.concatenate([unsteps(x) for x in rows[c]]) for c in ("contexts", "dishes"))
+    counts = [unpack(x, "<i8") for x in rows["n"]]
+    order = np.lexsort((dishes, contexts))
+    contexts, dishes = contexts[order], dishes[order]
+    new = np.append(True, (contexts[1:] != contexts[:-1]) | (dishes[1:] != dishes[:-1]))
+    total = np.add.reduceat(np.concatenate(counts)[order], np.flatnonzero(new))
+    back = np.empty(len(order), np.int64)
+    back[order] = total[np.cumsum(new) - 1]
+    totals = [pack(x) for x in np.split(back, np.cumsum([len(n) for n in counts])[:-1])]
+    often = np.flatnonzero(new)[total > 1]
+    return pd.concat([pd.DataFrame({"block": rows["block"], "part": rows["part"], "totals": totals}),
+                      pd.DataFrame({"context": contexts[often], "dish": dishes[often], "total": total[total > 1]}, dtype="Int64")]) \
+        .astype({"block": "Int64", "part": "Int32"})[["block", "part", "totals", "context", "dish", "total"]]
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
@@ -260,15 +313,23 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     ship_package(spark)
     texts = docs.select(F.col(key).cast("string").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.coalesce(F.col(text), F.lit("")).alias("t"))
-    coded = stored(texts.mapInPandas(numbered, CODED), "numbered-texts")
-    places = coded.where("word IS NOT NULL").select("block", "word", "code", "n")
-    pair = Window.partitionBy("context", "dish")
-    counted = coded.select("block", "held_out", "codes", "word", "code").groupBy("block") \
-        .applyInPandas(block_pairs, "context long, dish long, block long, n long") \
-        .select("context", "dish", "block", "n", F.sum("n").over(pair).alias("total"),
-                F.min(F.when(F.col("n") > 0, F.col("block"))).over(pair).alias("first"))
-    repeated = stored(counted.where("total > 1 OR total > n"), "repeated-pairs")
-    pairs = repeated.where("total > 1 AND block = first").select("context", "dish", "total")
+    coded = stored(texts.mapInPandas(numbered, CODED), "numbered-texts", maxRecordsPerFile=1)
+    # A part holds about as many pairs as a block.
+    parts = max(coded.count(), 1)
+
+    def block_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                pairs = Pairs(row.codes, row.held_out, word_ids(words_of(row.words)), parts)
+                for part in range(parts):
+                    at = pairs.part(part)
+                    if len(at):
+                        yield pd.DataFrame({"part": [part], "block": [row.block], "contexts": [pack(steps(pairs.contexts[at]))],
+                                            "dishes": [pack(steps(pairs.dishes[at]))], "n": [pack(pairs.learnt[at])]})
+
+    counted = stored(coded.mapInPandas(block_pairs, "part int, block long, contexts binary, dishes binary, n binary")
+                     .groupBy("part").applyInPandas(count_pairs, COUNTED), "counted-pairs")
+    pairs = counted.where("total IS NOT NULL").select("context", "dish", "total")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -293,7 +354,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
     def discount_for(once: int, twice: int) -> float:
         return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
 
-    vocabulary = with_tables(places.groupBy("word").agg(F.sum("n").alias("n")).mapInPandas(
+    vocabulary = with_tables(coded.select("words", "n").mapInPandas(block_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).mapInPandas(
         hashed, "word binary, n long, id long, chance double, pull double"), pairs.withColumn("tables", F.lit(1).cast("long")))
     tokens, distinct, _, _ = frequencies(vocabulary, "n")
     in_repeated, _, _, twice = frequencies(pairs, "total")
@@ -330,7 +391,9 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
             words = stored(vocabulary.mapInPandas(offered, "word binary, id long, n long, chance double, pull double"), "offered-words")
             chosen = pairs.join(words.select(F.col("id").alias("dish"), "chance"), "dish") \
                 .join(words.select(F.col("id").alias("context"), "pull"), "context")
+            discard(vocabulary)
             vocabulary = with_tables(words, chosen.mapInPandas(seated, "context long, dish long, total long, tables long"))
+            discard(words)
             customers = frequencies(vocabulary, "customers")[0]
             sweep = replace(sweep, customers=customers)
             current.destroy()
@@ -375,39 +438,39 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
             words, known = list(batch["word"]), batch["n"].to_numpy() > 0
             mean = sum(m.predictive(words, batch["customers"].to_numpy()) for m in models.value) / len(models.value)
             spelt = sum(m.spelling.chance(words) / max(1 - m.spelt_known, 1e-9) for m in models.value) / len(models.value)
-            yield batch.drop(columns="customers").rename(columns={"word": "w"}).assign(
-                known=known, base=np.log10((batch["n"] + 0.5) / smooth), model=np.maximum(mean, 1e-300),
-                spelling=np.where(known, 0.0, np.log10(np.maximum(spelt, 1e-300))))
+            yield batch[["id", "n", "chance", "pull", "followers"]].assign(
+                model=np.maximum(mean, 1e-300), spelling=np.where(known, 0.0, np.log10(np.maximum(spelt, 1e-300))))
 
-    priced = vocabulary.mapInPandas(chances, "w binary, id long, n long, chance double, pull double, followers long, "
-                                             "known boolean, base double, model double, spelling double")
-    prices = places.drop("n").join(priced, F.col("word") == F.col("w")).drop("word", "w").withColumnRenamed("block", "b")
-    returned = repeated.select(F.col("block").alias("b"), "context", "dish", "total")
+    priced = vocabulary.mapInPandas(chances, "id long, n long, chance double, pull double, followers long, model double, spelling double")
+    prices = stored(coded.select("block", "words").mapInPandas(block_places, "b long, id long, code int").join(priced, "id"), "word-prices")
+    discard(vocabulary)
+    # Neither hashes nor codes may be null here, as pandas would round them to floats.
+    totals = counted.where("totals IS NOT NULL").select(
+        F.col("block").alias("b"), F.lit(0).cast("long").alias("id"), (-1 - F.col("part")).alias("code"), "totals")
 
     def total(texts_of_block: pd.DataFrame, known_of_block: pd.DataFrame) -> pd.DataFrame:
-        words = known_of_block[known_of_block["code"].notna()].sort_values("code")
-        met = known_of_block[known_of_block["code"].isna()]
-        own, learnt, starts = in_a_row(texts_of_block)
-        before = np.roll(own, 1)
-        places_of_pairs, where = np.unique(before * len(words) + own, return_inverse=True)
+        words = known_of_block[known_of_block["code"] >= 0].sort_values("code")
+        met = known_of_block[known_of_block["code"] < 0]
+        texts = texts_of_block.iloc[0]
+        n, model, chance, pull, followers, spelling = (
+            words[c].to_numpy(float) for c in ("n", "model", "chance", "pull", "followers", "spelling"))
+        pairs = Pairs(texts["codes"], texts["held_out"], words["id"].to_numpy(np.int64), parts)
+        customers = np.zeros(len(pairs.learnt), np.int64)
+        for part, packed in zip(-1 - met["code"], met["totals"]):
+            customers[pairs.part(part)] = unpack(packed, "<i8")
+        tables = seat(customers, pull[pairs.left] * chance[pairs.right], pair_discount, pair_keys(pairs.contexts, pairs.dishes))
         # Customers who count for the pair itself, each table less a discount.
-        held = np.bincount(where, learnt) * (1 - pair_discount)
-        ids = words["id"].to_numpy(np.int64)
-        order = np.argsort(ids)
-        contexts, dishes, n = (met[c].to_numpy(np.int64) for c in ("context", "dish", "total"))
-        left, right = (order[np.searchsorted(ids, x, sorter=order)] for x in (contexts, dishes))
-        tables = seat(n, words["pull"].to_numpy()[left] * words["chance"].to_numpy()[right], pair_discount, pair_keys(contexts, dishes))
-        held[np.searchsorted(places_of_pairs, left * len(words) + right)] = n - pair_discount * tables
-        new = PAIR_STRENGTH + pair_discount * words["followers"].to_numpy(float)
-        chance = (held[where] + new[before] * words["model"].to_numpy()[own]) / (PAIR_STRENGTH + words["n"].to_numpy(float)[before])
-        sums = {name: np.add.reduceat(values, starts) for name, values in (
-            ("n_known", words["known"].to_numpy(float)[own]), ("base_score", words["base"].to_numpy()[own]),
-            ("score", np.log10(np.maximum(chance, 1e-300))), ("spelling_score", words["spelling"].to_numpy()[own]))}
-        return pd.DataFrame({"id": texts_of_block["id"].to_numpy(), "held_out": texts_of_block["held_out"].to_numpy(),
-                             "n_tokens": np.diff(np.append(starts, len(own))), **sums})
-
-    scored = coded.where("codes IS NOT NULL").select("block", "id", "held_out", "codes").groupBy("block") \
-        .cogroup(prices.unionByName(returned, allowMissingColumns=True).groupBy("b")) \
+        held = customers - pair_discount * tables
+        new = PAIR_STRENGTH + pair_discount * followers
+        likely = (held[pairs.where] + new[pairs.before] * model[pairs.own]) / (PAIR_STRENGTH + n[pairs.before])
+        sums = {name: np.add.reduceat(values, pairs.starts) for name, values in (
+            ("n_known", (n > 0).astype(float)[pairs.own]), ("base_score", np.log10((n + 0.5) / smooth)[pairs.own]),
+            ("score", np.log10(np.maximum(likely, 1e-300))), ("spelling_score", spelling[pairs.own]))}
+        return pd.DataFrame({"id": texts["id"], "held_out": texts["held_out"],
+                             "n_tokens": np.diff(np.append(pairs.starts, len(pairs.own))), **sums})
+
+    scored = coded.select("block", "id", "held_out", "codes").groupBy("block") \
+        .cogroup(prices.unionByName(totals, allowMissingColumns=True).groupBy("b")) \
         .applyInPandas(total, "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
                               "spelling_score double")
     return scored.select(F.col("id").cast(docs.schema[key].dataType).alias(key), "held_out", "n_tokens", "n_known",

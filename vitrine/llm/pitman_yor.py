@@ -458,7 +458,9 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
         customers = np.zeros(len(pairs.learnt), np.int64)
         for part, packed in zip(-1 - met["code"], met["totals"]):
             customers[pairs.part(part)] = unpack(packed, "<i8")
-        tables = seat(customers, pull[pairs.left] * chance[pairs.right], pair_discount, pair_keys(pairs.contexts, pairs.dishes))
+        # These draws are keyed by hashes rounded to 53 bits.
+        keys = pair_keys(*(ids.astype(float).astype(np.int64) for ids in (pairs.contexts, pairs.dishes)))
+        tables = seat(customers, pull[pairs.left] * chance[pairs.right], pair_discount, keys)
         # Customers who count for the pair itself, each table less a discount.
         held = customers - pair_discount * tables
         new = PAIR_STRENGTH + pair_discount * followers

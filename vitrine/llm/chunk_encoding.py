@@ -13,9 +13,15 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Bytes, about, that one Python worker spends on known chunks before it drops those not used of late
 #: (twice that is held), what a chunk takes besides its characters, and texts encoded at a time.
 REMEMBERED, CHUNK_BYTES, TOGETHER = 100_000_000, 200, 256
+#: Characters of text that are cut into runs at a time.
+TOGETHER_CHARACTERS = 1 << 24
 
 
 class ChunkEncoder:
@@ -37,16 +43,44 @@ class ChunkEncoder:
         """The ids of each text, as bytes."""
         for at in range(0, len(texts), TOGETHER):
             chunks = [self.split(t) for t in texts[at:at + TOGETHER]]
-            new = set().union(*chunks).difference(self.young)
-            again = new.intersection(self.old)
-            self.young.update((c, self.old[c]) for c in again)
-            fresh = list(new.difference(again))
-            self.young.update(zip(fresh, self.learn(fresh)))
-            self.held += CHUNK_BYTES * len(new) + 5 * sum(map(len, new))
-            known = self.young.__getitem__
+            known = self.known(set().union(*chunks)).__getitem__
             yield from [b"".join(map(known, c)) for c in chunks]
-            if self.held > self.remembered:
-                self.old, self.young, self.held = self.young, {}, 0
+
+    def known(self, chunks: set[str]) -> dict[str, bytes]:
+        """The ids of these chunks, and maybe of others."""
+        if self.held > self.remembered:
+            self.old, self.young, self.held = self.young, {}, 0
+        new = chunks.difference(self.young)
+        again = new.intersection(self.old)
+        self.young.update((c, self.old[c]) for c in again)
+        fresh = list(new.difference(again))
+        self.young.update(zip(fresh, self.learn(fresh)))
+        self.held += CHUNK_BYTES * len(new) + 5 * sum(map(len, new))
+        return self.young
+
+
+class WordEncoder(ChunkEncoder):
+    """For tokenizers that drop white space: chunks are the runs between it.
+
+    Arrow cuts the texts and numbers their distinct runs, so that Python handles each of these once
+    for many texts.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED):
+        super().__init__(str.split, learn, remembered)
+
+    def __call__(self, texts: Sequence[str]) -> Iterator[bytes]:
+        group = np.cumsum([len(t) for t in texts], dtype=np.int64) // TOGETHER_CHARACTERS
+        bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for first, last in zip(bounds, bounds[1:]):
+            runs = pc.ascii_split_whitespace(pa.array(texts[first:last], pa.large_string()))
+            numbered = runs.flatten().dictionary_encode()
+            distinct = numbered.dictionary.to_pylist()
+            known = self.known(set(distinct))
+            ids = pa.array([known[c] for c in distinct], pa.large_binary()).take(numbered.indices)
+            places = np.frombuffer(ids.buffers()[1], np.int64)[runs.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(runs) + 1)
+            data = memoryview(ids.buffers()[2] or b"")
+            yield from (bytes(data[a:b]) for a, b in zip(places, places[1:]))
 
 
 #: A plain word, or the mark that ends it, before white space or the end. Both tokenizers below
@@ -105,9 +139,19 @@ def _library(tokenizer) -> Callable[[list[str]], Iterable[bytes]]:
 
 @lru_cache(maxsize=None)
 def word_encoder(path: str) -> ChunkEncoder:
-    """For a vocabulary whose tokenizer drops white space: chunks are plain words, the marks
-    behind them, and other runs without ASCII white space."""
-    return _encoder(path, re.compile(_WORD + r"|[^ \t\n\r]+").findall)
+    """For a vocabulary whose tokenizer drops white space and cuts between letters and symbols. New
+    runs are learnt as a plain word and the symbols behind it, or else as a whole."""
+    chunks = _encoder(path, re.compile(_WORD + r"|[^ \t\n\r]+").findall)
+    # Without the apostrophe, which may belong to letters.
+    marked = re.compile(rf"({_LETTERS}+)([!-&(-/:-@\[-^`{{-~]*)").fullmatch
+
+    def learn(runs: list[str]) -> Iterable[bytes]:
+        parts = [m.groups() if (m := marked(r)) else (r, "") for r in runs]
+        distinct = list({p for pair in parts for p in pair})
+        ids = dict(zip(distinct, chunks.learn(distinct)))
+        return [ids[word] + ids[symbols] for word, symbols in parts]
+
+    return WordEncoder(learn)
 
 
 @lru_cache(maxsize=None)

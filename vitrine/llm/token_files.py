@@ -49,7 +49,8 @@ class WaveletMatrix:
             blocks = np.bitwise_count(words).reshape(-1, BLOCK // 64).sum(axis=1)
             planes.append(packed.tobytes())
             ones.append(np.concatenate([[0], np.cumsum(blocks)]).astype("<u4").tobytes())
-            rest = np.concatenate([rest[~plane], rest[plane]])
+            # Places first: several times faster than masks on planes without a pattern.
+            rest = rest[np.concatenate([np.flatnonzero(~plane), np.flatnonzero(plane)])]
         return planes, ones
 
     def _ones(self, level: int, i: int) -> int:
@@ -105,8 +106,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.bits))):
             bits = self.bits[level].view(bool)
             back = np.empty(self.n, dtype=kind)
-            back[~bits] = values[:self.zeros[level]]
-            back[bits] = values[self.zeros[level]:] | kind(1 << (len(self.bits) - 1 - level))
+            back[np.flatnonzero(~bits)] = values[:self.zeros[level]]
+            back[np.flatnonzero(bits)] = values[self.zeros[level]:] | kind(1 << (len(self.bits) - 1 - level))
             values = back
         return values
 

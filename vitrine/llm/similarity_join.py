@@ -11,7 +11,8 @@
    members in common; a second pass joins groups that such families have left apart.
 4. Index lists that still hold sets of different groups are cut into blocks of similar sizes. From
    its own size and position in the list, a set knows which blocks can hold a partner, and skips
-   the others. Pairs found there are checked by signature, then by text.
+   the others. Pairs found there are checked by signature, then by text. Long lists are compared
+   tile by tile instead, and only pairs with similar signatures become rows.
 
 Work grows with the number of sets, not with the square of a group's size: pairs inside a
 group that is already connected are never formed.
@@ -36,6 +37,8 @@ from vitrine.llm.storage import ship_package, stored
 FREQUENT = 1 << 19
 #: Sets compared in one task, and those of a long family that are in each of its blocks.
 FAMILY_BLOCK, ANCHORS = 512, 16
+#: Index lists with more sets than this are compared in tiles of about as many.
+LONG_LIST = 128
 
 
 def similar(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -60,6 +63,19 @@ def can_link(sizes: np.ndarray, signatures: list[bytes], percent: int) -> np.nda
     return can
 
 
+def near_between(one: list[dict], other: list[dict], percent: int) -> list[tuple[int, int]]:
+    """Which sets of two lists can be similar and are in different groups, going by their signatures."""
+    width = min(len(x["bits"]) for x in [*one, *other])
+    bits, others = (folded([x["bits"] for x in side], width) for side in (one, other))
+    sizes, groups = (np.array([x[k] for x in other]) for k in ("n", "c"))
+    found = []
+    for i, x in enumerate(one):
+        differ = np.bitwise_count(others ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = similar((x["n"] + sizes - differ) // 2, x["n"], sizes, percent) & (groups != x["c"])
+        found += [(i, j) for j in np.flatnonzero(near)]
+    return found
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of its group: sets connected by links within the list."""
     sizes = np.array([len(s) for s in sets])
@@ -196,8 +212,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
 
     # In a list, each remaining pair has a set outside the list's largest group.
     largest = grouped.groupBy("token", "c").count().groupBy("token") \
-        .agg(F.max(F.struct("count", "c")).alias("top"), F.count(F.lit(1)).alias("groups")) \
-        .where("groups > 1").select("token", F.col("top.c").alias("top"))
+        .agg(F.max(F.struct("count", "c")).alias("top"), F.count(F.lit(1)).alias("groups"), F.sum("count").alias("held")) \
+        .where("groups > 1").select("token", F.col("top.c").alias("top"), "held")
     # Sizes of one class differ by less than similar sets may, so partners are at most one class away.
     growth = 1.0001 * log(100 / percent) if percent < 100 else 1.0
     mixed = grouped.join(largest, "token").withColumn("class", F.floor(F.log("n") / growth).cast("int"))
@@ -205,7 +221,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
     # With what stands after its position, a set can match partners only up to some size.
     blocks = F.filter(F.sequence(F.col("class") - 1, F.col("class") + 1), lambda c:
                       (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + least_size(c)))
-    one, other = mixed.where("c <> top").withColumn("block_class", F.explode(blocks)).alias("x"), mixed.alias("y")
+    short = mixed.where(F.col("held") <= LONG_LIST)
+    one, other = short.where("c <> top").withColumn("block_class", F.explode(blocks)).alias("x"), short.alias("y")
     possible = (F.col("x.token") == F.col("y.token")) & (F.col("x.block_class") == F.col("y.class")) & (F.col("x.c") != F.col("y.c")) \
         & ((F.col("y.c") == F.col("y.top")) | (F.col("x.id") < F.col("y.id"))) \
         & ~((F.col("x.family") == F.col("y.family")) & (F.col("x.block") == F.col("y.block"))) \
@@ -236,7 +253,25 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, k
             of = of.join(side, F.col(k) == F.col(f"id{k}")).drop(f"id{k}")
         return of
 
-    near_pairs = stored(with_both(pairs, bits, "n", "bits").mapInPandas(alike, "a long, b long, ca long, cb long"), "near-pairs")
+    def between_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for one_tile, other_tile in zip(batch["one"], batch["other"]):
+                rows = [(x, y) if x["id"] < y["id"] else (y, x) for i, j in near_between(one_tile, other_tile, percent)
+                        for x, y in [(one_tile[i], other_tile[j])]]
+                yield pd.DataFrame([(x["id"], y["id"], x["c"], y["c"]) for x, y in rows], columns=["a", "b", "ca", "cb"])
+
+    # A tile holds a bounded number of sets. As above, one of a pair is outside the largest group.
+    tiles = mixed.where(F.col("held") > LONG_LIST).join(bits.select("id", "bits"), "id") \
+        .groupBy("token", "class", (F.col("c") == F.col("top")).alias("in_top"),
+                 F.pmod(F.xxhash64("id"), F.ceil(F.col("held") / LONG_LIST)).alias("tile")) \
+        .agg(F.collect_list(F.struct("id", "n", "c", "bits")).alias("sets"))
+    near_classes = F.sequence(F.col("class") - 1, F.col("class") + 1)
+    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.near_class") == F.col("y.class")) \
+        & (F.col("y.in_top") | (F.struct("x.class", "x.tile") <= F.struct("y.class", "y.tile")))
+    tiled = tiles.where("NOT in_top").withColumn("near_class", F.explode(near_classes)).alias("x").join(tiles.alias("y"), meet) \
+        .select(F.col("x.sets").alias("one"), F.col("y.sets").alias("other")) \
+        .mapInPandas(between_tiles, "a long, b long, ca long, cb long").distinct()
+    near_pairs = stored(with_both(pairs, bits, "n", "bits").mapInPandas(alike, "a long, b long, ca long, cb long").union(tiled), "near-pairs")
     # Texts without a pair are left out before any shuffle of texts.
     paired = stored(near_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-sets")
     late = with_both(near_pairs.distinct(), texts.join(paired, "id", "left_semi"), "t") \

@@ -38,6 +38,8 @@ from vitrine.llm.shingles import mix
 from vitrine.llm.storage import discard, ship_package, stored
 
 BLOCK_CHARACTERS = 1 << 25
+#: The tokens of a block are priced about so many at a time.
+PRICED_AT_ONCE = 1 << 18
 #: Letters: 0 stands before a word, 1 ends it, 2 is any rare byte, the others are common bytes.
 #: Tables over a letter and three before it have at most LETTERS ** 4 entries.
 LETTERS, CONTEXT = 32, 3
@@ -121,30 +123,57 @@ def pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
     return mix(mix(contexts.view(np.uint64)) + dishes.view(np.uint64))
 
 
+def distinct(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, sorted, and where each key stands among them. No key exceeds ``most``.
+
+    The place of each key is sorted along with it in the bits that keys leave free. That takes less
+    time and memory than a second array for the order, which is needed where the bits are too few.
+    """
+    bits = len(keys).bit_length()
+    if most.bit_length() + bits > 63:
+        found, where = np.unique(keys, return_inverse=True)
+        return found, where.astype(np.int32)
+    keys = keys << bits
+    keys += np.arange(len(keys), dtype=np.int32)
+    keys.sort()
+    places = (keys & ((1 << bits) - 1)).astype(np.int32)
+    keys >>= bits
+    new = np.append(True, keys[1:] != keys[:-1])
+    where = np.empty(len(keys), np.int32)
+    where[places] = np.cumsum(new, dtype=np.int32) - 1
+    return keys[new], where
+
+
 class Pairs:
     """The distinct pairs of neighbouring words in a block, dealt into parts.
 
     Every text ends with the empty word, which is also the context of a first word. So the word
     before each in the row, and the last one for the first, is its context in any order of texts.
+    A block has millions of tokens and pairs, so what is kept for each is a 32-bit number.
     """
 
     def __init__(self, codes: list[bytes], held_out: list[bool], ids: np.ndarray, parts: int):
         texts = [unpack(c, "<u4") for c in codes]
         lengths = np.array([len(t) for t in texts], np.int64)
         self.starts = np.cumsum(lengths) - lengths
-        self.own = np.concatenate(texts).astype(np.int64)
+        self.own = np.concatenate(texts).astype(np.int32)
+        del texts
         self.before = np.roll(self.own, 1)
-        order = np.argsort(ids)
+        order = np.argsort(ids).astype(np.int32)
         rank = np.empty(len(ids), np.int64)
         rank[order] = np.arange(len(ids))
-        pairs, self.where = np.unique(rank[self.before] * len(ids) + rank[self.own], return_inverse=True)
-        self.left, self.right = order[pairs // len(ids)], order[pairs % len(ids)]
-        self.contexts, self.dishes = ids[self.left], ids[self.right]
-        self.learnt = np.bincount(self.where, np.repeat(~np.array(held_out, bool), lengths)).astype("<i8")
+        keys = (rank * len(ids))[self.before]
+        keys += rank[self.own]
+        pairs, self.where = distinct(keys, len(ids) ** 2)
+        del keys
+        self.ids, self.left, self.right = ids, order[pairs // len(ids)], order[pairs % len(ids)]
+        self.learnt = np.bincount(self.where[np.repeat(~np.array(held_out, bool), lengths)], minlength=len(pairs)).astype("<i8")
+        del pairs
         # What follows a frequent word is spread over eight parts.
-        part = mix(self.contexts.view(np.uint64) ^ (self.dishes.view(np.uint64) & np.uint64(7))) % np.uint64(parts)
-        self.order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
-        self.bounds = np.cumsum(np.append(0, np.bincount(part.astype(np.int64), minlength=parts)))
+        part = mix(ids.view(np.uint64)[self.left] ^ (ids.view(np.uint64) & np.uint64(7))[self.right]) % np.uint64(parts)
+        part = part.astype(np.min_scalar_type(parts))
+        self.order = np.argsort(part, kind="stable").astype(np.int32)
+        self.bounds = np.cumsum(np.append(0, np.bincount(part, minlength=parts)))
 
     def part(self, number: int) -> np.ndarray:
         """Where the pairs of a part stand, sorted by the hashes of their words."""
@@ -324,8 +353,8 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
                 for part in range(parts):
                     at = pairs.part(part)
                     if len(at):
-                        yield pd.DataFrame({"part": [part], "block": [row.block], "contexts": [pack(steps(pairs.contexts[at]))],
-                                            "dishes": [pack(steps(pairs.dishes[at]))], "n": [pack(pairs.learnt[at])]})
+                        yield pd.DataFrame({"part": [part], "block": [row.block], "contexts": [pack(steps(pairs.ids[pairs.left[at]]))],
+                                            "dishes": [pack(steps(pairs.ids[pairs.right[at]]))], "n": [pack(pairs.learnt[at])]})
 
     counted = stored(coded.mapInPandas(block_pairs, "part int, block long, contexts binary, dishes binary, n binary")
                      .groupBy("part").applyInPandas(count_pairs, COUNTED), "counted-pairs")
@@ -459,17 +488,26 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
         for part, packed in zip(-1 - met["code"], met["totals"]):
             customers[pairs.part(part)] = unpack(packed, "<i8")
         # These draws are keyed by hashes rounded to 53 bits.
-        keys = pair_keys(*(ids.astype(float).astype(np.int64) for ids in (pairs.contexts, pairs.dishes)))
-        tables = seat(customers, pull[pairs.left] * chance[pairs.right], pair_discount, keys)
+        rounded = pairs.ids.astype(float).astype(np.int64)
+        tables = seat(customers, pull[pairs.left] * chance[pairs.right], pair_discount,
+                      pair_keys(rounded[pairs.left], rounded[pairs.right]))
         # Customers who count for the pair itself, each table less a discount.
         held = customers - pair_discount * tables
+        del customers, tables
         new = PAIR_STRENGTH + pair_discount * followers
-        likely = (held[pairs.where] + new[pairs.before] * model[pairs.own]) / (PAIR_STRENGTH + n[pairs.before])
-        sums = {name: np.add.reduceat(values, pairs.starts) for name, values in (
-            ("n_known", (n > 0).astype(float)[pairs.own]), ("base_score", np.log10((n + 0.5) / smooth)[pairs.own]),
-            ("score", np.log10(np.maximum(likely, 1e-300))), ("spelling_score", spelling[pairs.own]))}
+        known, base = (n > 0).astype(float), np.log10((n + 0.5) / smooth)
+        bounds, sums = np.append(pairs.starts, len(pairs.own)), []
+        # Whole texts, about PRICED_AT_ONCE tokens at a time.
+        _, at = np.unique(pairs.starts // PRICED_AT_ONCE, return_index=True)
+        for one, following in zip(at, np.append(at[1:], len(pairs.starts))):
+            first, last = bounds[one], bounds[following]
+            own, before = pairs.own[first:last], pairs.before[first:last]
+            likely = (held[pairs.where[first:last]] + new[before] * model[own]) / (PAIR_STRENGTH + n[before])
+            sums.append([np.add.reduceat(values, pairs.starts[one:following] - first) for values in (
+                known[own], base[own], np.log10(np.maximum(likely, 1e-300)), spelling[own])])
+        sums = dict(zip(("n_known", "base_score", "score", "spelling_score"), map(np.concatenate, zip(*sums))))
         return pd.DataFrame({"id": texts["id"], "held_out": texts["held_out"],
-                             "n_tokens": np.diff(np.append(pairs.starts, len(pairs.own))), **sums})
+                             "n_tokens": np.diff(bounds), **sums})
 
     scored = coded.select("block", "id", "held_out", "codes").groupBy("block") \
         .cogroup(prices.unionByName(totals, allowMissingColumns=True).groupBy("b")) \

@@ -23,12 +23,14 @@ replaced, so the disk holds the numbered texts and little more than one step's d
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import mix
 from vitrine.llm.storage import discard, ship_package, stored
+from vitrine.llm.text_columns import SPACES
 
 BLOCK_CHARACTERS = 1 << 25
 #: The tokens of a block are priced about so many at a time.
@@ -44,7 +47,6 @@ PRICED_AT_ONCE = 1 << 18
 #: Tables over a letter and three before it have at most LETTERS ** 4 entries.
 LETTERS, CONTEXT = 32, 3
 LETTER_DISCOUNT, LETTER_STRENGTH, WORD_STRENGTH, PAIR_STRENGTH = 0.5, 1.0, 10.0, 1.0
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: A row per block: its texts as word numbers, and its words with their counts outside held-out texts.
 CODED = "block long, id array<string>, held_out array<boolean>, codes array<binary>, words binary, n binary"
 COUNTED = "block long, part int, totals binary, context long, dish long, total long"
@@ -64,33 +66,29 @@ def unpack(packed: bytes, kind: str) -> np.ndarray:
 def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts as word numbers, in blocks. The end of a text is the empty word."""
     block = TaskContext.get().partitionId() << 32
-    words: defaultdict = defaultdict()
-    words.default_factory = words.__len__
-    ids, held, coded, learnt, characters = [], [], [], np.zeros(0, np.int64), 0
+    ids, held, texts, characters = [], [], [], 0
 
     def closed() -> pd.DataFrame:
-        counts = np.zeros(len(words), np.int64)
-        counts[:len(learnt)] = learnt[:len(words)]
-        return pd.DataFrame({"block": [block], "id": [ids], "held_out": [held], "codes": [coded],
-                             "words": [zstandard.compress(b" ".join(words), 3)], "n": [pack(counts)]})
+        runs = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+        words = runs.flatten().dictionary_encode()
+        codes, bounds = words.indices.to_numpy(), runs.offsets.to_numpy()
+        learnt = codes[np.repeat(~np.array(held, bool), np.diff(bounds))]
+        return pd.DataFrame({"block": [block], "id": [ids], "held_out": [held],
+                             "codes": [[pack(codes[a:b].astype("<u4")) for a, b in pairwise(bounds)]],
+                             "words": [zstandard.compress(" ".join(words.dictionary.to_pylist()).encode(), 3)],
+                             "n": [pack(np.bincount(learnt, minlength=len(words.dictionary)).astype("<i8"))]})
 
     for batch in batches:
         for key, text, held_out in zip(batch["id"], batch["t"], batch["held_out"]):
-            tokens = text.encode().translate(_LOWER).split()
-            tokens.append(b"")
-            codes = np.array(list(map(words.__getitem__, tokens)), np.int64)
             ids.append(key)
             held.append(bool(held_out))
-            coded.append(pack(codes.astype("<u4")))
+            # One space at the end, after which the empty word follows.
+            words = text.strip(SPACES)
+            texts.append(words and f"{words} ")
             characters += len(text)
-            if not held_out:
-                if len(learnt) < len(words):
-                    learnt = np.concatenate([learnt, np.zeros(2 * len(words) - len(learnt), np.int64)])
-                np.add.at(learnt, codes, 1)
             if characters >= BLOCK_CHARACTERS:
                 yield closed()
-                words.clear()
-                ids, held, coded, learnt, characters, block = [], [], [], np.zeros(0, np.int64), 0, block + 1
+                ids, held, texts, characters, block = [], [], [], 0, block + 1
     if ids:
         yield closed()
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 #: (twice that is held), what a chunk takes besides its characters, and texts encoded at a time.
 REMEMBERED, CHUNK_BYTES, TOGETHER = 100_000_000, 200, 256
 #: Characters of text that are cut into runs at a time.
-TOGETHER_CHARACTERS = 1 << 24
+TOGETHER_CHARACTERS = 1 << 22
 
 
 class ChunkEncoder:
@@ -73,38 +73,70 @@ class WordEncoder(ChunkEncoder):
         group = np.cumsum([len(t) for t in texts], dtype=np.int64) // TOGETHER_CHARACTERS
         bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
         for first, last in zip(bounds, bounds[1:]):
-            runs = pc.ascii_split_whitespace(pa.array(texts[first:last], pa.large_string()))
-            numbered = runs.flatten().dictionary_encode()
-            distinct = numbered.dictionary.to_pylist()
+            runs, starts = self.runs(pa.array(texts[first:last], pa.large_string()))
+            numbered = runs.dictionary_encode()
+            distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
             known = self.known(set(distinct))
             ids = pa.array([known[c] for c in distinct], pa.large_binary()).take(numbered.indices)
-            places = np.frombuffer(ids.buffers()[1], np.int64)[runs.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(runs) + 1)
+            places = np.frombuffer(ids.buffers()[1], np.int64)[starts].tolist() if len(ids) else [0] * len(starts)
             data = memoryview(ids.buffers()[2] or b"")
             yield from (bytes(data[a:b]) for a, b in zip(places, places[1:]))
 
+    def runs(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The runs of all texts, and where each text's begin, with their number at the end."""
+        split = pc.ascii_split_whitespace(texts)
+        return split.flatten(), split.offsets.to_numpy()
 
-#: A plain word, or the mark that ends it, before white space or the end. Both tokenizers below
-#: always cut between the two.
-_LETTERS, _MARK, _STOP = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?]", r"(?:[ \t\n\r]|\Z)"
-_WORD = f"{_LETTERS}+(?={_MARK}?{_STOP})|(?<={_LETTERS}){_MARK}(?={_STOP})"
 
+class ByteEncoder(WordEncoder):
+    """For byte-level tokenizers, which keep white space and put a space with the word behind it.
 
-def _encoder(path: str, split: Callable[[str], list[str]]) -> ChunkEncoder:
-    """Encodes with the tokenizer at ``path``. ``split`` cuts texts without special tokens; the
-    tokenizer takes those out first, wherever they stand."""
+    Texts are cut only where such a tokenizer always cuts, whatever else stands around: behind the
+    letters of a word, before white space, and behind a single line end.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], special: Sequence[str], remembered: int = REMEMBERED):
+        super().__init__(learn, remembered)
+        self.special = [t.encode() for t in sorted(special, key=len, reverse=True)]
+
+    def runs(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        _, offsets, characters = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[:len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        data = np.frombuffer(characters or b"", np.uint8)[:bounds[-1]]
+        accented = np.zeros(len(data), bool)  # the second byte of a letter from À to ÿ, or of × and ÷
+        accented[1:] = data[:-1] == 0xC3
+        letter = ((data | 32) - np.uint8(97) < 26) | accented & (data != 0x97) & (data != 0xB7)
+        visible = (data > 32) & (data < 127) | accented
+        line = data == 10
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128) | visible[:-1] & (line | (data == 32))[1:]
+        cut[2:-1] |= visible[:-2] & line[1:-1] & (visible & ~accented | (data == 0xC3))[2:]
+        self._keep_special(data, bounds, cut)
+        cut[bounds] = True
+        places = np.flatnonzero(cut)
+        runs = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), characters)
+        return runs, np.searchsorted(places, bounds)
+
+    def _keep_special(self, data: np.ndarray, bounds: np.ndarray, cut: np.ndarray) -> None:
+        """Special tokens are taken out of a text first, so each is a run of its own."""
+        whole = data.tobytes()
+        if not any(t in whole for t in self.special):
+            return
+        find = re.compile(b"|".join(map(re.escape, self.special))).finditer
+        for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
+            for found in find(whole[first:last]):
+                a, b = first + found.start(), first + found.end()
+                cut[a:b], cut[a], cut[b] = False, True, True
+
+
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+
+
+def _tokenizer(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")").split
-
-    def chunks(text: str) -> list[str]:
-        if not any(t in text for t in special):
-            return split(text)
-        return [c for i, part in enumerate(cut(text)) for c in ([part] if i % 2 else split(part))]
-
-    return ChunkEncoder(chunks, _library(tokenizer))
+    return Tokenizer.from_file(path)
 
 
 def _library(tokenizer) -> Callable[[list[str]], Iterable[bytes]]:
@@ -141,14 +173,14 @@ def _library(tokenizer) -> Callable[[list[str]], Iterable[bytes]]:
 def word_encoder(path: str) -> ChunkEncoder:
     """For a vocabulary whose tokenizer drops white space and cuts between letters and symbols. New
     runs are learnt as a plain word and the symbols behind it, or else as a whole."""
-    chunks = _encoder(path, re.compile(_WORD + r"|[^ \t\n\r]+").findall)
+    encoded = _library(_tokenizer(path))
     # Without the apostrophe, which may belong to letters.
     marked = re.compile(rf"({_LETTERS}+)([!-&(-/:-@\[-^`{{-~]*)").fullmatch
 
     def learn(runs: list[str]) -> Iterable[bytes]:
         parts = [m.groups() if (m := marked(r)) else (r, "") for r in runs]
         distinct = list({p for pair in parts for p in pair})
-        ids = dict(zip(distinct, chunks.learn(distinct)))
+        ids = dict(zip(distinct, encoded(distinct)))
         return [ids[word] + ids[symbols] for word, symbols in parts]
 
     return WordEncoder(learn)
@@ -156,11 +188,6 @@ def word_encoder(path: str) -> ChunkEncoder:
 
 @lru_cache(maxsize=None)
 def byte_encoder(path: str) -> ChunkEncoder:
-    """For a byte-level vocabulary that keeps white space: chunks are as above, with the space
-    before them, or runs of other white space.
-
-    Python and the tokenizer disagree on whether the controls 28 to 31 are white space, so a text
-    with one of them is one chunk.
-    """
-    chunks, odd = re.compile(rf" ?{_WORD}| ?\S+|\s+(?!\S)|\s+").findall, re.compile("[\x1c-\x1f]").search
-    return _encoder(path, lambda text: [text] if odd(text) else chunks(text))
+    """For a byte-level vocabulary that keeps white space."""
+    tokenizer = _tokenizer(path)
+    return ByteEncoder(_library(tokenizer), [t.content for t in tokenizer.get_added_tokens_decoder().values()])

@@ -43,7 +43,7 @@ def document_point(text: str) -> np.ndarray:
     counts = np.bincount((groups * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
     used = np.flatnonzero(counts)
     weights = np.sqrt(counts[used]).astype(np.float32)
-    sums = weights @ _projection()[used] / np.sqrt(np.float32(counts.sum()))
+    sums = weights @ _projection().take(used, axis=0) / np.sqrt(np.float32(counts.sum()))
     return np.clip((np.tanh(sums / 3) + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
 
 

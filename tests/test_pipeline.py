@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import make_extracts
 from vitrine.operators.measures import REVENUE, evaluate, slice_fact
 from vitrine.operators.star import STAR_TABLES, build_star
-from vitrine.plans.refresh import register_views, run_pipeline
+from vitrine.plans.dashboard import DASHBOARD_REPORTS, SHARED_STEPS
+from vitrine.plans.refresh import register_views, run_pipeline, store_tables
 from vitrine.sources.extracts import SchemaMismatch, ingest_table, load_extracts
 from vitrine.sources.schemas import ORDER_PAYMENTS
 
@@ -77,3 +82,27 @@ def test_validation_job_stops_on_a_wrongly_typed_extract(spark, small, tmp_path)
     bad.write.parquet(str(source / "order_payments.parquet"))
     with pytest.raises(SchemaMismatch):
         load_validate_extracts(spark, str(source)).collect()
+
+
+def test_dashboard_reports_start_from_shared_sums(spark):
+    # Made-up rows: an unknown order, an order without lines, missing buyers, prices and dates, repeated rows.
+    day = dt.datetime(2023, 1, 31, 12)
+    orders = [{"order_id": o, "customer_id": c, "order_status": "delivered", "order_purchase_timestamp": d, "updated_at": day}
+              for o, c, d in (("a", "x", day), ("a", "x", day), ("b", "y", dt.datetime(2023, 4, 1)), ("c", None, day),
+                              ("d", "x", None), (None, "x", day), ("e", "z", day))]
+    lines = [{"order_id": o, "order_item_id": 1, "product_id": p, "price": v and Decimal(v), "freight_value": w and Decimal(w)}
+             for o, p, v, w in (("a", "p", "5.10", "1.00"), ("a", "p", "5.10", "1.00"), ("b", "q", None, None), ("c", "p", "2.00", None),
+                                ("d", None, "3.00", "0.50"), ("unknown", "q", "7.00", None), (None, "p", "1.00", None))]
+    buyers = [{"customer_id": c, "customer_unique_id": c, "customer_state": s} for c, s in (("x", "SP"), ("y", "RJ"), ("z", None))]
+    products = [{"product_id": "p", "product_category_name": "toys"}, {"product_id": "q", "product_category_name": None}]
+    reviews = [{"review_id": r, "order_id": o, "review_score": n} for r, o, n in (("1", "a", 5), ("1", "a", 5), ("2", "c", None), ("3", "b", 1))]
+    full = make_extracts(spark, shop_orders=orders, order_lines=lines, buyers=buyers, products=products, order_reviews=reviews)
+    for source in (full, make_extracts(spark, shop_orders=orders)):
+        star = run_pipeline(spark, source)
+        shared = star.sharing(store_tables(spark, "dashboard_steps", {name: step(star) for name, step in SHARED_STEPS.items()}))
+        for name, (_, job) in DASHBOARD_REPORTS.items():
+            report = job.on_star(shared)
+            assert sorted(map(repr, report.collect())) == sorted(map(repr, job.on_star(star).collect())), name
+            assert report.dtypes == job.on_star(star).dtypes, name
+            if name in ("sales_over_time", "state_heatmap", "state_revenue_ranking", "top_categories_by_review", "bottom_categories_by_review"):
+                assert all("/dashboard_steps/" in file for file in report.inputFiles()), name

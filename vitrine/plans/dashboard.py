@@ -37,6 +37,23 @@ def revenue_from_totals() -> F.Column:
     return money(blank_add(F.sum("price_sum"), F.sum("freight_sum")))
 
 
+def sales_by_day_and_state(star: Star) -> DataFrame:
+    """Orders and line totals summed up per purchase date and buyer state. Lines of unknown
+    orders are in the row that is not ``is_order``."""
+    return orders_with_line_totals(star, ("purchase_date", "customer_state"), keep_unknown_lines=True).groupBy(
+        "is_order", "purchase_date", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
+        F.sum("price_sum").alias("price_sum"), F.sum("freight_sum").alias("freight_sum"))
+
+
+def order_sales(star: Star, column: str) -> DataFrame:
+    """Rows with ``column`` over which ``orders``, ``lines``, ``price_sum`` and ``freight_sum`` add
+    up to the sales of current orders: the star's shared sums, or else one row per order."""
+    if "sales" in star.shared:
+        return star.shared["sales"].where("is_order")
+    return orders_with_line_totals(star, (column,)).withColumn("orders", F.lit(1))
+
+
 # --- page 1 -------------------------------------------------------------------------------
 
 
@@ -92,14 +109,15 @@ def period_series(star: Star, grain: str = "month", label: str = "period") -> Da
     last purchase of current orders; empty periods have 0. Lines of unknown orders are left
     out."""
     step = PERIODS[grain][1]
-    bounds = star.f_orders.agg(F.min("purchase_date").alias("lo"),
-                               F.max("purchase_date").alias("hi"))
+    sales = order_sales(star, "purchase_date")
+    bounds = (sales if "sales" in star.shared else star.f_orders).agg(
+        F.min("purchase_date").alias("lo"), F.max("purchase_date").alias("hi"))
     spine = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence(
         period_start("lo", grain), period_start("hi", grain), F.expr(step))).alias("start"))
-    per = orders_with_line_totals(star, ("purchase_date",)).groupBy(
+    per = sales.groupBy(
         period_start("purchase_date", grain).alias("start")).agg(
         revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines"),
-        F.count(F.lit(1)).alias("order_count"))
+        F.sum("orders").alias("order_count"))
     series = spine.join(per, "start", "left")
     return series.select(
         period_label("start", grain).alias(label),
@@ -185,8 +203,9 @@ FROM cur GROUP BY order_status
 def revenue_by_state(star: Star) -> DataFrame:
     """Revenue per buyer state over all lines; lines of unknown orders or buyers fall in the
     NULL state."""
-    return lines_with_orders(star, ("customer_state",), keep_unknown=True).groupBy(
-        "customer_state").agg(revenue_from_totals().alias("revenue"))
+    lines = star.shared["sales"].where("lines IS NOT NULL") if "sales" in star.shared \
+        else lines_with_orders(star, ("customer_state",), keep_unknown=True)
+    return lines.groupBy("customer_state").agg(revenue_from_totals().alias("revenue"))
 
 
 STATE_REVENUE_CTE = """
@@ -217,9 +236,9 @@ SELECT customer_state, revenue, CAST(revenue AS DOUBLE) / max(CAST(revenue AS DO
 @star_job
 def state_revenue_ranking(star: Star) -> DataFrame:
     """Buyer states of current orders ranked by revenue; equal revenues share a rank."""
-    rows = orders_with_line_totals(star, ("customer_state",)).where(
+    rows = order_sales(star, "customer_state").where(
         F.col("customer_state").isNotNull()).groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("orders").alias("orders"),
         revenue_from_totals().alias("revenue"), F.sum("lines").alias("lines")).select(
         "customer_state",
         F.when(F.col("lines").isNull(), F.lit(0).cast("decimal(18,2)"))
@@ -368,7 +387,8 @@ def category_review_scores(star: Star, keep_null_category: bool = False) -> Data
 
 
 def _category_ranking(star: Star, n: int, best: bool, min_reviews: int = 1) -> DataFrame:
-    scores = category_review_scores(star).where(F.col("reviews") >= max(1, min_reviews))
+    scores = star.shared["category_scores"] if "category_scores" in star.shared else category_review_scores(star)
+    scores = scores.where(F.col("reviews") >= max(1, min_reviews))
     first = F.desc("average_review") if best else F.asc("average_review")
     top = ranked_top(scores, n, [first, F.desc("reviews"), F.asc("category")])
     return top.select("position", "category", "average_review", "reviews")
@@ -406,6 +426,9 @@ SELECT CAST(row_number() OVER (ORDER BY average_review ASC, reviews DESC, catego
 FROM cs ORDER BY average_review ASC, reviews DESC, category LIMIT 10
 """
 
+# Steps that several reports have in common, by the name under which a star shares their results.
+SHARED_STEPS = {"sales": sales_by_day_and_state, "category_scores": category_review_scores}
+
 # The report tables of the three pages, in page order.
 DASHBOARD_REPORTS = {
     "executive_kpis": (1, executive_kpis),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -60,14 +61,17 @@ class ChunkEncoder:
 
 
 class WordEncoder(ChunkEncoder):
-    """For tokenizers that drop white space: chunks are the runs between it.
+    """For tokenizers that drop white space: chunks are the runs between it, without the ASCII
+    ``marks`` around a word, which are chunks of their own. So a word is learnt once, whatever marks
+    follow it.
 
     Arrow cuts the texts and numbers their distinct runs, so that Python handles each of these once
     for many texts.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED):
+    def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], marks: str = "", remembered: int = REMEMBERED):
         super().__init__(str.split, learn, remembered)
+        self.mark = np.isin(np.arange(256), list(marks.encode()))
 
     def __call__(self, texts: Sequence[str]) -> Iterator[bytes]:
         group = np.cumsum([len(t) for t in texts], dtype=np.int64) // TOGETHER_CHARACTERS
@@ -85,7 +89,33 @@ class WordEncoder(ChunkEncoder):
     def runs(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The runs of all texts, and where each text's begin, with their number at the end."""
         split = pc.ascii_split_whitespace(texts)
-        return split.flatten(), split.offsets.to_numpy()
+        visible = split.flatten()
+        data, bounds, characters = _bytes(visible)
+        mark, letter = self.mark[data], _letter_ends(data)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = letter[:-1] & mark[1:] | mark[:-1] & (letter & (data < 128))[1:]
+        cut[bounds] = True
+        return _between(cut, characters, bounds[split.offsets.to_numpy()])
+
+
+def _bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, pa.Buffer]:
+    """The bytes of all texts, where each text begins, with their number at the end, and their buffer."""
+    _, offsets, characters = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[:len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    return np.frombuffer(characters or b"", np.uint8)[:bounds[-1]], bounds, characters
+
+
+def _letter_ends(data: np.ndarray) -> np.ndarray:
+    """Which bytes end a letter from A to Z, a to z or À to ÿ."""
+    letter = (data | 32) - np.uint8(97) < 26
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # × and ÷
+    return letter
+
+
+def _between(cut: np.ndarray, characters: pa.Buffer, starts: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The runs between cuts, and which of them stand at ``starts``."""
+    places = np.flatnonzero(cut)
+    return pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), characters), np.searchsorted(places, starts)
 
 
 class ByteEncoder(WordEncoder):
@@ -96,16 +126,14 @@ class ByteEncoder(WordEncoder):
     """
 
     def __init__(self, learn: Callable[[list[str]], Iterable[bytes]], special: Sequence[str], remembered: int = REMEMBERED):
-        super().__init__(learn, remembered)
+        super().__init__(learn, remembered=remembered)
         self.special = [t.encode() for t in sorted(special, key=len, reverse=True)]
 
     def runs(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-        _, offsets, characters = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[:len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-        data = np.frombuffer(characters or b"", np.uint8)[:bounds[-1]]
+        data, bounds, characters = _bytes(texts)
         accented = np.zeros(len(data), bool)  # the second byte of a letter from À to ÿ, or of × and ÷
         accented[1:] = data[:-1] == 0xC3
-        letter = ((data | 32) - np.uint8(97) < 26) | accented & (data != 0x97) & (data != 0xB7)
+        letter = _letter_ends(data)
         visible = (data > 32) & (data < 127) | accented
         line = data == 10
         cut = np.zeros(len(data) + 1, bool)
@@ -113,9 +141,7 @@ class ByteEncoder(WordEncoder):
         cut[2:-1] |= visible[:-2] & line[1:-1] & (visible & ~accented | (data == 0xC3))[2:]
         self._keep_special(data, bounds, cut)
         cut[bounds] = True
-        places = np.flatnonzero(cut)
-        runs = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), characters)
-        return runs, np.searchsorted(places, bounds)
+        return _between(cut, characters, bounds)
 
     def _keep_special(self, data: np.ndarray, bounds: np.ndarray, cut: np.ndarray) -> None:
         """Special tokens are taken out of a text first, so each is a run of its own."""
@@ -171,19 +197,11 @@ def _library(tokenizer) -> Callable[[list[str]], Iterable[bytes]]:
 
 @lru_cache(maxsize=None)
 def word_encoder(path: str) -> ChunkEncoder:
-    """For a vocabulary whose tokenizer drops white space and cuts between letters and symbols. New
-    runs are learnt as a plain word and the symbols behind it, or else as a whole."""
-    encoded = _library(_tokenizer(path))
-    # Without the apostrophe, which may belong to letters.
-    marked = re.compile(rf"({_LETTERS}+)([!-&(-/:-@\[-^`{{-~]*)").fullmatch
-
-    def learn(runs: list[str]) -> Iterable[bytes]:
-        parts = [m.groups() if (m := marked(r)) else (r, "") for r in runs]
-        distinct = list({p for pair in parts for p in pair})
-        ids = dict(zip(distinct, encoded(distinct)))
-        return [ids[word] + ids[symbols] for word, symbols in parts]
-
-    return WordEncoder(learn)
+    """For a vocabulary whose tokenizer drops white space and cuts between letters and symbols."""
+    tokenizer = _tokenizer(path)
+    # An apostrophe may belong to letters, and special tokens stay whole.
+    kept = {"'"}.union(*(t.content for t in tokenizer.get_added_tokens_decoder().values()))
+    return WordEncoder(_library(tokenizer), "".join(set(string.punctuation) - kept))
 
 
 @lru_cache(maxsize=None)

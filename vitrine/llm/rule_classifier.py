@@ -37,7 +37,7 @@ def with_statistics(docs: DataFrame, text: str = "text", keep: list[str] | None
     row = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct("*")
     base = docs.select(row.alias("row"), t.alias("t")).select(
         "row", "t", tc.words(F.col("t")).alias("w"), tc.lines(F.col("t")).alias("l"),
-        tc.visible_length(F.col("t")).alias("visible"))
+        tc.visible_length(tc.words(F.col("t"))).alias("visible"))
     visible = F.greatest(F.col("visible"), F.lit(1))
     n = F.greatest(F.size("w"), F.lit(1))
     n_lines = F.greatest(F.size("l"), F.lit(1))

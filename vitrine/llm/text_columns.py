@@ -21,18 +21,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words(text: Column) -> Column:
-    spaced = F.translate(text, SPACES[1:], " " * (len(SPACES) - 1))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(text, f"[{SPACES}]+"), "")
 
 
-def visible_length(text: Column) -> Column:
-    """Characters (code points) outside white space."""
-    return F.length(F.translate(text, SPACES, "")).cast("long")
+def visible_length(words_column: Column) -> Column:
+    """Characters (code points) of a text outside white space, from its words."""
+    return F.length(F.array_join(words_column, "")).cast("long")
 
 
 def count_of(text: Column, characters: str) -> Column:
     """How many of the text's characters are among ``characters``."""
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+    # Other characters go in whole stretches: several times faster than F.translate, which looks up each one.
+    others = "".join(f"\\x{{{ord(c):x}}}" for c in characters)
+    return F.length(F.regexp_replace(text, f"[^{others}]+", "")).cast("long")
 
 
 def lines(text: Column) -> Column:
